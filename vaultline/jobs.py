@@ -28,6 +28,7 @@ from vaultline.plans.pipeline import BRONZE, GOLD, SILVER, Batch, quarantine_nam
 from vaultline.plans.silver import quarantine_state, silver_state
 from vaultline.sources.landing import to_bronze
 from vaultline.spec import ACCOUNTS, BRANCHES, BY_NAME, CREDIT_BUREAU, CUSTOMERS, FILE_FEEDS, LOANS, TRANSACTIONS, SourceSpec
+from vaultline.streaming.replay import replay_deliveries, watermark_load
 from vaultline.workspace import new_store
 
 # Landed table per feed.
@@ -47,6 +48,10 @@ DELINQUENT_DAYS = 90
 TOP_K_DELINQUENT = 10
 WATCHLIST_K = 20
 LATE_HOURS = 48
+# Deliveries applied per committed step of the ordered replay, and the
+# look-back behind the high-water mark of the watermark load.
+REPLAY_STEP = 32
+WATERMARK_LOOKBACK = dt.timedelta(days=30)
 
 
 def landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -427,6 +432,22 @@ def approx_unique_transactions_check(spark: SparkSession, folder: str) -> DataFr
     return profiling.approx_distinct_ids(bronze, "txn_id", "approx_distinct_txn_ids")
 
 
+# -- ordered and bounded incremental loads ---------------------------------------------------
+
+def transactions_file_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply transaction deliveries in landing order with a durable log of applied deliveries."""
+    store = new_store(spark, "file-replay")
+    replay_deliveries(store, landed(spark, folder, "transactions"), TRANSACTIONS, REPLAY_STEP, _now())
+    return store.read(SILVER, "transactions")
+
+
+def watermark_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load transactions behind the stored high-water mark minus the look-back."""
+    store = new_store(spark, "watermark")
+    watermark_load(store, landed(spark, folder, "transactions"), TRANSACTIONS, WATERMARK_LOOKBACK, _now())
+    return store.read(SILVER, "transactions")
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_COMMIT = re.compile(r"^c(\d{6})-(replace|append)$")
+_COMMIT = re.compile(r"^c(\d{6})-(replace|append)(?:-([A-Za-z0-9_]+))?$")
 SUCCESS = "_SUCCESS"
 
 
@@ -29,6 +29,7 @@ class Commit:
     kind: str
     path: str
     committed: bool
+    token: str | None = None
 
 
 class TableStore:
@@ -74,7 +75,7 @@ class TableStore:
             if not m:
                 continue
             path = f"{base}/{child}"
-            out.append(Commit(int(m.group(1)), m.group(2), path, self._exists(f"{path}/{SUCCESS}")))
+            out.append(Commit(int(m.group(1)), m.group(2), path, self._exists(f"{path}/{SUCCESS}"), m.group(3)))
         return sorted(out, key=lambda c: c.number)
 
     def live_paths(self, layer: str, name: str) -> list[str]:
@@ -98,10 +99,11 @@ class TableStore:
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
 
-    def _next_path(self, layer: str, name: str, kind: str) -> str:
+    def _next_path(self, layer: str, name: str, kind: str, token: str | None = None) -> str:
         existing = self.commits(layer, name)
         n = (existing[-1].number + 1) if existing else 1
-        return f"{self.table_path(layer, name)}/c{n:06d}-{kind}"
+        suffix = f"-{token}" if token else ""
+        return f"{self.table_path(layer, name)}/c{n:06d}-{kind}{suffix}"
 
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's new content; readers see it only once it is complete."""
@@ -121,5 +123,16 @@ class TableStore:
         w.parquet(path)
         return path
 
+    def has_commit(self, layer: str, name: str, token: str) -> bool:
+        return any(c.committed and c.token == token for c in self.commits(layer, name))
+
+    def append_once(self, df: DataFrame, layer: str, name: str, token: str) -> str | None:
+        """Append ``df`` unless a committed append with the same ``token`` exists; replays become no-ops."""
+        if self.has_commit(layer, name, token):
+            return None
+        path = self._next_path(layer, name, "append", token)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
     def count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
