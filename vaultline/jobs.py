@@ -28,7 +28,10 @@ from vaultline.plans.pipeline import BRONZE, GOLD, SILVER, Batch, quarantine_nam
 from vaultline.plans.silver import quarantine_state, silver_state
 from vaultline.sources.landing import to_bronze
 from vaultline.spec import ACCOUNTS, BRANCHES, BY_NAME, CREDIT_BUREAU, CUSTOMERS, FILE_FEEDS, LOANS, TRANSACTIONS, SourceSpec
+from vaultline.sources.landing import read_csv_landing
 from vaultline.streaming.replay import replay_deliveries, watermark_load
+from vaultline.synth.defects import as_landed_text, plant_defects, write_landing_csv
+from vaultline.synth.feeds import generate_feeds, profile_feeds
 from vaultline.workspace import new_store
 
 # Landed table per feed.
@@ -52,6 +55,9 @@ LATE_HOURS = 48
 # look-back behind the high-water mark of the watermark load.
 REPLAY_STEP = 32
 WATERMARK_LOOKBACK = dt.timedelta(days=30)
+# Synthetic feeds: size relative to the profiled feeds, and the seed.
+SYNTH_SCALE = 1.0
+SYNTH_SEED = 42
 
 
 def landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -448,6 +454,32 @@ def watermark_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(SILVER, "transactions")
 
 
+# -- synthetic data ---------------------------------------------------------------------------
+
+def synthetic_feeds(spark: SparkSession, folder: str, scale: float = SYNTH_SCALE, seed: int = SYNTH_SEED):
+    """The five landed feeds generated at ``scale`` times the size of the given ones, shaped like them."""
+    silver_feeds = {s.name: silver(spark, folder, s.name) for s in FILE_FEEDS}
+    profile = profile_feeds(silver_feeds, landed(spark, folder, "customers"))
+    return generate_feeds(spark, profile, scale, seed)
+
+
+def synthetic_feeds_at_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Generated transaction feed (the largest) at the given feeds' size; the other four come with it."""
+    return synthetic_feeds(spark, folder)["transactions"]
+
+
+def dirty_landing_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean silver customers and transactions written back as landing CSV with planted defects.
+
+    Returns the customer files as read back from the landing folder.
+    """
+    store = new_store(spark, "dirty-landing")
+    for spec in (CUSTOMERS, TRANSACTIONS):
+        dirty = plant_defects(as_landed_text(silver(spark, folder, spec.name), spec), spec, SYNTH_SEED)
+        write_landing_csv(dirty, f"{store.root}/landing/{spec.name}")
+    return read_csv_landing(spark, f"{store.root}/landing/customers")
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 

@@ -35,9 +35,12 @@ def read_csv_landing(spark: SparkSession, path: str, **options: str) -> DataFram
     for k, v in options.items():
         reader = reader.option(k, v)
     df = reader.csv(path)
+    # A landing layout of ``file_name=<name>/`` folders names the delivery by
+    # its folder; otherwise the file's own name does.
+    name = F.col(FILE_NAME) if FILE_NAME in df.columns else F.col("_metadata.file_name")
     return df.withColumns(
         {
-            FILE_NAME: F.col("_metadata.file_name"),
+            FILE_NAME: name.cast("string"),
             LANDED_AT: F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
         }
     )
