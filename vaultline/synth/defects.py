@@ -68,6 +68,16 @@ def plant_defects(clean: DataFrame, spec: SourceSpec, seed: int = 42, rate: floa
 
 
 def write_landing_csv(rows: DataFrame, folder: str) -> None:
-    """Write headered CSV, one folder per landing file name (``file_name=<name>/``)."""
+    """Write headered CSV, one folder per landing file name (``file_name=<name>/``).
+
+    Padding is written as is: the defects include padded text that cleaning must strip.
+    """
     body = rows.drop(LANDED_AT, DEFECT)
-    body.repartition(FILE_NAME).write.partitionBy(FILE_NAME).option("header", True).csv(folder)
+    (
+        body.repartition(FILE_NAME)
+        .write.partitionBy(FILE_NAME)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
