@@ -1,42 +1,38 @@
 """Key-based operators: keep the newest row per key, upsert, latest snapshot, orphans.
 
-All of them shuffle once on the key and nothing else; the window operators
-filter directly on ``row_number`` so Spark plans a group limit before the
-window where it can.
+Keeping one row per key is an aggregate, not a window: the survivor is the
+greatest ``struct(newest columns..., every other column...)`` per key. The
+aggregate runs a partial step inside each map task before the shuffle, so a
+key holding a large share of the rows is reduced to one row per task rather
+than shuffled and sorted whole in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INGEST_TS = "_ingest_ts"
-_RN = "__rn"
+_WINNER = "__winner"
 
 
-def tie_break(df: DataFrame, keys: Sequence[str], first: Sequence[Column]) -> list[Column]:
-    """Sort order that ranks ``first`` and then every other column descending, NULLs last.
+def latest_per_key(df: DataFrame, keys: Sequence[str], newest: Sequence[str] = (INGEST_TS,)) -> DataFrame:
+    """One row per key: the greatest ``newest`` values first (NULLs last), ties broken by value.
 
-    Rows that tie on ``first`` are then ordered by their own values, so the
-    survivor of a tie is the same whatever the input order or partitioning.
+    Rows that tie on ``newest`` are ranked by their other columns in column
+    order, greatest first and NULLs last, so the survivor is the same
+    whatever the input order or partitioning.
     """
     used = set(keys)
-    rest = [F.col(c).desc_nulls_last() for c in df.columns if c not in used]
-    return [*first, *rest]
-
-
-def latest_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column] | None = None,
-) -> DataFrame:
-    """One row per key: the first under ``order`` (default: newest ``_ingest_ts``), ties broken by value."""
-    if order is None:
-        order = [F.col(INGEST_TS).desc_nulls_last()]
-    w = Window.partitionBy(*keys).orderBy(*tie_break(df, keys, order))
-    return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
+    ranked = [c for c in newest if c not in used]
+    rest = [c for c in df.columns if c not in used and c not in ranked]
+    winner = F.max(F.struct(*[F.col(c) for c in ranked + rest])).alias(_WINNER)
+    out = df.groupBy(*keys).agg(winner)
+    return out.select(*[F.col(k) for k in keys], *[F.col(f"{_WINNER}.{c}").alias(c) for c in ranked + rest]).select(
+        *df.columns
+    )
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +62,7 @@ def newest_wins_merge(target: DataFrame | None, batch: DataFrame, keys: Sequence
 
 def latest_snapshot(df: DataFrame, entity: Sequence[str], as_of: str) -> DataFrame:
     """Per entity, the row with the greatest ``as_of`` value (ties broken by value)."""
-    return latest_per_key(df, entity, [F.col(as_of).desc_nulls_last()])
+    return latest_per_key(df, entity, [as_of])
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
