@@ -22,13 +22,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultline.operators import profiling
+from vaultline.operators.cleansing import clean, validity
 from vaultline.operators.keys import orphans
 from vaultline.plans import marts, quality, reports
 from vaultline.plans.pipeline import BRONZE, GOLD, SILVER, Batch, quarantine_name, table_feed_run
-from vaultline.plans.silver import quarantine_state, silver_state
-from vaultline.sources.landing import to_bronze
+from vaultline.plans.silver import prepare, quarantine_state, silver_state
+from vaultline.sources.landing import read_csv_landing, to_bronze
 from vaultline.spec import ACCOUNTS, BRANCHES, BY_NAME, CREDIT_BUREAU, CUSTOMERS, FILE_FEEDS, LOANS, TRANSACTIONS, SourceSpec
-from vaultline.sources.landing import read_csv_landing
 from vaultline.streaming.replay import replay_deliveries, watermark_load
 from vaultline.synth.defects import as_landed_text, plant_defects, write_landing_csv
 from vaultline.synth.feeds import generate_feeds, profile_feeds
@@ -454,6 +454,26 @@ def watermark_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(SILVER, "transactions")
 
 
+# -- operations views --------------------------------------------------------------------------
+
+def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed delivery: rows landed, valid, rejected and distinct valid keys."""
+    parts = []
+    for spec in FILE_FEEDS:
+        cleaned = clean(to_bronze(landed(spark, folder, spec.name), spec), spec)
+        parts.append(reports.delivery_reconciliation(cleaned, validity(cleaned, spec), list(spec.primary_key), spec.name))
+    return profiling.union_all(parts)
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers changing segment between consecutive customer extracts."""
+    spec = CUSTOMERS
+    bronze = to_bronze(landed(spark, folder, spec.name), spec)
+    # One valid row per customer and extract: the extract is part of the key here.
+    per_extract = replace(spec, primary_key=("customer_id", "_ingest_ts"))
+    return reports.segment_migration(prepare(bronze, per_extract).valid)
+
+
 # -- synthetic data ---------------------------------------------------------------------------
 
 def synthetic_feeds(spark: SparkSession, folder: str, scale: float = SYNTH_SCALE, seed: int = SYNTH_SEED):

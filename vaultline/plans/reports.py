@@ -9,7 +9,7 @@ plain grouped aggregate with a map-side partial step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.business import DELINQUENT_BUCKETS, SEVERE_BUCKET, share_pct, weighted_rate
@@ -260,3 +260,43 @@ def spend_by_segment_channel(transactions: DataFrame, accounts: DataFrame, custo
         .groupBy("segment", "channel")
         .agg(F.sum("n").alias("txn_count"), F.sum("amt").cast(MONEY_SUM).alias("spend"))
     )
+
+
+# -- operations views over the landed feeds -------------------------------------------------------
+
+def delivery_reconciliation(cleaned: DataFrame, valid: Column, keys: list[str], source: str) -> DataFrame:
+    """Per delivery: rows landed, rows that pass validation, rows rejected, distinct valid keys.
+
+    ``cleaned`` holds cleaned and typed rows with ``_source_file`` and
+    ``_ingest_ts``; one grouped aggregate per feed, sized by the number of
+    deliveries.
+    """
+    key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
+    return cleaned.groupBy(
+        F.col("_source_file").alias("file_name"), F.col("_ingest_ts").alias("landed_at")
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(valid).alias("valid_rows"),
+        F.count_if(~valid).alias("rejected_rows"),
+        F.count_distinct(F.when(valid, key)).alias("distinct_valid_keys"),
+    ).select(F.lit(source).alias("source"), "*")
+
+
+def segment_migration(customers_by_extract: DataFrame) -> DataFrame:
+    """Customers moving between segments from one extract to the next.
+
+    ``customers_by_extract`` holds one valid row per customer and extract
+    (``customer_id``, ``segment``, ``_ingest_ts``). Each customer's rows are
+    ordered by extract time within the customer's own window partition, so
+    the work spreads over customers. One row per (extract, from, to) with the
+    number of customers whose segment changed.
+    """
+    w = Window.partitionBy("customer_id").orderBy("_ingest_ts")
+    moves = customers_by_extract.select(
+        "customer_id",
+        F.col("_ingest_ts").alias("landed_at"),
+        F.lag("segment").over(w).alias("from_segment"),
+        F.col("segment").alias("to_segment"),
+        F.lag("_ingest_ts").over(w).alias("_prev"),
+    ).where(F.col("_prev").isNotNull() & ~F.col("from_segment").eqNullSafe(F.col("to_segment")))
+    return moves.groupBy("landed_at", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -17,10 +17,12 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _COMMIT = re.compile(r"^c(\d{6})-(replace|append)(?:-([A-Za-z0-9_]+))?$")
 SUCCESS = "_SUCCESS"
+ROWS = "_ROWS"
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,26 @@ class TableStore:
         finally:
             out.close()
 
+    def read_text(self, path: str) -> str | None:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream))
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    def _write(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+        """Write one commit and record its row count, observed during the write itself."""
+        obs = Observation()
+        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(path)
+        self.write_text(f"{path}/{ROWS}", str(obs.get["rows"]))
+
     # -- tables ----------------------------------------------------------------
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -108,19 +130,13 @@ class TableStore:
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's new content; readers see it only once it is complete."""
         path = self._next_path(layer, name, "replace")
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        self._write(df, path, partition_by)
         return path
 
     def append(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
         """Add ``df``'s rows to the table as one commit; new columns widen the table."""
         path = self._next_path(layer, name, "append")
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        self._write(df, path, partition_by)
         return path
 
     def has_commit(self, layer: str, name: str, token: str) -> bool:
@@ -131,8 +147,15 @@ class TableStore:
         if self.has_commit(layer, name, token):
             return None
         path = self._next_path(layer, name, "append", token)
-        df.write.mode("errorifexists").parquet(path)
+        self._write(df, path)
         return path
 
     def count(self, layer: str, name: str) -> int:
-        return self.read(layer, name).count()
+        """Rows in the table: the sum of its live commits' recorded counts, or a Spark count if one is missing."""
+        total = 0
+        for path in self.live_paths(layer, name):
+            text = self.read_text(f"{path}/{ROWS}")
+            if text is None:
+                return self.read(layer, name).count()
+            total += int(text)
+        return total
