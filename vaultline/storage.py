@@ -116,7 +116,11 @@ class TableStore:
         paths = self.live_paths(layer, name)
         if not paths:
             raise FileNotFoundError(f"table {layer}.{name} has no committed data under {self.root}")
-        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
+        reader = self.spark.read
+        if len(paths) > 1:
+            # Appended commits may add columns; merging schemas reads every footer, so only then.
+            reader = reader.option("mergeSchema", "true")
+        return reader.parquet(*paths)
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
