@@ -149,3 +149,29 @@ def test_disabled_database_feed_reads_nothing(spark, scratch):
     store = TableStore(spark, scratch)
     assert table_feed_run(store, BRANCHES, must_not_read, dt.datetime(2026, 1, 1)) is None
     assert not store.exists(BRONZE, "branches")
+
+
+def test_partition_merge_rewrites_only_touched_months(spark, scratch):
+    import datetime as dt2
+
+    from vaultline.plans.incremental import merge_partitions, month_of
+
+    store = TableStore(spark, scratch)
+    part = month_of("ts")
+    schema = "k string, ts timestamp, v string, _ingest_ts timestamp_ntz"
+    first = spark.createDataFrame(
+        [("a", dt2.datetime(2025, 1, 5), "x", dt2.datetime(2025, 1, 6)),
+         ("b", dt2.datetime(2025, 2, 5), "y", dt2.datetime(2025, 2, 6)),
+         ("c", dt2.datetime(2025, 3, 5), "z", dt2.datetime(2025, 3, 6))], schema)
+    merge_partitions(store, SILVER, "t", first, ["k"], part)
+    assert store.partitions(SILVER, "t") == ["2025-01", "2025-02", "2025-03"]
+    # "b" moves from February to March, emptying February; "d" is new in April.
+    second = spark.createDataFrame(
+        [("b", dt2.datetime(2025, 3, 9), "y2", dt2.datetime(2025, 3, 10)),
+         ("d", dt2.datetime(2025, 4, 1), "w", dt2.datetime(2025, 4, 2))], schema)
+    touched = merge_partitions(store, SILVER, "t", second, ["k"], part)
+    assert touched == ["2025-02", "2025-03", "2025-04"]
+    assert store.partitions(SILVER, "t") == ["2025-01", "2025-03", "2025-04"]
+    got = sorted((r["k"], r["v"]) for r in store.read(SILVER, "t").collect())
+    assert got == [("a", "x"), ("b", "y2"), ("c", "z"), ("d", "w")]
+    assert store.count(SILVER, "t") == 4

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from vaultline.operators.cleansing import split_valid, standardize
 from vaultline.operators.keys import latest_per_key, upsert
 from vaultline.plans import marts, quality
+from vaultline.plans.incremental import partition_of
 from vaultline.plans.silver import prepare, stamp, summarize_run
 from vaultline.sources.landing import DELIVERY, deliveries, latest_delivery, to_bronze
 from vaultline.spec import FILE_FEEDS, SourceSpec, SpecError
@@ -114,7 +115,9 @@ class Batch:
             batch = prepare(batch_rows, spec)
             target = self.store.read_or_none(SILVER, spec.name)
             merged = upsert(target, stamp(batch.valid, self.run_ts), spec.primary_key)
-            self.store.replace(merged, SILVER, spec.name)
+            # A time-partitioned feed is written in monthly partitions, so later
+            # incremental loads rewrite only the months they touch.
+            self.store.replace(merged, SILVER, spec.name, partition_of(spec))
             self.log.add(SILVER, spec.name)
             # The quarantine keeps the newest run's rejects: all of bronze for an
             # incremental feed, the newest delivery for a full one.

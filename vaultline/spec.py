@@ -43,6 +43,7 @@ class SourceSpec:
     lowercase: tuple[str, ...] = ()
     uppercase: tuple[str, ...] = ()
     watermark_column: str | None = None
+    time_partition: str | None = None
     jdbc: JdbcTable | None = None
     extra: dict[str, Any] = field(default_factory=dict, compare=False)
 
@@ -79,7 +80,7 @@ class SourceSpec:
             )
         known = {
             "name", "source_system", "format", "load_type", "primary_key", "path", "enabled",
-            "columns", "required", "trim", "lowercase", "uppercase", "watermark_column", "jdbc",
+            "columns", "required", "trim", "lowercase", "uppercase", "watermark_column", "jdbc", "time_partition",
         }
         return cls(
             name=d["name"],
@@ -95,6 +96,7 @@ class SourceSpec:
             lowercase=tuple(d.get("lowercase", ())),
             uppercase=tuple(d.get("uppercase", ())),
             watermark_column=d.get("watermark_column"),
+            time_partition=d.get("time_partition"),
             jdbc=jdbc,
             extra={k: v for k, v in d.items() if k not in known},
         )
@@ -161,6 +163,7 @@ TRANSACTIONS = SourceSpec(
     load_type="incremental",
     primary_key=("txn_id",),
     watermark_column="txn_ts",
+    time_partition="txn_ts",
     columns=(
         ("txn_id", "string"),
         ("account_id", "string"),

@@ -8,6 +8,11 @@ its replacement is complete. A read takes the newest committed *replace*
 and every committed *append* after it, merging their schemas so a column
 added by a later append reads as NULL in earlier rows.
 
+A table may be partitioned: its commits then hold one ``_part=<value>``
+folder per partition, and a *partial* commit replaces only the partitions it
+holds (and any it lists as dropped), so an upsert that touches a few
+partitions rewrites only those.
+
 Paths may be on any Hadoop-compatible file system; listing goes through
 Hadoop's ``FileSystem`` so the same code works on a cluster's shared storage.
 """
@@ -17,12 +22,14 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT = re.compile(r"^c(\d{6})-(replace|append)(?:-([A-Za-z0-9_]+))?$")
+_COMMIT = re.compile(r"^c(\d{6})-(replace|append|partial)(?:-([A-Za-z0-9_]+))?$")
 SUCCESS = "_SUCCESS"
 ROWS = "_ROWS"
+PART = "_part"
+DROPPED = "_DROPPED"
 
 
 @dataclass(frozen=True)
@@ -76,13 +83,18 @@ class TableStore:
         finally:
             stream.close()
 
-    def _write(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-        """Write one commit and record its row count, observed during the write itself."""
+    def _write(self, df: DataFrame, path: str, partition: Column | None = None) -> None:
+        """Write one commit and record its row count, observed during the write itself.
+
+        With ``partition``, rows go to ``_part=<value>`` folders; the data
+        files keep every column, the folder name only routes the read.
+        """
         obs = Observation()
-        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if partition is not None:
+            df.withColumn(PART, partition.cast("string")).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         self.write_text(f"{path}/{ROWS}", str(obs.get["rows"]))
 
     # -- tables ----------------------------------------------------------------
@@ -100,14 +112,42 @@ class TableStore:
             out.append(Commit(int(m.group(1)), m.group(2), path, self._exists(f"{path}/{SUCCESS}"), m.group(3)))
         return sorted(out, key=lambda c: c.number)
 
-    def live_paths(self, layer: str, name: str) -> list[str]:
+    def _partition_dirs(self, path: str) -> dict[str, str]:
+        prefix = f"{PART}="
+        return {c[len(prefix):]: f"{path}/{c}" for c in self._children(path) if c.startswith(prefix)}
+
+    def _live(self, layer: str, name: str) -> dict:
+        """What a read sees: partition value (or commit) -> folder."""
         done = [c for c in self.commits(layer, name) if c.committed]
         start = 0
         for i, c in enumerate(done):
             if c.kind == "replace":
                 start = i
-        live = done[start:]
-        return [c.path for c in live]
+        state: dict = {}
+        for c in done[start:]:
+            if c.kind == "replace":
+                parts = self._partition_dirs(c.path)
+                state = dict(parts) if parts else {("commit", c.number): c.path}
+            elif c.kind == "append":
+                state[("commit", c.number)] = c.path
+            else:
+                state.update(self._partition_dirs(c.path))
+                dropped = self.read_text(f"{c.path}/{DROPPED}")
+                for value in (dropped or "").split("\x1f") if dropped else []:
+                    state.pop(value, None)
+        return state
+
+    def live_paths(self, layer: str, name: str) -> list[str]:
+        return list(self._live(layer, name).values())
+
+    def partitions(self, layer: str, name: str) -> list[str]:
+        return sorted(k for k in self._live(layer, name) if isinstance(k, str))
+
+    def read_partitions(self, layer: str, name: str, values: list[str]) -> DataFrame | None:
+        """Only the named partitions of a partitioned table, or None if none of them exist."""
+        live = self._live(layer, name)
+        paths = [live[v] for v in values if v in live]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.live_paths(layer, name))
@@ -131,16 +171,28 @@ class TableStore:
         suffix = f"-{token}" if token else ""
         return f"{self.table_path(layer, name)}/c{n:06d}-{kind}{suffix}"
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+    def replace(self, df: DataFrame, layer: str, name: str, partition: Column | None = None) -> str:
         """Write ``df`` as the table's new content; readers see it only once it is complete."""
         path = self._next_path(layer, name, "replace")
-        self._write(df, path, partition_by)
+        self._write(df, path, partition)
         return path
 
-    def append(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+    def replace_partitions(
+        self, df: DataFrame, layer: str, name: str, partition: Column, touched: list[str]
+    ) -> str:
+        """Replace the ``touched`` partitions with ``df``'s rows; a touched partition left empty is dropped."""
+        path = self._next_path(layer, name, "partial")
+        self._write(df, path, partition)
+        present = set(self._partition_dirs(path))
+        dropped = [v for v in touched if v not in present]
+        if dropped:
+            self.write_text(f"{path}/{DROPPED}", "\x1f".join(dropped))
+        return path
+
+    def append(self, df: DataFrame, layer: str, name: str) -> str:
         """Add ``df``'s rows to the table as one commit; new columns widen the table."""
         path = self._next_path(layer, name, "append")
-        self._write(df, path, partition_by)
+        self._write(df, path)
         return path
 
     def has_commit(self, layer: str, name: str, token: str) -> bool:
@@ -156,8 +208,11 @@ class TableStore:
 
     def count(self, layer: str, name: str) -> int:
         """Rows in the table: the sum of its live commits' recorded counts, or a Spark count if one is missing."""
+        live = self._live(layer, name)
+        if any(isinstance(k, str) for k in live):
+            return self.read(layer, name).count()
         total = 0
-        for path in self.live_paths(layer, name):
+        for path in live.values():
             text = self.read_text(f"{path}/{ROWS}")
             if text is None:
                 return self.read(layer, name).count()

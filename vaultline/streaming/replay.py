@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators.cleansing import clean, split_valid
 from vaultline.operators.keys import latest_per_key, upsert
+from vaultline.plans.incremental import merge_partitions, partition_of
 from vaultline.plans.silver import prepare, stamp
 from vaultline.sources.landing import DELIVERY, FILE_NAME, LANDED_AT, deliveries, to_bronze
 from vaultline.spec import SourceSpec
@@ -35,6 +36,15 @@ APPLIED_LOG = "applied_deliveries"
 MARK_LOG = "watermarks"
 
 
+def _upsert(store: TableStore, batch: DataFrame, spec: SourceSpec) -> None:
+    """Replace matched keys whole and insert new ones; a time-partitioned feed rewrites only touched months."""
+    partition = partition_of(spec)
+    if partition is not None:
+        merge_partitions(store, SILVER, spec.name, batch, spec.primary_key, partition, upsert)
+    else:
+        store.replace(upsert(store.read_or_none(SILVER, spec.name), batch, spec.primary_key), SILVER, spec.name)
+
+
 def pending_deliveries(store: TableStore, landed: DataFrame, log_name: str) -> list[tuple[str, dt.datetime]]:
     """Deliveries not yet in the log, in landing order.
 
@@ -76,10 +86,9 @@ def replay_deliveries(
         keys = spark.createDataFrame(step, "file_name string, landed_at timestamp_ntz")
         rows = landed.join(F.broadcast(keys), list(DELIVERY), "left_semi")
         batch = prepare(to_bronze(rows, spec), spec)
-        merged = upsert(store.read_or_none(SILVER, spec.name), stamp(batch.valid, run_ts), spec.primary_key)
         token = _step_token(step)
         store.append_once(batch.rejected, SILVER, f"{spec.name}_quarantine", token)
-        store.replace(merged, SILVER, spec.name)
+        _upsert(store, stamp(batch.valid, run_ts), spec)
         # The log entry is the step's commit point: written last, read first.
         store.append_once(keys.withColumn("applied_at", F.lit(run_ts).cast("timestamp")), META, APPLIED_LOG, token)
         done += 1
@@ -125,8 +134,7 @@ def watermark_load(
     )
     accepted = judged.where(~F.col("_late")).drop("_late", "mark", FILE_NAME, LANDED_AT)
     batch = stamp(latest_per_key(accepted, spec.primary_key), run_ts)
-    merged = upsert(store.read_or_none(SILVER, spec.name), batch, spec.primary_key)
-    store.replace(merged, SILVER, spec.name)
+    _upsert(store, batch, spec)
     store.append(rejected.drop(FILE_NAME, LANDED_AT), SILVER, f"{spec.name}_quarantine")
     report = (
         judged.groupBy(*DELIVERY)

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.operators.keys import newest_wins_merge
 from vaultline.plans import marts
+from vaultline.plans.incremental import merge_partitions, partition_of
 from vaultline.plans.silver import prepare, stamp
 from vaultline.sources.landing import to_bronze
 from vaultline.spec import TRANSACTIONS, SourceSpec
@@ -79,14 +80,24 @@ def bronze_stream(
 
 def upsert_micro_batch(
     store: TableStore, batch: DataFrame, batch_id: int, spec: SourceSpec, run_ts: dt.datetime | None
-) -> DataFrame:
-    """Clean one micro-batch, merge its valid rows into silver, append its rejects once; returns the batch's valid rows."""
+) -> tuple[DataFrame, list[str] | None]:
+    """Clean one micro-batch, merge its valid rows into silver, append its rejects once.
+
+    A feed with a time partition rewrites only the partitions the batch
+    touches. Returns the batch's valid rows and the touched partitions (None
+    for an unpartitioned feed, whose table is rewritten whole).
+    """
     prepared = prepare(to_bronze(batch, spec), spec)
     valid = stamp(prepared.valid, run_ts)
-    merged = newest_wins_merge(store.read_or_none(SILVER, spec.name), valid, spec.primary_key)
-    store.replace(merged, SILVER, spec.name)
+    partition = partition_of(spec)
+    touched = None
+    if partition is not None:
+        touched = merge_partitions(store, SILVER, spec.name, valid, spec.primary_key, partition, newest_wins_merge)
+    else:
+        merged = newest_wins_merge(store.read_or_none(SILVER, spec.name), valid, spec.primary_key)
+        store.replace(merged, SILVER, spec.name)
     store.append_once(prepared.rejected, SILVER, f"{spec.name}_quarantine", _batch_token(batch_id))
-    return valid
+    return valid, touched
 
 
 def silver_stream(
@@ -147,8 +158,10 @@ def daily_stream(
         # Versions are immutable folders, so this frame keeps reading the
         # table as it was before the upsert below.
         before = store.read_or_none(SILVER, spec.name)
-        valid = upsert_micro_batch(store, batch, batch_id, spec, run_ts)
+        valid, touched = upsert_micro_batch(store, batch, batch_id, spec, run_ts)
         days = affected_days(before, valid, list(spec.primary_key))
-        refresh_daily(store, days, store.read(SILVER, spec.name), run_ts)
+        # Affected days lie in the touched partitions, so only those are read back.
+        silver = store.read(SILVER, spec.name) if touched is None else store.read_partitions(SILVER, spec.name, touched)
+        refresh_daily(store, days, silver, run_ts)
 
     return _run(read_landing_stream(spark, folder, schema, max_files_per_trigger), handle, checkpoint, available_now)
