@@ -13,12 +13,17 @@ folder per partition, and a *partial* commit replaces only the partitions it
 holds (and any it lists as dropped), so an upsert that touches a few
 partitions rewrites only those.
 
+Each commit also records the table's live folders after it in a ``_LIVE``
+manifest, so a read lists the table's commit names once and opens one small
+file, however many commits a long-running stream has added.
+
 Paths may be on any Hadoop-compatible file system; listing goes through
 Hadoop's ``FileSystem`` so the same code works on a cluster's shared storage.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -30,6 +35,7 @@ SUCCESS = "_SUCCESS"
 ROWS = "_ROWS"
 PART = "_part"
 DROPPED = "_DROPPED"
+LIVE = "_LIVE"
 
 
 @dataclass(frozen=True)
@@ -101,42 +107,83 @@ class TableStore:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def commits(self, layer: str, name: str) -> list[Commit]:
+    def _entries(self, layer: str, name: str) -> list[tuple[int, str, str | None, str]]:
+        """(number, kind, token, path) of every commit folder, committed or not, in order."""
         base = self.table_path(layer, name)
         out = []
         for child in self._children(base):
             m = _COMMIT.match(child)
-            if not m:
-                continue
-            path = f"{base}/{child}"
-            out.append(Commit(int(m.group(1)), m.group(2), path, self._exists(f"{path}/{SUCCESS}"), m.group(3)))
-        return sorted(out, key=lambda c: c.number)
+            if m:
+                out.append((int(m.group(1)), m.group(2), m.group(3), f"{base}/{child}"))
+        return sorted(out)
+
+    def commits(self, layer: str, name: str) -> list[Commit]:
+        return [
+            Commit(n, kind, path, self._exists(f"{path}/{SUCCESS}"), token)
+            for n, kind, token, path in self._entries(layer, name)
+        ]
 
     def _partition_dirs(self, path: str) -> dict[str, str]:
         prefix = f"{PART}="
         return {c[len(prefix):]: f"{path}/{c}" for c in self._children(path) if c.startswith(prefix)}
 
     def _live(self, layer: str, name: str) -> dict:
-        """What a read sees: partition value (or commit) -> folder."""
-        done = [c for c in self.commits(layer, name) if c.committed]
+        """What a read sees: partition value (or commit) -> folder.
+
+        Taken from the newest committed commit's manifest; without one (a
+        run stopped between the commit and its manifest) it is rebuilt by
+        walking the commits.
+        """
+        for n, kind, token, path in reversed(self._entries(layer, name)):
+            if not self._exists(f"{path}/{SUCCESS}"):
+                continue
+            text = self.read_text(f"{path}/{LIVE}")
+            if text is not None:
+                return {(tuple(k) if isinstance(k, list) else k): v for k, v in json.loads(text)}
+            break
+        return self._walk([c for c in self.commits(layer, name) if c.committed])
+
+    def _walk(self, done: list[Commit]) -> dict:
         start = 0
         for i, c in enumerate(done):
             if c.kind == "replace":
                 start = i
         state: dict = {}
         for c in done[start:]:
-            if c.kind == "replace":
-                parts = self._partition_dirs(c.path)
-                state = dict(parts) if parts else {("commit", c.number): c.path}
-            elif c.kind == "append":
-                state[("commit", c.number)] = c.path
-            else:
-                state.update(self._partition_dirs(c.path))
-                dropped = self.read_text(f"{c.path}/{DROPPED}")
-                for value in (dropped or "").split("\x1f") if dropped else []:
-                    state.pop(value, None)
+            state = self._apply(state, c)
         return state
 
+    def _apply(self, state: dict, c: Commit) -> dict:
+        if c.kind == "replace":
+            parts = self._partition_dirs(c.path)
+            return dict(parts) if parts else {("commit", c.number): c.path}
+        state = dict(state)
+        if c.kind == "append":
+            state[("commit", c.number)] = c.path
+        else:
+            state.update(self._partition_dirs(c.path))
+            dropped = self.read_text(f"{c.path}/{DROPPED}")
+            for value in dropped.split("\x1f") if dropped else []:
+                state.pop(value, None)
+        return state
+
+    def _record_live(self, layer: str, name: str, path: str) -> None:
+        """Write the manifest of live folders after the commit at ``path``."""
+        entries = self._entries(layer, name)
+        mine = next(e for e in entries if e[3] == path)
+        earlier = [e for e in entries if e[0] < mine[0]]
+        before: dict = {}
+        for n, kind, token, p in reversed(earlier):
+            if self._exists(f"{p}/{SUCCESS}"):
+                text = self.read_text(f"{p}/{LIVE}")
+                if text is not None:
+                    before = {(tuple(k) if isinstance(k, list) else k): v for k, v in json.loads(text)}
+                else:
+                    before = self._walk([c for c in self.commits(layer, name) if c.committed and c.number < mine[0]])
+                break
+        state = self._apply(before, Commit(mine[0], mine[1], path, True, mine[2]))
+        self.write_text(f"{path}/{LIVE}", json.dumps([[list(k) if isinstance(k, tuple) else k, v] for k, v in state.items()]))
+
     def live_paths(self, layer: str, name: str) -> list[str]:
         return list(self._live(layer, name).values())
 
@@ -166,8 +213,8 @@ class TableStore:
         return self.read(layer, name) if self.exists(layer, name) else None
 
     def _next_path(self, layer: str, name: str, kind: str, token: str | None = None) -> str:
-        existing = self.commits(layer, name)
-        n = (existing[-1].number + 1) if existing else 1
+        existing = self._entries(layer, name)
+        n = (existing[-1][0] + 1) if existing else 1
         suffix = f"-{token}" if token else ""
         return f"{self.table_path(layer, name)}/c{n:06d}-{kind}{suffix}"
 
@@ -175,6 +222,7 @@ class TableStore:
         """Write ``df`` as the table's new content; readers see it only once it is complete."""
         path = self._next_path(layer, name, "replace")
         self._write(df, path, partition)
+        self._record_live(layer, name, path)
         return path
 
     def replace_partitions(
@@ -187,16 +235,20 @@ class TableStore:
         dropped = [v for v in touched if v not in present]
         if dropped:
             self.write_text(f"{path}/{DROPPED}", "\x1f".join(dropped))
+        self._record_live(layer, name, path)
         return path
 
     def append(self, df: DataFrame, layer: str, name: str) -> str:
         """Add ``df``'s rows to the table as one commit; new columns widen the table."""
         path = self._next_path(layer, name, "append")
         self._write(df, path)
+        self._record_live(layer, name, path)
         return path
 
     def has_commit(self, layer: str, name: str, token: str) -> bool:
-        return any(c.committed and c.token == token for c in self.commits(layer, name))
+        return any(
+            t == token and self._exists(f"{p}/{SUCCESS}") for _, _, t, p in self._entries(layer, name)
+        )
 
     def append_once(self, df: DataFrame, layer: str, name: str, token: str) -> str | None:
         """Append ``df`` unless a committed append with the same ``token`` exists; replays become no-ops."""
@@ -204,6 +256,7 @@ class TableStore:
             return None
         path = self._next_path(layer, name, "append", token)
         self._write(df, path)
+        self._record_live(layer, name, path)
         return path
 
     def count(self, layer: str, name: str) -> int:
