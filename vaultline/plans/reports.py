@@ -268,17 +268,20 @@ def delivery_reconciliation(cleaned: DataFrame, valid: Column, keys: list[str],
     """Per delivery: rows landed, rows that pass validation, rows rejected, distinct valid keys.
 
     ``cleaned`` holds cleaned and typed rows with ``_source_file`` and
-    ``_ingest_ts``; one grouped aggregate per feed, sized by the number of
-    deliveries.
+    ``_ingest_ts``. Rows are grouped by delivery and key first (rejected rows
+    share one NULL key per delivery), combining map-side, and the keys of each
+    delivery are counted from that; no row is expanded for the distinct count.
     """
     key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
-    return cleaned.groupBy(
-        F.col("_source_file").alias("file_name"), F.col("_ingest_ts").alias("landed_at")
-    ).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(valid).alias("valid_rows"),
-        F.count_if(~valid).alias("rejected_rows"),
-        F.count_distinct(F.when(valid, key)).alias("distinct_valid_keys"),
+    delivery = [F.col("_source_file").alias("file_name"), F.col("_ingest_ts").alias("landed_at")]
+    per_key = cleaned.groupBy(*delivery, F.when(valid, key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(valid).alias("good")
+    )
+    return per_key.groupBy("file_name", "landed_at").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.sum("good").cast("bigint").alias("valid_rows"),
+        (F.sum("n") - F.sum("good")).cast("bigint").alias("rejected_rows"),
+        F.count("_key").alias("distinct_valid_keys"),
     ).select(F.lit(source).alias("source"), "*")
 
 

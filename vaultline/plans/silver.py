@@ -62,17 +62,21 @@ def quarantine_state(landed: DataFrame, spec: SourceSpec) -> DataFrame:
 def summarize_run(bronze_rows: DataFrame, spec: SourceSpec) -> DataFrame:
     """One summary row for a silver run over ``bronze_rows``: rows read, distinct valid keys, rows rejected.
 
-    One pass over the run's rows: each row is valid or rejected, and the
-    valid keys are counted exactly with a distinct count.
+    Rows are first grouped by key (valid rows) or collapsed (rejected rows),
+    combining map-side, and the keys are then counted; no row is expanded
+    for the distinct count.
     """
     cleaned = clean(bronze_rows, spec)
     ok = validity(cleaned, spec)
     keys = spec.primary_key
     key_col = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
-    return cleaned.agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_distinct(F.when(ok, key_col)).alias("silver_rows"),
-        F.count_if(~ok).alias("quarantined"),
+    per_key = cleaned.groupBy(F.when(ok, key_col).alias("_key")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~ok).alias("bad")
+    )
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("bronze_rows"),
+        F.count("_key").alias("silver_rows"),
+        F.coalesce(F.sum("bad"), F.lit(0)).cast("bigint").alias("quarantined"),
     ).select(F.lit(spec.name).alias("source"), "bronze_rows", "silver_rows", "quarantined")
 
 
