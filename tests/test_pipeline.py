@@ -169,9 +169,22 @@ def test_partition_merge_rewrites_only_touched_months(spark, scratch):
     second = spark.createDataFrame(
         [("b", dt2.datetime(2025, 3, 9), "y2", dt2.datetime(2025, 3, 10)),
          ("d", dt2.datetime(2025, 4, 1), "w", dt2.datetime(2025, 4, 2))], schema)
-    touched = merge_partitions(store, SILVER, "t", second, ["k"], part)
+    touched, before = merge_partitions(store, SILVER, "t", second, ["k"], part)
     assert touched == ["2025-02", "2025-03", "2025-04"]
+    assert sorted(r["k"] for r in before.collect()) == ["b", "c"]
     assert store.partitions(SILVER, "t") == ["2025-01", "2025-03", "2025-04"]
     got = sorted((r["k"], r["v"]) for r in store.read(SILVER, "t").collect())
     assert got == [("a", "x"), ("b", "y2"), ("c", "z"), ("d", "w")]
     assert store.count(SILVER, "t") == 4
+
+
+def test_stable_partitions_skip_the_key_lookup(spark, scratch):
+    import datetime as dt2
+
+    from vaultline.plans.incremental import touched_partitions, month_of
+
+    schema = "k string, ts timestamp"
+    current = spark.createDataFrame([("a", dt2.datetime(2025, 1, 5))], schema)
+    batch = spark.createDataFrame([("a", dt2.datetime(2025, 2, 5))], schema)
+    assert touched_partitions(current, batch, ["k"], month_of("ts")) == ["2025-01", "2025-02"]
+    assert touched_partitions(current, batch, ["k"], month_of("ts"), stable=True) == ["2025-02"]

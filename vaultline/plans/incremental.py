@@ -32,14 +32,22 @@ def partition_of(spec: SourceSpec) -> Column | None:
     return month_of(spec.time_partition) if spec.time_partition else None
 
 
-def touched_partitions(current: DataFrame, batch: DataFrame, keys: Sequence[str], partition: Column) -> list[str]:
+def touched_partitions(
+    current: DataFrame, batch: DataFrame, keys: Sequence[str], partition: Column, stable: bool = False
+) -> list[str]:
     """Partitions a merge of ``batch`` can change: those of its rows and of current rows with its keys.
 
-    The result has one value per partition (months), so it is collected.
+    Finding the current rows reads only the key and time columns. With
+    ``stable`` (a key's time never changes) that lookup is skipped. The
+    result has one value per partition (months), so it is collected.
     """
-    mine = batch.select(partition.alias("p"))
-    theirs = current.select(*keys, partition.alias("p")).join(batch.select(*keys).distinct(), list(keys), "left_semi")
-    return sorted(r["p"] for r in mine.union(theirs.select("p")).distinct().collect())
+    found = batch.select(partition.alias("p"))
+    if not stable:
+        theirs = current.select(*keys, partition.alias("p")).join(
+            batch.select(*keys).distinct(), list(keys), "left_semi"
+        )
+        found = found.union(theirs.select("p"))
+    return sorted(r["p"] for r in found.distinct().collect())
 
 
 def merge_partitions(
@@ -50,12 +58,17 @@ def merge_partitions(
     keys: Sequence[str],
     partition: Column,
     merge: Merge = newest_wins_merge,
-) -> list[str]:
-    """Merge ``batch`` into a partitioned table, rewriting only touched partitions; returns them."""
+    stable: bool = False,
+) -> tuple[list[str], DataFrame | None]:
+    """Merge ``batch`` into a partitioned table, rewriting only touched partitions.
+
+    Returns the touched partitions and their rows before the merge (commit
+    folders are immutable, so that frame still reads the old rows afterwards).
+    """
     if not store.exists(layer, name):
         store.replace(merge(None, batch, keys), layer, name, partition)
-        return store.partitions(layer, name)
-    touched = touched_partitions(store.read(layer, name), batch, keys, partition)
+        return store.partitions(layer, name), None
+    touched = touched_partitions(store.read(layer, name), batch, keys, partition, stable)
     old = store.read_partitions(layer, name, touched)
     store.replace_partitions(merge(old, batch, keys), layer, name, partition, touched)
-    return touched
+    return touched, old

@@ -44,6 +44,9 @@ class SourceSpec:
     uppercase: tuple[str, ...] = ()
     watermark_column: str | None = None
     time_partition: str | None = None
+    # True when a key's time never changes between deliveries, so an upsert
+    # need not look up which partitions hold a batch's keys.
+    partition_stable: bool = False
     jdbc: JdbcTable | None = None
     extra: dict[str, Any] = field(default_factory=dict, compare=False)
 
@@ -81,6 +84,7 @@ class SourceSpec:
         known = {
             "name", "source_system", "format", "load_type", "primary_key", "path", "enabled",
             "columns", "required", "trim", "lowercase", "uppercase", "watermark_column", "jdbc", "time_partition",
+            "partition_stable",
         }
         return cls(
             name=d["name"],
@@ -97,6 +101,7 @@ class SourceSpec:
             uppercase=tuple(d.get("uppercase", ())),
             watermark_column=d.get("watermark_column"),
             time_partition=d.get("time_partition"),
+            partition_stable=bool(d.get("partition_stable", False)),
             jdbc=jdbc,
             extra={k: v for k, v in d.items() if k not in known},
         )

@@ -40,7 +40,7 @@ def _upsert(store: TableStore, batch: DataFrame, spec: SourceSpec) -> None:
     """Replace matched keys whole and insert new ones; a time-partitioned feed rewrites only touched months."""
     partition = partition_of(spec)
     if partition is not None:
-        merge_partitions(store, SILVER, spec.name, batch, spec.primary_key, partition, upsert)
+        merge_partitions(store, SILVER, spec.name, batch, spec.primary_key, partition, upsert, spec.partition_stable)
     else:
         store.replace(upsert(store.read_or_none(SILVER, spec.name), batch, spec.primary_key), SILVER, spec.name)
 

@@ -80,24 +80,26 @@ def bronze_stream(
 
 def upsert_micro_batch(
     store: TableStore, batch: DataFrame, batch_id: int, spec: SourceSpec, run_ts: dt.datetime | None
-) -> tuple[DataFrame, list[str] | None]:
+) -> tuple[DataFrame, list[str] | None, DataFrame | None]:
     """Clean one micro-batch, merge its valid rows into silver, append its rejects once.
 
     A feed with a time partition rewrites only the partitions the batch
-    touches. Returns the batch's valid rows and the touched partitions (None
-    for an unpartitioned feed, whose table is rewritten whole).
+    touches. Returns the batch's valid rows, the touched partitions (None for
+    an unpartitioned feed, whose table is rewritten whole) and the rows those
+    partitions held before the merge (the whole old table when unpartitioned).
     """
     prepared = prepare(to_bronze(batch, spec), spec)
     valid = stamp(prepared.valid, run_ts)
     partition = partition_of(spec)
-    touched = None
     if partition is not None:
-        touched = merge_partitions(store, SILVER, spec.name, valid, spec.primary_key, partition, newest_wins_merge)
+        touched, before = merge_partitions(
+            store, SILVER, spec.name, valid, spec.primary_key, partition, newest_wins_merge, spec.partition_stable
+        )
     else:
-        merged = newest_wins_merge(store.read_or_none(SILVER, spec.name), valid, spec.primary_key)
-        store.replace(merged, SILVER, spec.name)
+        touched, before = None, store.read_or_none(SILVER, spec.name)
+        store.replace(newest_wins_merge(before, valid, spec.primary_key), SILVER, spec.name)
     store.append_once(prepared.rejected, SILVER, f"{spec.name}_quarantine", _batch_token(batch_id))
-    return valid, touched
+    return valid, touched, before
 
 
 def silver_stream(
@@ -155,10 +157,9 @@ def daily_stream(
     """Maintain silver and the daily mart from the stream, correcting days when rows are resent or late."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Versions are immutable folders, so this frame keeps reading the
-        # table as it was before the upsert below.
-        before = store.read_or_none(SILVER, spec.name)
-        valid, touched = upsert_micro_batch(store, batch, batch_id, spec, run_ts)
+        # Rows a batch replaces lie in the partitions it touched; their old
+        # versions stay readable, since commits never overwrite folders.
+        valid, touched, before = upsert_micro_batch(store, batch, batch_id, spec, run_ts)
         days = affected_days(before, valid, list(spec.primary_key))
         # Affected days lie in the touched partitions, so only those are read back.
         silver = store.read(SILVER, spec.name) if touched is None else store.read_partitions(SILVER, spec.name, touched)
