@@ -84,3 +84,19 @@ def test_watermark_skips_rows_behind_mark(spark, scratch):
     assert marks["f1"]["mark"] is None and marks["f2"]["skipped_late_rows"] == 1
     assert sorted(r["txn_id"] for r in store.read("silver", "transactions").collect()) == ["T1", "T3"]
     assert store.count("_meta", MARK_LOG) == 2
+
+
+def test_replayed_micro_batch_changes_nothing(spark, tiny, scratch):
+    landed = jobs.landed(spark, tiny, "transactions")
+    first = landed.where(F.col("landed_at") < dt.datetime(2025, 1, 1))
+    store = TableStore(spark, scratch)
+    streams.upsert_micro_batch(store, first, 0, TRANSACTIONS, dt.datetime(2026, 1, 1))
+    silver_once = store.read("silver", "transactions")
+    rejects_once = store.count("silver", "transactions_quarantine")
+    # The same batch id again, as after a crash between the writes and the checkpoint commit.
+    streams.upsert_micro_batch(store, first, 0, TRANSACTIONS, dt.datetime(2026, 1, 1))
+    assert _same(store.read("silver", "transactions"), silver_once)
+    assert store.count("silver", "transactions_quarantine") == rejects_once
+    store.append_once(to_bronze(first, TRANSACTIONS), "bronze", "transactions", "batch000000000")
+    assert store.append_once(to_bronze(first, TRANSACTIONS), "bronze", "transactions", "batch000000000") is None
+    assert store.count("bronze", "transactions") == first.count()
