@@ -65,7 +65,3 @@ def weighted_rate(rate: str | Column, weight: str | Column, digits: int = 2) ->
     """Aggregate: mean of stored rates weighted by their row counts, rounded half up."""
     r, w = col_of(rate), col_of(weight)
     return F.round(F.try_divide(F.sum(r * w), F.sum(w)), digits)
-
-
-def round_half_up(c: str | Column, digits: int) -> Column:
-    return F.round(col_of(c), digits)

@@ -60,8 +60,3 @@ def strict_cast(c: str | Column, type_name: str) -> Column:
     if t in _INTEGER_TYPES:
         return guarded(c, INTEGER_TEXT, t)
     return c.try_cast(t)
-
-
-def cast_failed(raw: str | Column, typed: str | Column) -> Column:
-    """True where a present raw value turned into NULL when typed."""
-    return col_of(raw).isNotNull() & col_of(typed).isNull()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc_table(
@@ -57,14 +56,3 @@ def read_jdbc_table(
                 .load()
             )
     return reader().option("dbtable", table).load()
-
-
-def with_table_lineage(df: DataFrame, table: str, source_system: str, run_ts) -> DataFrame:
-    """Bronze lineage for a database table: the table name stands for the file."""
-    return df.withColumns(
-        {
-            "_source_file": F.lit(table),
-            "_source_system": F.lit(source_system),
-            "_ingest_ts": F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp(),
-        }
-    )
