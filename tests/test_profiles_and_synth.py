@@ -84,3 +84,18 @@ def test_planted_defects_round_trip_through_csv(spark, tiny, scratch):
     assert back.count() == dirty.count()
     cols = [c for c, _ in CUSTOMERS.columns] + ["file_name"]
     assert back.select(*cols).exceptAll(dirty.select(*cols)).count() == 0
+
+
+def test_generated_feeds_run_through_silver(spark, tiny):
+    from vaultline.plans.silver import prepare
+    from vaultline.sources.landing import to_bronze
+    from vaultline.spec import TRANSACTIONS
+
+    feeds = jobs.synthetic_feeds(spark, tiny, scale=0.3, seed=3, defect_rate=0.02)
+    batch = prepare(to_bronze(feeds["transactions"], TRANSACTIONS), TRANSACTIONS)
+    valid = batch.valid
+    assert valid.count() == valid.select("txn_id").distinct().count() > 0
+    assert batch.rejected.count() > 0
+    reasons = {r[0] for r in batch.rejected.select("_reject_reason").distinct().collect()}
+    # Rows missing a value, and messy duplicates whose padded time and amount do not type.
+    assert "missing: amount" in reasons and all(r.startswith("missing: ") for r in reasons)

@@ -58,6 +58,7 @@ WATERMARK_LOOKBACK = dt.timedelta(days=30)
 # Synthetic feeds: size relative to the profiled feeds, and the seed.
 SYNTH_SCALE = 1.0
 SYNTH_SEED = 42
+SYNTH_DEFECT_RATE = 0.002
 
 
 def landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -476,11 +477,23 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- synthetic data ---------------------------------------------------------------------------
 
-def synthetic_feeds(spark: SparkSession, folder: str, scale: float = SYNTH_SCALE, seed: int = SYNTH_SEED):
-    """The five landed feeds generated at ``scale`` times the size of the given ones, shaped like them."""
+def synthetic_feeds(
+    spark: SparkSession, folder: str, scale: float = SYNTH_SCALE, seed: int = SYNTH_SEED,
+    defect_rate: float = SYNTH_DEFECT_RATE,
+):
+    """The five landed feeds generated at ``scale`` times the size of the given ones, shaped like them.
+
+    Each feed also gets the defects silver must handle (messy duplicates,
+    rows missing a required value, exact repeats) on ``defect_rate`` of its
+    rows per kind.
+    """
     silver_feeds = {s.name: silver(spark, folder, s.name) for s in FILE_FEEDS}
     profile = profile_feeds(silver_feeds, landed(spark, folder, "customers"))
-    return generate_feeds(spark, profile, scale, seed)
+    feeds = generate_feeds(spark, profile, scale, seed)
+    return {
+        name: plant_defects(df, BY_NAME[name], seed, defect_rate).drop("_defect")
+        for name, df in feeds.items()
+    }
 
 
 def synthetic_feeds_at_scale(spark: SparkSession, folder: str) -> DataFrame:
