@@ -28,7 +28,17 @@ from vaultline.plans import marts, quality, reports
 from vaultline.plans.pipeline import BRONZE, GOLD, SILVER, Batch, quarantine_name, table_feed_run
 from vaultline.plans.silver import prepare, quarantine_state, silver_state
 from vaultline.sources.landing import read_csv_landing, to_bronze
-from vaultline.spec import ACCOUNTS, BRANCHES, BY_NAME, CREDIT_BUREAU, CUSTOMERS, FILE_FEEDS, LOANS, TRANSACTIONS, SourceSpec
+from vaultline.spec import (
+    ACCOUNTS,
+    BRANCHES,
+    BY_NAME,
+    CREDIT_BUREAU,
+    CUSTOMERS,
+    FILE_FEEDS,
+    LOANS,
+    TRANSACTIONS,
+    SourceSpec,
+)
 from vaultline.streaming.replay import replay_deliveries, watermark_load
 from vaultline.synth.defects import as_landed_text, plant_defects, write_landing_csv
 from vaultline.synth.feeds import generate_feeds, profile_feeds
@@ -62,29 +72,35 @@ SYNTH_DEFECT_RATE = 0.002
 
 
 def landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The landed rows of one feed: its text columns plus file_name and landed_at."""
     return spark.read.parquet(f"{folder}/{LANDED_TABLES[feed]}.parquet")
 
 
 def landed_feeds(spark: SparkSession, folder: str, specs=FILE_FEEDS) -> dict[str, DataFrame]:
+    """Landed rows of each given feed, keyed by feed name."""
     return {s.name: landed(spark, folder, s.name) for s in specs}
 
 
 # -- lazy silver and gold views -------------------------------------------------------------
 
 def silver(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Silver state of one feed after all its deliveries, as a lazy plan (nothing written)."""
     return silver_state(landed(spark, folder, feed), BY_NAME[feed])
 
 
 def customer_360_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer view built from lazily derived silver feeds, for reports."""
     feeds = [silver(spark, folder, n) for n in ("customers", "accounts", "transactions", "loans", "credit_bureau")]
     return marts.customer_360(*feeds)
 
 
 def daily_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily transaction mart built from lazily derived silver transactions, for reports."""
     return marts.daily_transactions(silver(spark, folder, "transactions"))
 
 
 def portfolio_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The loan portfolio mart built from lazily derived silver loans and reports, for reports."""
     return marts.loan_portfolio_risk(silver(spark, folder, "loans"), silver(spark, folder, "credit_bureau"))
 
 
@@ -140,42 +156,52 @@ def _silver_job(spark: SparkSession, folder: str, spec: SourceSpec, quarantine:
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers after every extract: newest valid row per customer, written to silver."""
     return _silver_job(spark, folder, CUSTOMERS)
 
 
 def silver_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver accounts after every extract: newest valid row per account, orphans kept."""
     return _silver_job(spark, folder, ACCOUNTS)
 
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver transactions over all appended deliveries: newest valid row per transaction."""
     return _silver_job(spark, folder, TRANSACTIONS)
 
 
 def silver_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver loans after every extract: newest valid row per loan."""
     return _silver_job(spark, folder, LOANS)
 
 
 def silver_credit_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver bureau reports: newest valid row per customer and report date."""
     return _silver_job(spark, folder, CREDIT_BUREAU)
 
 
 def quarantine_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows the newest silver run rejected, typed, with the reason."""
     return _silver_job(spark, folder, CUSTOMERS, quarantine=True)
 
 
 def quarantine_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account rows the newest silver run rejected, typed, with the reason."""
     return _silver_job(spark, folder, ACCOUNTS, quarantine=True)
 
 
 def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction rows rejected over all of bronze, repeats kept, with the reason."""
     return _silver_job(spark, folder, TRANSACTIONS, quarantine=True)
 
 
 def quarantine_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan rows the newest silver run rejected, typed, with the reason."""
     return _silver_job(spark, folder, LOANS, quarantine=True)
 
 
 def quarantine_credit_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Bureau rows the newest silver run rejected, typed, with the reason."""
     return _silver_job(spark, folder, CREDIT_BUREAU, quarantine=True)
 
 
@@ -204,16 +230,19 @@ def _gold_job(spark: SparkSession, folder: str, label: str, specs, mart_names) -
 
 
 def gold_customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer view rebuilt through bronze and silver and written to gold."""
     batch = _gold_job(spark, folder, "gold-customer-360", FILE_FEEDS, ["customer_360"])
     return batch.store.read(GOLD, "customer_360")
 
 
 def gold_daily_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily transaction mart rebuilt through bronze and silver and written to gold."""
     batch = _gold_job(spark, folder, "gold-daily", [TRANSACTIONS], ["daily_transactions"])
     return batch.store.read(GOLD, "daily_transactions")
 
 
 def gold_loan_portfolio_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The loan portfolio mart rebuilt through bronze and silver and written to gold."""
     batch = _gold_job(spark, folder, "gold-loans", [LOANS, CREDIT_BUREAU], ["loan_portfolio_risk"])
     return batch.store.read(GOLD, "loan_portfolio_risk")
 
@@ -230,26 +259,32 @@ def gold_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 # -- rollups and views over silver -------------------------------------------------------------
 
 def latest_credit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's newest valid bureau report."""
     return marts.latest_credit(silver(spark, folder, "credit_bureau"))
 
 
 def customer_account_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts, active accounts and balance per owning customer id."""
     return marts.account_rollup(silver(spark, folder, "accounts"))
 
 
 def customer_activity_90d(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted activity in the 90 days before the newest transaction, per customer."""
     return marts.activity_90d(silver(spark, folder, "transactions"), silver(spark, folder, "accounts"))
 
 
 def customer_loan_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans, outstanding balance and worst days past due per borrower id."""
     return marts.loan_rollup(silver(spark, folder, "loans"))
 
 
 def transactions_with_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver transactions of known accounts with the owning customer id."""
     return marts.transactions_with_owner(silver(spark, folder, "transactions"), silver(spark, folder, "accounts"))
 
 
 def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver accounts whose customer id is missing or unknown to silver customers."""
     accounts = silver(spark, folder, "accounts")
     return orphans(accounts, silver(spark, folder, "customers"), "customer_id").select(
         "account_id", "customer_id", "account_type", "status", "balance"
@@ -257,10 +292,12 @@ def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deposits_by_account_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and balance per status as written."""
     return reports.deposits_by_account_status(silver(spark, folder, "accounts"))
 
 
 def spend_by_segment_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time posted debit spend and count per customer segment and channel."""
     return reports.spend_by_segment_channel(
         silver(spark, folder, "transactions"), silver(spark, folder, "accounts"), silver(spark, folder, "customers")
     )
@@ -269,102 +306,126 @@ def spend_by_segment_channel(spark: SparkSession, folder: str) -> DataFrame:
 # -- dashboard and glossary reports --------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline tiles: customers, deposits, loan book of known customers, high-risk share."""
     return reports.kpi_summary(customer_360_view(spark, folder))
 
 
 def monthly_spend_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted debit spend per month and channel."""
     return reports.monthly_spend_by_channel(daily_view(spark, folder))
 
 
 def decline_rate_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and count-weighted decline rate per channel, highest first."""
     return reports.decline_rate_by_channel(daily_view(spark, folder))
 
 
 def loan_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans, balance and mean borrower score per product and bucket, sorted."""
     return reports.loan_exposure(portfolio_view(spark, folder))
 
 
 def risk_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and mean score per segment and risk tier, sorted."""
     return reports.risk_by_segment(customer_360_view(spark, folder))
 
 
 def high_risk_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """The high-risk customers with the largest loan exposure."""
     return reports.high_risk_watchlist(customer_360_view(spark, folder), WATCHLIST_K)
 
 
 def glossary_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The glossary's named metrics in one row."""
     return reports.glossary_metrics(
         customer_360_view(spark, folder), portfolio_view(spark, folder), daily_view(spark, folder)
     )
 
 
 def loan_book_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan book per product plus the all-products total."""
     return reports.loan_book_by_product(portfolio_view(spark, folder))
 
 
 def high_risk_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """High-risk customers per segment."""
     return reports.high_risk_by_segment(customer_360_view(spark, folder))
 
 
 def top_decline_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel with the highest weighted decline rate in the report year."""
     return reports.top_decline_channel(daily_view(spark, folder), REPORT_YEAR)
 
 
 def monthly_card_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted card debit spend per month of the report year."""
     return reports.monthly_channel_spend(daily_view(spark, folder), REPORT_YEAR, CARD_CHANNEL)
 
 
 def top_delinquent_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest loan exposures among customers 90 or more days past due."""
     return reports.top_delinquent_customers(customer_360_view(spark, folder), DELINQUENT_DAYS, TOP_K_DELINQUENT)
 
 
 def delinquent_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the share of the loan book 30 or more days past due."""
     return reports.delinquent_share(portfolio_view(spark, folder))
 
 
 def deposits_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Deposits per segment, largest first."""
     return reports.deposits_by_segment(customer_360_view(spark, folder))
 
 
 def severe_delinquency_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, loans and balance 90 or more days past due."""
     return reports.severe_delinquency_exposure(portfolio_view(spark, folder))
 
 
 def monthly_decline_rate_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and weighted decline rate per month and channel."""
     return reports.monthly_decline_rate_by_channel(daily_view(spark, folder))
 
 
 def risk_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, deposits and loan exposure per state and risk tier."""
     return reports.risk_by_state(customer_360_view(spark, folder))
 
 
 def segment_loan_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, borrowers, loans and exposure per segment and risk tier."""
     return reports.segment_loan_exposure(customer_360_view(spark, folder))
 
 
 # -- data quality ---------------------------------------------------------------------------
 
 def dq_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: silver customers hold each customer id once."""
     return quality.dq_unique_customers(silver(spark, folder, "customers"))
 
 
 def dq_unique_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: silver transactions hold each transaction id once."""
     return quality.dq_unique_transactions(silver(spark, folder, "transactions"))
 
 
 def dq_orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: every silver account belongs to a known silver customer."""
     return quality.dq_orphan_accounts(silver(spark, folder, "accounts"), silver(spark, folder, "customers"))
 
 
 def dq_negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: no silver transaction has a negative amount."""
     return quality.dq_negative_amounts(silver(spark, folder, "transactions"))
 
 
 def dq_credit_score_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: silver credit scores lie between 300 and 850."""
     return quality.dq_credit_score_range(silver(spark, folder, "credit_bureau"))
 
 
 def dq_customer_count_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: the customer view has as many rows as silver customers."""
     return quality.dq_customer_count_match(customer_360_view(spark, folder), silver(spark, folder, "customers"))
 
 
@@ -423,18 +484,22 @@ def rerun_idempotence(spark: SparkSession, folder: str) -> DataFrame:
 # -- profiles -------------------------------------------------------------------------------
 
 def cast_failure_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and typed column, present values that failed to type."""
     return profiling.union_all([profiling.cast_failures(landed(spark, folder, s.name), s) for s in FILE_FEEDS])
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: exact repeats, rows without a key, distinct and conflicting keys."""
     return profiling.union_all([profiling.duplicate_keys(landed(spark, folder, s.name), s) for s in FILE_FEEDS])
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction delivery: rows, timed rows, rows later than the hour limit, worst lag."""
     return profiling.late_arrivals(landed(spark, folder, "transactions"), LATE_HOURS)
 
 
 def approx_unique_transactions_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact bronze rows and a one-pass estimate of distinct transaction ids."""
     bronze = to_bronze(landed(spark, folder, "transactions"), TRANSACTIONS)
     return profiling.approx_distinct_ids(bronze, "txn_id", "approx_distinct_txn_ids")
 
@@ -462,7 +527,8 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for spec in FILE_FEEDS:
         cleaned = clean(to_bronze(landed(spark, folder, spec.name), spec), spec)
-        parts.append(reports.delivery_reconciliation(cleaned, validity(cleaned, spec), list(spec.primary_key), spec.name))
+        ok = validity(cleaned, spec)
+        parts.append(reports.delivery_reconciliation(cleaned, ok, list(spec.primary_key), spec.name))
     return profiling.union_all(parts)
 
 
