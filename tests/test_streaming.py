@@ -100,3 +100,28 @@ def test_replayed_micro_batch_changes_nothing(spark, tiny, scratch):
     store.append_once(to_bronze(first, TRANSACTIONS), "bronze", "transactions", "batch000000000")
     assert store.append_once(to_bronze(first, TRANSACTIONS), "bronze", "transactions", "batch000000000") is None
     assert store.count("bronze", "transactions") == first.count()
+
+
+def test_stream_crash_inside_a_micro_batch_then_restart(spark, tiny, scratch):
+    landed = jobs.landed(spark, tiny, "transactions")
+    folder = os.path.join(scratch, "landing")
+    checkpoint = os.path.join(scratch, "ck")
+    store = TableStore(spark, os.path.join(scratch, "s"))
+    _land(landed, folder, True, dt.datetime(2100, 1, 1))
+    stream = streams.read_landing_stream(spark, folder, landed.schema, max_files_per_trigger=150)
+
+    def crash_after_writes(batch, batch_id):
+        streams.upsert_micro_batch(store, batch, batch_id, TRANSACTIONS, None)
+        if batch_id == 1:
+            raise RuntimeError("stopped after the writes, before the batch was committed")
+
+    query = stream.writeStream.foreachBatch(crash_after_writes).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start()
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    streams.silver_stream(spark, folder, landed.schema, store, checkpoint, max_files_per_trigger=150).awaitTermination()
+    got = store.read("silver", "transactions").drop("_silver_updated_ts")
+    assert _same(got, jobs.silver(spark, tiny, "transactions").drop("_silver_updated_ts"))
+    assert store.count("silver", "transactions_quarantine") == jobs.quarantine_preview(spark, tiny, "transactions").count()
