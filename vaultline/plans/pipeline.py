@@ -15,7 +15,9 @@ had been applied one by one in ``landed_at`` order:
   raises on failure.
 
 Applying a backlog of deliveries as one batch rewrites each table once
-instead of once per delivery. Every write is a new commit in the
+instead of once per delivery. A full-load feed records the newest extract
+silver has applied (in ``_meta``), and later runs read only newer extracts;
+with none, its bronze, silver and quarantine stay as they are. Every write is a new commit in the
 ``TableStore``, so a run stopped midway leaves each table at its previous
 complete version and a rerun from the top converges to the same state.
 """
@@ -34,11 +36,11 @@ from vaultline.operators.keys import latest_per_key, upsert
 from vaultline.plans import marts, quality
 from vaultline.plans.incremental import partition_of
 from vaultline.plans.silver import prepare, stamp, summarize_run
-from vaultline.sources.landing import DELIVERY, deliveries, latest_delivery, to_bronze
+from vaultline.sources.landing import DELIVERY, LANDED_AT, deliveries, latest_delivery, to_bronze
 from vaultline.spec import FILE_FEEDS, SourceSpec, SpecError
 from vaultline.storage import TableStore
 
-BRONZE, SILVER, GOLD, QUALITY = "bronze", "silver", "gold", "quality"
+BRONZE, SILVER, GOLD, QUALITY, META = "bronze", "silver", "gold", "quality", "_meta"
 MARTS = ("customer_360", "daily_transactions", "loan_portfolio_risk")
 
 
@@ -72,9 +74,36 @@ class Batch:
         self.specs = [s for s in specs if s.enabled]
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.log = RunLog()
+        self._pending: dict[str, DataFrame | None] = {}
         for s in self.specs:
             s.validate()
 
+    # -- what a full-extract feed still has to apply ------------------------------------------
+    def applied_marker(self, spec: SourceSpec) -> str:
+        return f"applied_{spec.name}"
+
+    def pending(self, spec: SourceSpec, rows: DataFrame) -> DataFrame | None:
+        """Extracts of a full feed newer than the newest one silver has applied; None if there are none.
+
+        The newest extract wins every key it holds and the upsert never
+        deletes, so extracts already applied need not be read again. Decided
+        once per run. Incremental feeds always take every delivery.
+        """
+        if spec.is_incremental:
+            return rows
+        if spec.name not in self._pending:
+            applied = self.store.read_or_none(META, self.applied_marker(spec))
+            todo = rows
+            if applied is not None:
+                through = applied.agg(F.max(LANDED_AT)).first()[0]
+                todo = rows.where(F.col(LANDED_AT) > F.lit(through).cast("timestamp_ntz"))
+            self._pending[spec.name] = todo if todo.select(LANDED_AT).limit(1).count() else None
+        return self._pending[spec.name]
+
+    def mark_applied(self, spec: SourceSpec, rows: DataFrame) -> None:
+        through = rows.agg(F.max(LANDED_AT).alias(LANDED_AT))
+        self.store.append(through, META, self.applied_marker(spec))
+
     # -- bronze ----------------------------------------------------------------------------
     def bronze(self, landed: Mapping[str, DataFrame]) -> DataFrame:
         """Land every pending delivery; one report row per delivery (source, file, time, load type, rows)."""
@@ -83,10 +112,11 @@ class Batch:
             if spec.name not in landed:
                 continue
             rows = landed[spec.name]
+            todo = self.pending(spec, rows)
             if spec.is_incremental:
                 self.store.append(to_bronze(rows, spec), BRONZE, spec.name)
-            else:
-                self.store.replace(to_bronze(latest_delivery(rows), spec), BRONZE, spec.name)
+            elif todo is not None:
+                self.store.replace(to_bronze(latest_delivery(todo), spec), BRONZE, spec.name)
             self.log.add(BRONZE, spec.name)
             reports.append(
                 deliveries(rows).select(
@@ -99,11 +129,11 @@ class Batch:
         return _union(reports, "source string, file_name string, landed_at timestamp_ntz, load_type string, rows bigint")
 
     # -- silver ----------------------------------------------------------------------------
-    def silver_input(self, spec: SourceSpec, landed: Mapping[str, DataFrame]) -> DataFrame:
+    def silver_input(self, spec: SourceSpec, todo: DataFrame) -> DataFrame:
         """Bronze rows the silver batch is built from."""
         if spec.is_incremental:
             return self.store.read(BRONZE, spec.name)
-        return to_bronze(landed[spec.name], spec)
+        return to_bronze(todo, spec)
 
     def silver(self, landed: Mapping[str, DataFrame]) -> DataFrame:
         """Upsert each feed's batch into silver and replace its quarantine; one summary row per feed."""
@@ -111,7 +141,14 @@ class Batch:
         for spec in self.specs:
             if spec.name not in landed:
                 continue
-            batch_rows = self.silver_input(spec, landed)
+            todo = self.pending(spec, landed[spec.name])
+            if todo is None:
+                # Nothing newer than what silver holds: silver and the quarantine stay as they are.
+                self.log.add(SILVER, spec.name)
+                self.log.add(SILVER, quarantine_name(spec.name))
+                summaries.append(summarize_run(to_bronze(latest_delivery(landed[spec.name]), spec), spec))
+                continue
+            batch_rows = self.silver_input(spec, todo)
             batch = prepare(batch_rows, spec)
             target = self.store.read_or_none(SILVER, spec.name)
             merged = upsert(target, stamp(batch.valid, self.run_ts), spec.primary_key)
@@ -124,10 +161,12 @@ class Batch:
             if spec.is_incremental:
                 run_rows, rejects = batch_rows, batch.rejected
             else:
-                run_rows = to_bronze(latest_delivery(landed[spec.name]), spec)
+                run_rows = to_bronze(latest_delivery(todo), spec)
                 rejects = prepare(run_rows, spec).rejected
             self.store.replace(rejects, SILVER, quarantine_name(spec.name))
             self.log.add(SILVER, quarantine_name(spec.name))
+            if not spec.is_incremental:
+                self.mark_applied(spec, todo)
             summaries.append(summarize_run(run_rows, spec))
         return _union(summaries, "source string, bronze_rows bigint, silver_rows bigint, quarantined bigint")
 
