@@ -188,3 +188,24 @@ def test_stable_partitions_skip_the_key_lookup(spark, scratch):
     batch = spark.createDataFrame([("a", dt2.datetime(2025, 2, 5))], schema)
     assert touched_partitions(current, batch, ["k"], month_of("ts")) == ["2025-01", "2025-02"]
     assert touched_partitions(current, batch, ["k"], month_of("ts"), stable=True) == ["2025-02"]
+
+
+def test_later_run_applies_only_new_extracts(spark, tiny):
+    from vaultline.spec import CUSTOMERS
+
+    landed = jobs.landed(spark, tiny, "customers")
+    first = landed.where(F.col("landed_at") < dt.datetime(2025, 7, 15))
+    store = new_store(spark, "test-new-extracts")
+    Batch(spark, store, [CUSTOMERS]).bronze({"customers": first})
+    Batch(spark, store, [CUSTOMERS]).silver({"customers": first})
+    later = Batch(spark, store, [CUSTOMERS])
+    later.bronze({"customers": landed})
+    later.silver({"customers": landed})
+    newest = landed.agg(F.max("landed_at")).first()[0]
+    assert later.pending(CUSTOMERS, landed).agg(F.min("landed_at")).first()[0] > dt.datetime(2025, 7, 15)
+    got = store.read(SILVER, "customers").drop("_silver_updated_ts")
+    expected = jobs.silver(spark, tiny, "customers").drop("_silver_updated_ts")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert store.read(BRONZE, "customers").agg(F.min("_ingest_ts")).first()[0] == newest
+    again = Batch(spark, store, [CUSTOMERS])
+    assert again.pending(CUSTOMERS, landed) is None
