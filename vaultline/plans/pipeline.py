@@ -95,8 +95,8 @@ class Batch:
             applied = self.store.read_or_none(META, self.applied_marker(spec))
             todo = rows
             if applied is not None:
-                through = applied.agg(F.max(LANDED_AT)).first()[0]
-                todo = rows.where(F.col(LANDED_AT) > F.lit(through).cast("timestamp_ntz"))
+                through = applied.agg(F.max(LANDED_AT)).scalar()
+                todo = rows.where(F.col(LANDED_AT) > through)
             self._pending[spec.name] = todo if todo.select(LANDED_AT).limit(1).count() else None
         return self._pending[spec.name]
 
