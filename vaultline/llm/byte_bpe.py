@@ -25,7 +25,7 @@ from vaultline.llm.rows import table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 FIRST_CHAR = 0x100
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 _TO_CHARS = {b: chr(FIRST_CHAR + b) for b in range(256)}
 
 
@@ -80,19 +80,21 @@ class Encoder:
     def __init__(self, vocabulary: list[bytes], pattern: str = SPLIT):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model(vocabulary))
         self.split = regex.compile(pattern).findall
-        self.whole = {token: [rank] for rank, token in enumerate(vocabulary)}
-        self.seen: dict[str, list[int]] = {}
+        self.whole = {token: rank for rank, token in enumerate(vocabulary)}
+        self.seen: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> bytes:
+        """The ids as 32-bit integers, one after another."""
         parts, seen = self.split(text), self.seen
         if new := list({p for p in parts if p not in seen}):
             if len(seen) > REMEMBERED:
                 seen.clear()
                 new = list(set(parts))
             data = [p.encode() for p in new]
-            ids = self.processor.encode([chars(d) for d in data], num_threads=1)
-            seen.update((p, self.whole.get(d, i)) for p, d, i in zip(new, data, ids, strict=True))
-        return np.array([i for p in parts for i in seen[p]], np.int32)
+            for part, token in zip(new, data, strict=True):
+                ids = [self.whole[token]] if token in self.whole else self.processor.encode(chars(token))
+                seen[part] = struct.pack(f"<{len(ids)}i", *ids)
+        return b"".join(map(seen.__getitem__, parts))
 
 
 _encoders: dict[int, Encoder] = {}
@@ -108,8 +110,9 @@ def encoded(text: Column, vocabulary_path: str, pattern: str = SPLIT) -> Column:
         if key not in _encoders:
             _encoders[key] = Encoder(vocabulary.value, pattern)
         found = [_encoders[key].encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        flat = pa.py_buffer(b"".join(found))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, flat]))
 
     return ids(F.coalesce(text, F.lit("")))
 
