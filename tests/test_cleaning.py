@@ -100,3 +100,8 @@ def test_unknown_load_type_or_format_rejected():
         SourceSpec(name="x", source_system="s", format="csv", load_type="ful", primary_key=("k",))
     with pytest.raises(SpecError):
         SourceSpec(name="x", source_system="s", format="xml", load_type="full", primary_key=("k",))
+
+
+def test_a_trailing_newline_is_not_part_of_a_value(spark):
+    row = spark.createDataFrame([("12\n", "2025-01-02\n")], "a string, d string")
+    assert row.select(strict_cast("a", "decimal(9,2)"), strict_cast("a", "int"), strict_cast("d", "date")).first() == (None, None, None)

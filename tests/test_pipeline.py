@@ -12,7 +12,7 @@ from vaultline import jobs
 from vaultline.plans import quality
 from vaultline.plans.pipeline import BRONZE, GOLD, SILVER, Batch
 from vaultline.sources.landing import read_csv_landing
-from vaultline.spec import FILE_FEEDS, TRANSACTIONS
+from vaultline.spec import CUSTOMERS, FILE_FEEDS, TRANSACTIONS
 from vaultline.storage import TableStore
 from vaultline.workspace import new_store
 
@@ -83,7 +83,7 @@ def test_gate_passes_and_fails_on_made_up_tables(spark):
     assert got[quality.NEGATIVE_AMOUNTS] == (1, "FAIL")
     assert got[quality.SCORE_RANGE] == (2, "FAIL")
     assert got[quality.COUNT_MATCH] == (1, "FAIL")
-    with pytest.raises(quality.QualityGateFailed, match="6 data quality check"):
+    with pytest.raises(quality.QualityGateFailed, match="6 quality rules"):
         quality.enforce(bad)
 
 
@@ -209,3 +209,22 @@ def test_later_run_applies_only_new_extracts(spark, tiny):
     assert store.read(BRONZE, "customers").agg(F.min("_ingest_ts")).first()[0] == newest
     again = Batch(spark, store, [CUSTOMERS])
     assert again.pending(CUSTOMERS, landed) is None
+
+
+def test_csv_files_with_other_headers_meet_by_column_name(spark, scratch):
+    for name, text in (("a.csv", "txn_id,amount\nT1,5\n"), ("b.csv", "currency,amount,txn_id\nEUR,6,T2\n")):
+        with open(f"{scratch}/{name}", "w") as out:
+            out.write(text)
+    rows = read_csv_landing(spark, scratch).select("txn_id", "amount", "currency", "file_name").collect()
+    assert sorted(map(tuple, rows)) == [("T1", "5", None, "a.csv"), ("T2", "6", "EUR", "b.csv")]
+
+
+def test_empty_feeds_still_have_their_tables(spark, scratch, tiny):
+    feeds = {s.name: jobs.landed(spark, tiny, s.name).limit(0) for s in (CUSTOMERS, TRANSACTIONS)}
+    store = TableStore(spark, scratch)
+    batch = Batch(spark, store, [CUSTOMERS, TRANSACTIONS])
+    batch.bronze(feeds)
+    batch.silver(feeds)
+    for layer in ("bronze", "silver"):
+        for name in feeds:
+            assert store.read(layer, name).count() == 0

@@ -3,6 +3,7 @@
     python -m vaultline <job> <folder of landed tables> [--out PATH] [--show N]
 
 ``--out`` writes the result as Parquet; otherwise the first rows are shown.
+A job whose quality gate fails ends with an error that names the failed checks.
 Jobs that keep tables write them under the session's ``spark.checkpoint.dir``.
 """
 
@@ -23,7 +24,7 @@ def available() -> dict[str, object]:
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
         params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "folder"] and len(params) == 2:
+        if params in (["spark", "folder"], ["spark", "folder", "strict"]):
             out[name] = fn
     return out
 
@@ -37,7 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"vaultline-{args.job}").getOrCreate()
-    result: DataFrame = available()[args.job](spark, args.folder)
+    job = available()[args.job]
+    strict = {"strict": True} if "strict" in inspect.signature(job).parameters else {}
+    result: DataFrame = job(spark, args.folder, **strict)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 # Text accepted by the typed casts. Anything else becomes NULL even where a
 # plain cast would guess a value: '12,50', '$8.00', '36.0' as an int,
 # '2025' or '03/04/2025' as a date, padded numbers.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_TEXT = r"^-?[0-9]+$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 _INTEGER_TYPES = ("int", "integer", "bigint", "long", "smallint", "short", "tinyint", "byte")
 

@@ -22,7 +22,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultline.operators import profiling
-from vaultline.operators.cleansing import clean, validity
+from vaultline.operators.cleansing import clean, reject_reason
 from vaultline.operators.keys import orphans
 from vaultline.plans import marts, quality, reports
 from vaultline.plans.pipeline import BRONZE, GOLD, SILVER, Batch, quarantine_name, table_feed_run
@@ -429,11 +429,11 @@ def dq_customer_count_match(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_customer_count_match(customer_360_view(spark, folder), silver(spark, folder, "customers"))
 
 
-def quality_gate_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_gate_report(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Run the batch with its quality gate and return the published report.
 
-    The gate raises after publishing when a check fails; the report it
-    published is returned either way, as the dashboard would read it.
+    A failed check stops a ``strict`` run, as started from the command line, once
+    the report is published; otherwise the report is returned either way.
     """
     batch = Batch(spark, new_store(spark, "quality-gate"))
     feeds = landed_feeds(spark, folder)
@@ -443,22 +443,25 @@ def quality_gate_report(spark: SparkSession, folder: str) -> DataFrame:
     try:
         return batch.quality_gate()
     except quality.QualityGateFailed as failed:
+        if strict:
+            raise
         return failed.report
 
 
 # -- whole runs -----------------------------------------------------------------------------
 
-def nightly_full_run(spark: SparkSession, folder: str) -> DataFrame:
+def nightly_full_run(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Bronze, silver, gold and the gate over all deliveries; row count of every table written.
 
-    A failed gate fails the run after the report is written; the table
-    counts are returned either way.
+    A failed gate stops a ``strict`` run, as started from the command line, once
+    the report is written; otherwise the table counts are returned either way.
     """
     batch = Batch(spark, new_store(spark, "nightly"))
     try:
         batch.run(landed_feeds(spark, folder))
     except quality.QualityGateFailed:
-        pass
+        if strict:
+            raise
     return batch.table_counts()
 
 
@@ -527,7 +530,7 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for spec in FILE_FEEDS:
         cleaned = clean(to_bronze(landed(spark, folder, spec.name), spec), spec)
-        ok = validity(cleaned, spec)
+        ok = reject_reason(spec).isNull()
         parts.append(reports.delivery_reconciliation(cleaned, ok, list(spec.primary_key), spec.name))
     return profiling.union_all(parts)
 
@@ -580,5 +583,5 @@ def dirty_landing_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 

@@ -72,7 +72,7 @@ class Batch:
         self.spark = spark
         self.store = store
         self.specs = [s for s in specs if s.enabled]
-        self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
         self.log = RunLog()
         self._pending: dict[str, DataFrame | None] = {}
         for s in self.specs:
@@ -117,6 +117,8 @@ class Batch:
                 self.store.append(to_bronze(rows, spec), BRONZE, spec.name)
             elif todo is not None:
                 self.store.replace(to_bronze(latest_delivery(todo), spec), BRONZE, spec.name)
+            elif not self.store.exists(BRONZE, spec.name):
+                self.store.replace(to_bronze(rows, spec), BRONZE, spec.name)  # an empty feed still has its table
             self.log.add(BRONZE, spec.name)
             reports.append(
                 deliveries(rows).select(
@@ -142,6 +144,8 @@ class Batch:
             if spec.name not in landed:
                 continue
             todo = self.pending(spec, landed[spec.name])
+            if todo is None and not self.store.exists(SILVER, spec.name):
+                todo = landed[spec.name]
             if todo is None:
                 # Nothing newer than what silver holds: silver and the quarantine stay as they are.
                 self.log.add(SILVER, spec.name)

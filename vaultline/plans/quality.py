@@ -29,7 +29,7 @@ class QualityGateFailed(RuntimeError):
     def __init__(self, failed: list[str], report: DataFrame | None = None):
         self.failed = failed
         self.report = report
-        super().__init__(f"{len(failed)} data quality check(s) failed: {failed}")
+        super().__init__(f"the load broke {len(failed)} quality rules: {'; '.join(failed)}")
 
 
 def check_row(name: str, failing: Column, source: DataFrame) -> DataFrame:

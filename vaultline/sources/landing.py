@@ -9,6 +9,9 @@ from a table that already keeps landed rows with those two columns.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +31,35 @@ def read_csv_landing(spark: SparkSession, path: str, **options: str) -> DataFram
     """Read headered CSV files with every column as text and tag each row with its delivery.
 
     The file's name is the delivery's name and its modification time is when
-    it landed. Empty fields read as NULL, short rows are padded with NULL and
-    surplus fields dropped, as Spark's CSV reader does.
+    it landed. Files are read by their own headers and meet by column name; a
+    column that a file lacks is NULL there. Empty fields read as NULL, short rows
+    are padded with NULL and surplus fields dropped, as Spark's CSV reader does.
     """
     reader = spark.read.option("header", True).option("inferSchema", False)
     for k, v in options.items():
         reader = reader.option(k, v)
-    df = reader.csv(path)
+    same_header = defaultdict(list)
+    for file, header in headers(spark, path).items():
+        same_header[header].append(file)
+    parts = [_tagged(reader.option("basePath", path).csv(files)) for _, files in sorted(same_header.items())]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else _tagged(reader.csv(path))
+
+
+def headers(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of every file below ``path`` whose name isn't hidden."""
+    jvm, root = spark._jvm, spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(root, True), {}
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName()[0] not in "._":
+            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+            found[file.toString()] = lines.readLine() or ""
+            lines.close()
+    return found
+
+
+def _tagged(df: DataFrame) -> DataFrame:
     # A landing layout of ``file_name=<name>/`` folders names the delivery by
     # its folder; otherwise the file's own name does.
     name = F.col(FILE_NAME) if FILE_NAME in df.columns else F.col("_metadata.file_name")

@@ -99,6 +99,8 @@ class TableStore:
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if partition is not None:
             df.withColumn(PART, partition.cast("string")).write.mode("errorifexists").partitionBy(PART).parquet(path)
+            if not obs.get["rows"]:
+                df.limit(0).write.mode("append").parquet(path)  # a file that holds the columns
         else:
             df.write.mode("errorifexists").parquet(path)
         self.write_text(f"{path}/{ROWS}", str(obs.get["rows"]))

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.operators.cleansing import clean, split_valid
+from vaultline.operators.cleansing import clean, reject_reason, split_valid
 from vaultline.operators.keys import latest_per_key, upsert
 from vaultline.plans.incremental import merge_partitions, partition_of
 from vaultline.plans.silver import prepare, stamp
@@ -126,7 +126,9 @@ def watermark_load(
         {FILE_NAME: F.col("_source_file"), LANDED_AT: F.col("_ingest_ts")}
     )
     valid, rejected = split_valid(cleaned, spec)
-    marks = delivery_marks(valid, prior_mark)
+    # Deliveries without a valid row are logged too, so that no later load reads them again.
+    timed = cleaned.withColumn("txn_ts", F.when(reject_reason(spec).isNull(), F.col("txn_ts")))
+    marks = delivery_marks(timed, prior_mark)
     seconds = int(lookback.total_seconds())
     floor = F.col("mark") - F.make_dt_interval(secs=F.lit(seconds))
     judged = valid.join(F.broadcast(marks), list(DELIVERY), "left").withColumn(

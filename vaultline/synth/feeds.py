@@ -220,7 +220,8 @@ def generate_feeds(spark: SparkSession, profile: FeedProfile, scale: float = 1.0
             )
         ).alias("pos"),
     )
-    tid = F.col("acct_idx") * F.lit(1_000_000) + F.col("pos")
+    most_rows = int(round(busiest_extra * total_normal)) + 2 * int(mean) + 1
+    tid = F.col("acct_idx") * F.lit(max(1_000_000, most_rows)) + F.col("pos")  # no two accounts share ids
     days_open = F.greatest(F.datediff(end, F.col("opened")), F.lit(0))
     ts = F.timestamp_seconds(
         F.unix_seconds(F.to_timestamp(F.col("opened")))
@@ -252,7 +253,8 @@ def generate_feeds(spark: SparkSession, profile: FeedProfile, scale: float = 1.0
 
     lid_base = F.col("id")
     borrower = uniform(seed, "loan.has", lid_base) < F.lit(profile.borrower_share)
-    n_loans = F.when(uniform(seed, "loan.n", lid_base) < F.lit(max(0.0, profile.loans_per_borrower - 1.0)), 2).otherwise(1)
+    more, drawn = max(0.0, profile.loans_per_borrower - 1.0), uniform(seed, "loan.n", lid_base)
+    n_loans = F.when(drawn < F.lit(0.2 * more), 3).when(drawn < F.lit(0.8 * more), 2).otherwise(1)
     loans = customers.where(borrower).select(
         F.col("id").alias("cust_idx"), "customer_id", "signup",
         F.explode(F.sequence(F.lit(1), n_loans)).alias("k"),
@@ -295,7 +297,7 @@ def generate_feeds(spark: SparkSession, profile: FeedProfile, scale: float = 1.0
         F.date_format("report", "yyyy-MM-dd").alias("report_date"),
         score.cast("int").cast("string").alias("credit_score"),
         _money(F.exp(F.lit(9.5) + F.lit(0.9) * normal(seed, "bureau.debt", rkey))).alias("total_debt"),
-        integer_between(uniform(seed, "bureau.del", rkey), 0, 3).cast("string").alias("delinquencies_24m"),
+        F.floor(F.lit(4) * F.pow(uniform(seed, "bureau.del", rkey), F.lit(6))).cast("string").alias("delinquencies_24m"),
         F.concat(
             F.lit("bureau_"), F.year("report").cast("string"), F.lit("Q"), F.quarter("report").cast("string"), F.lit(".csv")
         ).alias("file_name"),
