@@ -63,7 +63,8 @@ def deduplicated(
     firsts = repeated.groupBy("run").agg(F.min(place).alias("first")).select(f"first.{ROW}", "first.line")
     later = repeated.select(ROW, "lines", first_line).join(firsts, [ROW, "line"], "left_anti")
     gone = later.groupBy(ROW).agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("gone"))
-    out = rows.join(stored(gone, "later-runs"), ROW, "left").withColumn("cut", without_lines(F.col("text"), F.col("gone")))
+    gone = stored(gone, "later-runs").hint("merge")  # the list grows with the corpus, so it is never broadcast
+    out = rows.join(gone, ROW, "left").withColumn("cut", without_lines(F.col("text"), F.col("gone")))
     return out.select(F.col("id").alias(id_col), F.col("cut.text").alias("text"), F.size("cut.removed").alias("n_removed"), "cut.removed")
 
 
