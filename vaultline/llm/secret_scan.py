@@ -3,8 +3,8 @@
 A blob is a text under the SHA-256 of its bytes, however many paths or versions
 hold it. The ledger remembers which blobs were scanned with which version of
 the rules; a run scans only pairs it lacks and then joins findings back to all
-paths. Only short keys are joined to find new blobs, and each new text is read
-once.
+paths. New texts are scanned where they are read; what is joined to tell them
+from known ones is the shorter list of the two.
 """
 
 from __future__ import annotations
@@ -71,16 +71,18 @@ class Ledger:
         rows = rows.withColumn("blob", F.unhex(F.sha2("text", 256)))
         paths = stored(rows.select(ROW, "id", "blob"), "blob-paths")
         seen = self.read().where(F.col("version") == version).select("blob")
-        unseen = paths.groupBy("blob").agg(F.min(ROW).alias(ROW)).join(seen, "blob", "left_anti")
+        known = stored(paths.join(seen, "blob", "left_semi").select(ROW), "known-blobs")
+        if 2 * known.count() > paths.count():
+            new = rows.join(paths.join(seen, "blob", "left_anti").select(ROW), ROW, "left_semi")
+        else:
+            new = rows.join(known, ROW, "left_anti")
 
         @F.arrow_udf(SPANS)
         def spans(texts: pa.Array) -> pa.Array:
             return pa.array([secrets_in(t.as_py()) for t in texts], _SPANS)
 
-        new = rows.join(stored(unseen.select(ROW), "unseen-blobs"), ROW, "left_semi")
-        new.select("blob", F.lit(version).alias("version"), spans("text").alias("spans")).write.mode("append").parquet(
-            self.path
-        )
+        scanned = new.select("blob", F.lit(version).alias("version"), spans("text").alias("spans"))
+        scanned.dropDuplicates(["blob"]).write.mode("append").parquet(self.path)
         found = self.read().where((F.col("version") == version) & (F.size("spans") > 0)).select("blob", "spans")
         return paths.join(found, "blob", "left").select(
             F.col("id").alias(id_col), F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
