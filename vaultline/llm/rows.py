@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from vaultline.workspace import checkpoint_root
 
 ROW = "__row"
+AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 2000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -41,4 +43,7 @@ def as_bytes(text: str) -> Column:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of texts. They can be long, so the session's Python workers take TEXTS_AT_ONCE rows at a time at most."""
+    if not 0 < int(spark.conf.get(AT_ONCE)) <= TEXTS_AT_ONCE:
+        spark.conf.set(AT_ONCE, TEXTS_AT_ONCE)
     return spark.read.parquet(f"{folder}/{name}.parquet")
