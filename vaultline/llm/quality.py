@@ -51,7 +51,7 @@ def fit(x: np.ndarray, y: np.ndarray, decay: float = 1e-3, steps: int = 300) ->
     """Logistic regression by accelerated gradient steps; both classes weigh the same."""
     model = Linear(x.mean(0), x.std(0) + 1e-6, np.zeros(x.shape[1], np.float32), 0.0)
     z = np.clip((x - model.mean) / model.scale, -8, 8).astype(np.float32)
-    z = np.hstack([z, np.ones((len(z), 1), np.float32)])
+    z, y = np.hstack([z, np.ones((len(z), 1), np.float32)]), y.astype(np.float32)
     share = np.where(y == 1, 0.5 / max((y == 1).sum(), 1), 0.5 / max((y == 0).sum(), 1)).astype(np.float32)
     probe = np.random.default_rng(0).normal(size=z.shape[1]).astype(np.float32)
     for _ in range(20):  # the largest curvature sets the step
