@@ -228,3 +228,13 @@ def test_empty_feeds_still_have_their_tables(spark, scratch, tiny):
     for layer in ("bronze", "silver"):
         for name in feeds:
             assert store.read(layer, name).count() == 0
+
+
+def test_feed_that_was_empty_once_loads_later(spark, scratch, tiny):
+    landed = jobs.landed(spark, tiny, "customers")
+    store = TableStore(spark, scratch)
+    for rows in (landed.limit(0), landed):
+        batch = Batch(spark, store, [CUSTOMERS])
+        batch.bronze({"customers": rows})
+        batch.silver({"customers": rows})
+    assert store.count(SILVER, "customers") == jobs.silver(spark, tiny, "customers").count()

@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vaultline import jobs
+from vaultline.plans import marts
 from vaultline.sources.landing import to_bronze
 from vaultline.spec import TRANSACTIONS
 from vaultline.storage import TableStore
+from vaultline.streaming import replay
 from vaultline.streaming import transactions as streams
 from vaultline.streaming.replay import APPLIED_LOG, MARK_LOG, replay_deliveries, watermark_load
 
@@ -125,3 +128,46 @@ def test_stream_crash_inside_a_micro_batch_then_restart(spark, tiny, scratch):
     got = store.read("silver", "transactions").drop("_silver_updated_ts")
     assert _same(got, jobs.silver(spark, tiny, "transactions").drop("_silver_updated_ts"))
     assert store.count("silver", "transactions_quarantine") == jobs.quarantine_preview(spark, tiny, "transactions").count()
+
+
+LANDED = (
+    "txn_id string, account_id string, txn_ts string, amount string, txn_type string, channel string, "
+    "merchant_category string, status string, currency string, file_name string, landed_at timestamp_ntz"
+)
+
+
+def _delivery(spark, day, *rows):
+    """Made-up transactions for the test: (id, time or None), delivered on a day of June."""
+    tail = (f"f{day}", dt.datetime(2025, 6, day))
+    return spark.createDataFrame([(i, "A1", ts, "1.00", "debit", "card", None, "posted", None, *tail) for i, ts in rows], LANDED)
+
+
+def _stop(*_, **__):
+    raise RuntimeError("stopped")
+
+
+def test_day_is_recounted_after_a_stop_between_silver_and_mart(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    streams.daily_micro_batch(store, _delivery(spark, 1, ("T1", "2025-05-01 10:00:00"), ("T2", "2025-05-01 11:00:00")), 0, TRANSACTIONS, None)
+    moved = _delivery(spark, 2, ("T1", "2025-04-03 10:00:00"))
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "refresh_daily", _stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            streams.daily_micro_batch(store, moved, 1, TRANSACTIONS, None)
+    streams.daily_micro_batch(store, moved, 1, TRANSACTIONS, None)
+    expected = marts.daily_transactions(store.read("silver", "transactions")).drop("_gold_updated_ts")
+    assert _same(store.read("gold", "daily_transactions").drop("_gold_updated_ts"), expected)
+    assert expected.count() == 2
+
+
+def test_replay_stores_rejects_once_after_a_stop_and_a_new_delivery(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    landed = _delivery(spark, 1, ("T1", None), ("T2", "2025-05-01 10:00:00"))
+    with monkeypatch.context() as patch:
+        patch.setattr(replay, "_upsert", _stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            replay_deliveries(store, landed, TRANSACTIONS, deliveries_per_step=2)
+    landed = landed.union(_delivery(spark, 2, ("T3", None), ("T4", "2025-05-02 10:00:00")))
+    assert replay_deliveries(store, landed, TRANSACTIONS, deliveries_per_step=2) == 1
+    assert sorted(r["txn_id"] for r in store.read("silver", "transactions_quarantine").collect()) == ["T1", "T3"]
+    assert sorted(r["txn_id"] for r in store.read("silver", "transactions").collect()) == ["T2", "T4"]

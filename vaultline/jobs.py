@@ -470,7 +470,7 @@ def rerun_idempotence(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, "rerun")
     counts = []
     for _ in range(2):
-        batch = Batch(spark, store)
+        batch = Batch(spark, store, reapply=True)
         try:
             batch.run(landed_feeds(spark, folder))
         except quality.QualityGateFailed:

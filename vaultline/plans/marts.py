@@ -23,6 +23,7 @@ from vaultline.functions.business import (
 from vaultline.operators.keys import latest_snapshot
 
 MONEY_SUM = "decimal(28,2)"
+ACCOUNT_SLICES = 16
 
 CUSTOMER_360_COLUMNS = (
     "customer_id", "first_name", "last_name", "state", "segment", "signup_date",
@@ -182,9 +183,14 @@ def loan_portfolio_risk(loans: DataFrame, credit: DataFrame, run_ts: dt.datetime
 
 
 def transactions_with_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every transaction of a known account with the account's owning customer_id."""
-    owners = accounts.select("account_id", "customer_id")
-    return transactions.join(owners, "account_id", "inner").select(
+    """Every transaction of a known account with the account's owning customer_id.
+
+    Accounts are few beside transactions, so each is repeated once per slice
+    and a busy account's transactions spread over that many tasks.
+    """
+    owners = accounts.select("account_id", "customer_id", F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_SLICES - 1))).alias("slice"))
+    sliced = transactions.withColumn("slice", F.pmod(F.hash("txn_id"), F.lit(ACCOUNT_SLICES)))
+    return sliced.join(owners, ["account_id", "slice"], "inner").select(
         "txn_id", "account_id", "customer_id", "txn_ts", "amount", "txn_type", "channel",
         "merchant_category", "status",
     )

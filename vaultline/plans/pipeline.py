@@ -68,8 +68,11 @@ class Batch:
         store: TableStore,
         specs: Sequence[SourceSpec] = FILE_FEEDS,
         run_ts: dt.datetime | None = None,
+        reapply: bool = False,
     ):
+        """With ``reapply``, full feeds apply every extract again, also those that silver holds."""
         self.spark = spark
+        self.reapply = reapply
         self.store = store
         self.specs = [s for s in specs if s.enabled]
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
@@ -94,9 +97,9 @@ class Batch:
         if spec.name not in self._pending:
             applied = self.store.read_or_none(META, self.applied_marker(spec))
             todo = rows
-            if applied is not None:
+            if applied is not None and not self.reapply:
                 through = applied.agg(F.max(LANDED_AT)).scalar()
-                todo = rows.where(F.col(LANDED_AT) > through)
+                todo = rows.where(through.isNull() | (F.col(LANDED_AT) > through))  # null: only empty feeds so far
             self._pending[spec.name] = todo if todo.select(LANDED_AT).limit(1).count() else None
         return self._pending[spec.name]
 

@@ -38,13 +38,20 @@ def read_csv_landing(spark: SparkSession, path: str, **options: str) -> DataFram
     reader = spark.read.option("header", True).option("inferSchema", False)
     for k, v in options.items():
         reader = reader.option(k, v)
-    same_header = defaultdict(list)
+    folder, same_header = _folder(spark, path), defaultdict(list)
     for file, header in headers(spark, path).items():
         same_header[header].append(file)
-    parts = [_tagged(reader.option("basePath", path).csv(files)) for _, files in sorted(same_header.items())]
+    parts = [_tagged(reader.option("basePath", folder).csv(files)) for _, files in sorted(same_header.items())]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else _tagged(reader.csv(path))
 
 
+def _folder(spark: SparkSession, path: str) -> str:
+    """``path``, or the folder around it if it is a file."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return path if fs.getFileStatus(at).isDirectory() else at.getParent().toString()
+
+
 def headers(spark: SparkSession, path: str) -> dict[str, str]:
     """The first line of every file below ``path`` whose name isn't hidden."""
     jvm, root = spark._jvm, spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,21 +1,17 @@
 """A small table store of Parquet directories with all-or-nothing commits.
 
 Each table lives at ``<root>/<layer>/<name>/`` as a series of commit
-directories ``c000001-replace``, ``c000002-append`` and so on. A commit counts
-only once Spark's job commit has written its ``_SUCCESS`` marker, so a write
-that dies midway is never read and the previous version stays in place until
-its replacement is complete. A read takes the newest committed *replace*
-and every committed *append* after it, merging their schemas so a column
+directories ``c000001-replace``, ``c000002-append`` and so on. The last thing
+a commit writes is ``_LIVE``, a small list of the folders that make up the
+table from then on. A commit without it doesn't count, so a write that dies
+midway is never read and the previous version stays in place until its
+replacement is complete. Schemas of appended commits are merged, so a column
 added by a later append reads as NULL in earlier rows.
 
 A table may be partitioned: its commits then hold one ``_part=<value>``
-folder per partition, and a *partial* commit replaces only the partitions it
-holds (and any it lists as dropped), so an upsert that touches a few
-partitions rewrites only those.
-
-Each commit also records the table's live folders after it in a ``_LIVE``
-manifest, so a read lists the table's commit names once and opens one small
-file, however many commits a long-running stream has added.
+folder per partition, and a *partial* commit replaces only the partitions that
+a batch touches. A read lists the table's commit names once and opens one
+small file, however many commits a long-running stream has added.
 
 Paths may be on any Hadoop-compatible file system; listing goes through
 Hadoop's ``FileSystem`` so the same code works on a cluster's shared storage.
@@ -25,28 +21,16 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT = re.compile(r"^c(\d{6})-(replace|append|partial)(?:-([A-Za-z0-9_]+))?$")
-SUCCESS = "_SUCCESS"
+_COMMIT = re.compile(r"^c(\d{6})-(?:replace|append|partial)(?:-([A-Za-z0-9_]+))?$")
 ROWS = "_ROWS"
 PART = "_part"
-DROPPED = "_DROPPED"
 LIVE = "_LIVE"
 
 
-@dataclass(frozen=True)
-class Commit:
-    number: int
-    kind: str
-    path: str
-    committed: bool
-    token: str | None = None
-
-
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -71,12 +55,16 @@ class TableStore:
         return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small file that appears whole or not at all."""
         fs, p = self._fs(path)
-        out = fs.create(p, True)
+        unfinished = self._Path(f"{path}.new")
+        out = fs.create(unfinished, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if not fs.rename(unfinished, p):
+            raise OSError(f"could not write {path}")
 
     def read_text(self, path: str) -> str | None:
         fs, p = self._fs(path)
@@ -109,82 +97,28 @@ class TableStore:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _entries(self, layer: str, name: str) -> list[tuple[int, str, str | None, str]]:
-        """(number, kind, token, path) of every commit folder, committed or not, in order."""
+    def _entries(self, layer: str, name: str) -> list[tuple[int, str | None, str]]:
+        """(number, token, path) of every commit folder, complete or not, in order."""
         base = self.table_path(layer, name)
-        out = []
-        for child in self._children(base):
-            m = _COMMIT.match(child)
-            if m:
-                out.append((int(m.group(1)), m.group(2), m.group(3), f"{base}/{child}"))
-        return sorted(out)
-
-    def commits(self, layer: str, name: str) -> list[Commit]:
-        return [
-            Commit(n, kind, path, self._exists(f"{path}/{SUCCESS}"), token)
-            for n, kind, token, path in self._entries(layer, name)
-        ]
+        found = [(_COMMIT.match(child), child) for child in self._children(base)]
+        return sorted(((int(m.group(1)), m.group(2), f"{base}/{child}") for m, child in found if m), key=lambda e: e[0])
 
     def _partition_dirs(self, path: str) -> dict[str, str]:
         prefix = f"{PART}="
         return {c[len(prefix):]: f"{path}/{c}" for c in self._children(path) if c.startswith(prefix)}
 
     def _live(self, layer: str, name: str) -> dict:
-        """What a read sees: partition value (or commit) -> folder.
-
-        Taken from the newest committed commit's manifest; without one (a
-        run stopped between the commit and its manifest) it is rebuilt by
-        walking the commits.
-        """
-        for n, kind, token, path in reversed(self._entries(layer, name)):
-            if not self._exists(f"{path}/{SUCCESS}"):
-                continue
+        """What a read sees: partition value (or commit) -> folder, as the newest complete commit lists it."""
+        for _, _, path in reversed(self._entries(layer, name)):
             text = self.read_text(f"{path}/{LIVE}")
             if text is not None:
                 return {(tuple(k) if isinstance(k, list) else k): v for k, v in json.loads(text)}
-            break
-        return self._walk([c for c in self.commits(layer, name) if c.committed])
-
-    def _walk(self, done: list[Commit]) -> dict:
-        start = 0
-        for i, c in enumerate(done):
-            if c.kind == "replace":
-                start = i
-        state: dict = {}
-        for c in done[start:]:
-            state = self._apply(state, c)
-        return state
-
-    def _apply(self, state: dict, c: Commit) -> dict:
-        if c.kind == "replace":
-            parts = self._partition_dirs(c.path)
-            return dict(parts) if parts else {("commit", c.number): c.path}
-        state = dict(state)
-        if c.kind == "append":
-            state[("commit", c.number)] = c.path
-        else:
-            state.update(self._partition_dirs(c.path))
-            dropped = self.read_text(f"{c.path}/{DROPPED}")
-            for value in dropped.split("\x1f") if dropped else []:
-                state.pop(value, None)
-        return state
-
-    def _record_live(self, layer: str, name: str, path: str) -> None:
-        """Write the manifest of live folders after the commit at ``path``."""
-        entries = self._entries(layer, name)
-        mine = next(e for e in entries if e[3] == path)
-        earlier = [e for e in entries if e[0] < mine[0]]
-        before: dict = {}
-        for n, kind, token, p in reversed(earlier):
-            if self._exists(f"{p}/{SUCCESS}"):
-                text = self.read_text(f"{p}/{LIVE}")
-                if text is not None:
-                    before = {(tuple(k) if isinstance(k, list) else k): v for k, v in json.loads(text)}
-                else:
-                    before = self._walk([c for c in self.commits(layer, name) if c.committed and c.number < mine[0]])
-                break
-        state = self._apply(before, Commit(mine[0], mine[1], path, True, mine[2]))
-        self.write_text(f"{path}/{LIVE}", json.dumps([[list(k) if isinstance(k, tuple) else k, v] for k, v in state.items()]))
+        return {}
+
+    def _publish(self, path: str, live: dict) -> str:
+        """Complete the commit at ``path``: from now on a read sees the folders in ``live``."""
+        self.write_text(f"{path}/{LIVE}", json.dumps([[list(k) if isinstance(k, tuple) else k, v] for k, v in live.items()]))
+        return path
 
     def live_paths(self, layer: str, name: str) -> list[str]:
         return list(self._live(layer, name).values())
@@ -224,8 +158,7 @@ class TableStore:
         """Write ``df`` as the table's new content; readers see it only once it is complete."""
         path = self._next_path(layer, name, "replace")
         self._write(df, path, partition)
-        self._record_live(layer, name, path)
-        return path
+        return self._publish(path, self._partition_dirs(path) or {("commit", path): path})
 
     def replace_partitions(
         self, df: DataFrame, layer: str, name: str, partition: Column, touched: list[str]
@@ -233,33 +166,27 @@ class TableStore:
         """Replace the ``touched`` partitions with ``df``'s rows; a touched partition left empty is dropped."""
         path = self._next_path(layer, name, "partial")
         self._write(df, path, partition)
-        present = set(self._partition_dirs(path))
-        dropped = [v for v in touched if v not in present]
-        if dropped:
-            self.write_text(f"{path}/{DROPPED}", "\x1f".join(dropped))
-        self._record_live(layer, name, path)
-        return path
+        kept = {k: v for k, v in self._live(layer, name).items() if k not in touched}
+        return self._publish(path, kept | self._partition_dirs(path))
 
-    def append(self, df: DataFrame, layer: str, name: str) -> str:
+    def append(self, df: DataFrame, layer: str, name: str, token: str | None = None) -> str:
         """Add ``df``'s rows to the table as one commit; new columns widen the table."""
-        path = self._next_path(layer, name, "append")
+        path = self._next_path(layer, name, "append", token)
         self._write(df, path)
-        self._record_live(layer, name, path)
-        return path
+        return self._publish(path, self._live(layer, name) | {("commit", path): path})
 
-    def has_commit(self, layer: str, name: str, token: str) -> bool:
-        return any(
-            t == token and self._exists(f"{p}/{SUCCESS}") for _, _, t, p in self._entries(layer, name)
-        )
+    def commit_path(self, layer: str, name: str, token: str) -> str | None:
+        """Folder of the complete commit that carries ``token``."""
+        mine = (path for _, t, path in self._entries(layer, name) if t == token)
+        return next((path for path in mine if self._exists(f"{path}/{LIVE}")), None)
 
     def append_once(self, df: DataFrame, layer: str, name: str, token: str) -> str | None:
-        """Append ``df`` unless a committed append with the same ``token`` exists; replays become no-ops."""
-        if self.has_commit(layer, name, token):
-            return None
-        path = self._next_path(layer, name, "append", token)
-        self._write(df, path)
-        self._record_live(layer, name, path)
-        return path
+        """Append ``df`` unless a complete append with the same ``token`` exists; replays become no-ops."""
+        return None if self.commit_path(layer, name, token) else self.append(df, layer, name, token)
+
+    def rows_written(self, path: str) -> int:
+        """Rows of the commit at ``path``, as counted while it was written."""
+        return int(self.read_text(f"{path}/{ROWS}") or 0)
 
     def count(self, layer: str, name: str) -> int:
         """Rows in the table: the sum of its live commits' recorded counts, or a Spark count if one is missing."""

@@ -18,7 +18,6 @@ over one row per delivery (not per row) gives every delivery its mark.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from vaultline.operators.cleansing import clean, reject_reason, split_valid
 from vaultline.operators.keys import latest_per_key, upsert
 from vaultline.plans.incremental import merge_partitions, partition_of
 from vaultline.plans.silver import prepare, stamp
-from vaultline.sources.landing import DELIVERY, FILE_NAME, LANDED_AT, deliveries, to_bronze
+from vaultline.sources.landing import DELIVERY, FILE_NAME, INGEST_TS, LANDED_AT, SOURCE_FILE, deliveries, to_bronze
 from vaultline.spec import SourceSpec
 from vaultline.storage import TableStore
 
@@ -58,12 +57,6 @@ def pending_deliveries(store: TableStore, landed: DataFrame, log_name: str) -> l
     return [(r[FILE_NAME], r[LANDED_AT]) for r in todo.orderBy(LANDED_AT, FILE_NAME).collect()]
 
 
-def _step_token(step: Sequence[tuple[str, dt.datetime]]) -> str:
-    file_name, landed_at = step[0]
-    stamp_text = landed_at.strftime("%Y%m%d%H%M%S")
-    return "d" + "".join(ch if ch.isalnum() else "_" for ch in f"{file_name}_{stamp_text}_{len(step)}")
-
-
 def replay_deliveries(
     store: TableStore,
     landed: DataFrame,
@@ -79,20 +72,24 @@ def replay_deliveries(
     spark = landed.sparkSession
     pending = pending_deliveries(store, landed, APPLIED_LOG)
     steps = [pending[i : i + deliveries_per_step] for i in range(0, len(pending), deliveries_per_step)]
-    done = 0
-    for step in steps:
-        if max_steps is not None and done >= max_steps:
-            break
+    quarantine = f"{spec.name}_quarantine"
+    stopped = store.read_or_none(SILVER, quarantine)
+    for step in steps[:max_steps]:
         keys = spark.createDataFrame(step, "file_name string, landed_at timestamp_ntz")
-        rows = landed.join(F.broadcast(keys), list(DELIVERY), "left_semi")
-        batch = prepare(to_bronze(rows, spec), spec)
-        token = _step_token(step)
-        store.append_once(batch.rejected, SILVER, f"{spec.name}_quarantine", token)
+        first, last = (F.lit(str(at)).cast("timestamp_ntz") for at in (step[0][1], step[-1][1]))
+        rows = landed.where(F.col(LANDED_AT).between(first, last))  # lets the scan skip other deliveries
+        batch = prepare(to_bronze(rows.join(F.broadcast(keys), list(DELIVERY), "left_semi"), spec), spec)
+        rejected = batch.rejected
+        if stopped is not None:
+            # A load that stopped inside a step has stored the rejects of that step's deliveries.
+            held = stopped.select(SOURCE_FILE, INGEST_TS).distinct()
+            rejected = rejected.join(held, [SOURCE_FILE, INGEST_TS], "left_anti").select(rejected.columns)
+            stopped = None
+        store.append(rejected, SILVER, quarantine)
         _upsert(store, stamp(batch.valid, run_ts), spec)
         # The log entry is the step's commit point: written last, read first.
-        store.append_once(keys.withColumn("applied_at", F.lit(run_ts).cast("timestamp")), META, APPLIED_LOG, token)
-        done += 1
-    return done
+        store.append(keys.withColumn("applied_at", F.lit(run_ts).cast("timestamp")), META, APPLIED_LOG)
+    return len(steps[:max_steps])
 
 
 def delivery_marks(valid: DataFrame, prior_mark: dt.datetime | None = None) -> DataFrame:

@@ -29,13 +29,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.operators.keys import newest_wins_merge
 from vaultline.plans import marts
-from vaultline.plans.incremental import merge_partitions, partition_of
+from vaultline.plans.incremental import merge_partitions, month_of, partition_of
 from vaultline.plans.silver import prepare, stamp
 from vaultline.sources.landing import to_bronze
 from vaultline.spec import TRANSACTIONS, SourceSpec
 from vaultline.storage import TableStore
 
-BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+BRONZE, SILVER, GOLD, META = "bronze", "silver", "gold", "_meta"
+CHANGED_DAYS = "changed_days"
 
 
 def read_landing_stream(
@@ -80,26 +81,22 @@ def bronze_stream(
 
 def upsert_micro_batch(
     store: TableStore, batch: DataFrame, batch_id: int, spec: SourceSpec, run_ts: dt.datetime | None
-) -> tuple[DataFrame, list[str] | None, DataFrame | None]:
+) -> None:
     """Clean one micro-batch, merge its valid rows into silver, append its rejects once.
 
-    A feed with a time partition rewrites only the partitions the batch
-    touches. Returns the batch's valid rows, the touched partitions (None for
-    an unpartitioned feed, whose table is rewritten whole) and the rows those
-    partitions held before the merge (the whole old table when unpartitioned).
+    A feed with a time partition rewrites only the partitions the batch touches.
     """
     prepared = prepare(to_bronze(batch, spec), spec)
     valid = stamp(prepared.valid, run_ts)
     partition = partition_of(spec)
     if partition is not None:
-        touched, before = merge_partitions(
+        merge_partitions(
             store, SILVER, spec.name, valid, spec.primary_key, partition, newest_wins_merge, spec.partition_stable
         )
     else:
-        touched, before = None, store.read_or_none(SILVER, spec.name)
-        store.replace(newest_wins_merge(before, valid, spec.primary_key), SILVER, spec.name)
+        current = store.read_or_none(SILVER, spec.name)
+        store.replace(newest_wins_merge(current, valid, spec.primary_key), SILVER, spec.name)
     store.append_once(prepared.rejected, SILVER, f"{spec.name}_quarantine", _batch_token(batch_id))
-    return valid, touched, before
 
 
 def silver_stream(
@@ -143,6 +140,27 @@ def refresh_daily(
     store.replace(kept.unionByName(fresh), GOLD, "daily_transactions")
 
 
+def daily_micro_batch(
+    store: TableStore, batch: DataFrame, batch_id: int, spec: SourceSpec, run_ts: dt.datetime | None
+) -> None:
+    """Merge one micro-batch into silver and recompute the mart's days that it changes.
+
+    The days are stored before the merge: a batch replayed after a stop no
+    longer finds in silver the rows that it replaced.
+    """
+    token = _batch_token(batch_id)
+    valid = prepare(to_bronze(batch, spec), spec).valid
+    days = affected_days(store.read_or_none(SILVER, spec.name), valid, list(spec.primary_key))
+    store.append_once(days, META, CHANGED_DAYS, token)
+    upsert_micro_batch(store, batch, batch_id, spec, run_ts)
+    days = store.spark.read.parquet(store.commit_path(META, CHANGED_DAYS, token))
+    silver = None
+    if spec.time_partition:
+        months = [r["month"] for r in days.select(month_of("txn_date").alias("month")).distinct().collect()]
+        silver = store.read_partitions(SILVER, spec.name, months)
+    refresh_daily(store, days, store.read(SILVER, spec.name) if silver is None else silver, run_ts)
+
+
 def daily_stream(
     spark: SparkSession,
     folder: str,
@@ -157,12 +175,6 @@ def daily_stream(
     """Maintain silver and the daily mart from the stream, correcting days when rows are resent or late."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Rows a batch replaces lie in the partitions it touched; their old
-        # versions stay readable, since commits never overwrite folders.
-        valid, touched, before = upsert_micro_batch(store, batch, batch_id, spec, run_ts)
-        days = affected_days(before, valid, list(spec.primary_key))
-        # Affected days lie in the touched partitions, so only those are read back.
-        silver = store.read(SILVER, spec.name) if touched is None else store.read_partitions(SILVER, spec.name, touched)
-        refresh_daily(store, days, silver, run_ts)
+        daily_micro_batch(store, batch, batch_id, spec, run_ts)
 
     return _run(read_landing_stream(spark, folder, schema, max_files_per_trigger), handle, checkpoint, available_now)
