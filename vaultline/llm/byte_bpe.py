@@ -87,14 +87,15 @@ class Encoder:
         """The ids as 32-bit integers, one after another."""
         parts, seen = self.split(text), self.seen
         if new := list({p for p in parts if p not in seen}):
-            if len(seen) > REMEMBERED:
-                seen.clear()
-                new = list(set(parts))
             data = [p.encode() for p in new]
             for part, token in zip(new, data, strict=True):
-                ids = [self.whole[token]] if token in self.whole else self.processor.encode(chars(token))
-                seen[part] = struct.pack(f"<{len(ids)}i", *ids)
-        return b"".join(map(seen.__getitem__, parts))
+                found = [self.whole[token]] if token in self.whole else self.processor.encode(chars(token))
+                seen[part] = struct.pack(f"<{len(found)}i", *found)
+        ids = b"".join(map(seen.__getitem__, parts))
+        if len(seen) > REMEMBERED:  # common pre-tokens came early and stay
+            for part in new:
+                del seen[part]
+        return ids
 
 
 _encoders: dict[int, Encoder] = {}
