@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultline.operators import profiling
 from vaultline.operators.cleansing import clean, reject_reason
 from vaultline.operators.keys import orphans
-from vaultline.plans import marts, quality, reports
-from vaultline.plans.pipeline import BRONZE, GOLD, SILVER, Batch, quarantine_name, table_feed_run
+from vaultline.plans import history, marts, quality, reports
+from vaultline.plans.dashboard import refresh_dashboard
+from vaultline.plans.pipeline import BRONZE, GOLD, MARTS, SILVER, Batch, quarantine_name, table_feed_run
+from vaultline.plans.repair import repair_rejected
 from vaultline.plans.silver import prepare, quarantine_state, silver_state
-from vaultline.sources.landing import read_csv_landing, to_bronze
+from vaultline.sources.landing import INGEST_TS, read_csv_landing, to_bronze
 from vaultline.spec import (
     ACCOUNTS,
     BRANCHES,
@@ -535,13 +537,51 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.union_all(parts)
 
 
+def valid_extracts(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFrame:
+    """One valid row per key and delivery of a full feed."""
+    per_delivery = replace(spec, primary_key=(*spec.primary_key, INGEST_TS))
+    return prepare(to_bronze(landed(spark, folder, spec.name), spec), per_delivery).valid
+
+
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Customers changing segment between consecutive customer extracts."""
-    spec = CUSTOMERS
-    bronze = to_bronze(landed(spark, folder, spec.name), spec)
-    # One valid row per customer and extract: the extract is part of the key here.
-    per_extract = replace(spec, primary_key=("customer_id", "_ingest_ts"))
-    return reports.segment_migration(prepare(bronze, per_extract).valid)
+    return reports.segment_migration(valid_extracts(spark, folder, CUSTOMERS))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's profile and when it was valid."""
+    profile = [c for c in CUSTOMERS.column_types if c != "customer_id"]
+    return history.versions(valid_extracts(spark, folder, CUSTOMERS), "customer_id", profile)
+
+
+def loan_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loans moving between delinquency buckets from one loan extract to the next."""
+    return history.loan_roll_rates(valid_extracts(spark, folder, LOANS), landed(spark, folder, "loans"))
+
+
+def account_balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's balance change between extracts against the transactions posted in between."""
+    return history.balance_reconciliation(valid_extracts(spark, folder, ACCOUNTS), silver(spark, folder, "transactions"))
+
+
+def unusual_spend_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted debits far above what the same account spent in the 90 days before."""
+    return history.unusual_spend(silver(spark, folder, "transactions"))
+
+
+def repair_rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load transactions, then recover rejects whose amount or time was written in another format."""
+    batch = Batch(spark, new_store(spark, "repair"), [TRANSACTIONS])
+    feeds = landed_feeds(spark, folder, [TRANSACTIONS])
+    batch.bronze(feeds)
+    batch.silver(feeds)
+    return repair_rejected(batch.store, TRANSACTIONS, _now())
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the marts, then refresh the six dashboard tiles from them; size and total of each tile."""
+    batch = _gold_job(spark, folder, "dashboard", FILE_FEEDS, MARTS)
+    return refresh_dashboard(batch.store)
 
 
 # -- synthetic data ---------------------------------------------------------------------------
