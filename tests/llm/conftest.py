@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from vaultline.workspace import checkpoint_root
+
 ROOT = str(Path(__file__).resolve().parents[2])
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
@@ -35,7 +37,7 @@ TEXTS = [
 @pytest.fixture(scope="session")
 def store(spark):
     """Writes rows as a table, since operators number the rows of stored tables."""
-    root = spark.conf.get("spark.checkpoint.dir")
+    root = checkpoint_root(spark)
 
     def write(name: str, rows: list, schema: str):
         path = f"{root}/tables-{os.urandom(6).hex()}/{name}"

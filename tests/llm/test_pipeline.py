@@ -6,10 +6,11 @@ import os
 
 import corpus_pipeline
 from tests.llm.conftest import LONG, TEXTS
+from vaultline.workspace import checkpoint_root
 
 
 def test_stages_keep_columns_and_one_copy(spark, odd, store):
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{os.urandom(6).hex()}"
+    folder = f"{checkpoint_root(spark)}/corpus-{os.urandom(6).hex()}"
     odd.write.parquet(f"{folder}/documents.parquet")
     store("labels", [(1, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     store("benchmark", [(1, LONG[100:300])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
