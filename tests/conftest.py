@@ -43,8 +43,7 @@ def spark() -> SparkSession:
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="vaultline-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vaultline-tests-"))
     yield session
 
 
