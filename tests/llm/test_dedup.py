@@ -134,10 +134,20 @@ def test_later_runs_of_lines_go(odd, none):
     for _, (i, text) in sorted(enumerate(TEXTS), key=rank):
         lines, gone = (text or "").split("\n"), set()
         full = [n for n, line in enumerate(lines) if normal(line)]
-        for some in zip(full, full[1:], full[2:], strict=False):
+        for some in (full[k : k + n] for k in range(len(full)) for n in (1, 2, 3) if k + n <= len(full)):
             run = tuple(normal(lines[n]) for n in some)
-            gone |= set(some) if run in seen else set()
-            seen.add(run)
+            if len(run) == 3 or sum(max(len(line) + 1, 6 * len(line.split())) for line in run) >= 300:
+                gone |= set(some) if run in seen else set()
+                seen.add(run)
         want[i, "\n".join(line for n, line in enumerate(lines) if n not in gone)] += 1
     assert Counter((r.doc_id, r.text or "") for r in line_runs.deduplicated(odd).collect()) == want
     assert line_runs.deduplicated(none).count() == 0
+
+
+def test_few_long_lines_are_a_run(store):
+    long, half, more = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 60), ("b", 30), ("c", 30)))
+    signs = "".join(map(chr, range(0x4E00, 0x4E00 + 400)))
+    texts = [f"{long}\n{half}\n{more}\n{signs}", long, f"x\n{half}\n{more}\ny", f"x\n{half}\ny", f"{signs}\nz", f"{long}\n{half}"]
+    docs = store("documents", list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_runs.deduplicated(docs).collect()}
+    assert left == {0: texts[0], 1: "", 2: "x\ny", 3: texts[3], 4: "z", 5: ""}

@@ -1,8 +1,8 @@
 """Line dedup by winnowing: repeated runs of lines are found through sparse fingerprints and deleted.
 
-Every run of ``run`` lines holds a window of short line sequences, and the
-least hash in that window is its fingerprint; equal runs have equal
-fingerprints. Fingerprints that occur once are dropped. From the places of the
+A run is a few lines, or fewer if they are long: one long line is a run of its
+own. Every run holds a window of short line sequences, and the least hash in
+that window is its fingerprint; equal runs have equal fingerprints. Fingerprints that occur once are dropped. From the places of the
 others, matches extend both ways: each run around such a place is compared
 whole, its earliest occurrence in the corpus stays, and the lines of later ones
 are deleted.
@@ -19,49 +19,64 @@ from vaultline.llm.rows import ROW, numbered, stored, table
 
 RUN = 3
 SEQUENCE = 2
+#: Lines of so many characters together are a run however few they are: about 50 words.
+ENOUGH = 300
+#: A word counts as so many characters at least, the space after it included.
+WORD = 6
 _RUNS = pa.list_(pa.struct([("mark", pa.binary()), ("at", pa.int32()), ("lines", pa.list_(pa.int32())), ("run", pa.binary())]))
 
 
-def runs(text: str | None, run: int, sequence: int) -> list[dict]:
-    """Each run of non-blank lines: its fingerprint and that one's place, its line numbers and its digest."""
-    lines = [(n, digest(line.encode())) for n, line in enumerate(map(normal, (text or "").split("\n"))) if line]
-    marks = [digest(b"".join(d for _, d in lines[i : i + sequence])) for i in range(len(lines) - sequence + 1)]
+def runs(text: str | None, run: int, sequence: int, enough: int) -> list[dict]:
+    """Each run of non-blank lines: its fingerprint and that one's place, its line numbers and its digest.
+
+    Runs have ``run`` lines, or fewer of ``enough`` characters together. Those
+    that shorter runs inside them cover are left out, as they add nothing.
+    """
+    lines = [(n, line) for n, line in enumerate(map(normal, (text or "").split("\n"))) if line]
+    digests = [digest(line.encode()) for _, line in lines]
+    sizes = [max(len(line) + 1, WORD * (line.count(" ") + 1)) for _, line in lines]
+    marks = [[digest(b"".join(digests[i : i + n])) for i in range(len(lines) - n + 1)] for n in range(1, sequence + 1)]
     found = []
-    for i in range(len(lines) - run + 1):
-        least = min(range(i, i + run - sequence + 1), key=lambda k: (marks[k], -k))
-        some = lines[i : i + run]
-        whole = digest(b"".join(d for _, d in some))
-        found.append({"mark": marks[least], "at": least, "lines": [n for n, _ in some], "run": whole})
+    for i in range(len(lines)):
+        for end in range(i + 1, min(i + run, len(lines)) + 1):
+            size = sum(sizes[i:end])
+            if (end - i < run and size < enough) or size - max(sizes[i], sizes[end - 1]) >= enough:
+                continue
+            wide = min(sequence, end - i)
+            least = min(range(i, end - wide + 1), key=lambda k: (marks[wide - 1][k], -k))
+            whole = digest(b"".join(digests[i:end]))
+            found.append({"mark": marks[wide - 1][least], "at": least, "lines": [n for n, _ in lines[i:end]], "run": whole})
     return found
 
 
 def deduplicated(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN, sequence: int = SEQUENCE
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN, sequence: int = SEQUENCE, enough: int = ENOUGH
 ) -> DataFrame:
     """Per row of ``docs``: id, ``text`` without later repeated runs, ``n_removed`` lines and their ``removed`` spans.
 
-    A line goes if it lies in a run of ``run`` non-blank lines that occurs at an
-    earlier place: in a document with a smaller id, or further up. Rows without
-    an id rank last; of repeated rows the first stays whole. Lines count as equal
-    in any case and spacing. Texts of fewer lines, null and empty ones stay as
-    they are; an empty table gives an empty result.
+    A line goes if it lies in a run that occurs at an earlier place: in a document
+    with a smaller id, or further up. A run is ``run`` non-blank lines, or fewer
+    that have ``enough`` characters together. Rows without an id rank last; of
+    repeated rows the first stays whole. Lines count as equal in any case and
+    spacing. Texts too short for a run, null and empty ones stay as they are; an
+    empty table gives an empty result.
     """
 
     @F.arrow_udf("array<struct<mark:binary,at:int,lines:array<int>,run:binary>>")
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([runs(t.as_py(), run, sequence) for t in texts], _RUNS)
+        return pa.array([runs(t.as_py(), run, sequence, enough) for t in texts], _RUNS)
 
     rows = numbered(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")))
     each = stored(rows.select(ROW, "id", F.explode(found("text")).alias("r")).select(ROW, "id", "r.*"), "line-runs")
 
     marks = each.select(ROW, "at", "mark").distinct()
     once = marks.groupBy("mark").agg(F.count("*").alias("n"), F.min(ROW).alias(ROW), F.min("at").alias("at")).where("n = 1")
-    repeated = each.join(once.select(ROW, "at"), [ROW, "at"], "left_anti")
+    repeated = each.join(once.select(ROW, "at", "mark"), [ROW, "at", "mark"], "left_anti")
 
     first_line = F.element_at("lines", 1).alias("line")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", ROW, first_line)
-    firsts = repeated.groupBy("run").agg(F.min(place).alias("first")).select(f"first.{ROW}", "first.line")
-    later = repeated.select(ROW, "lines", first_line).join(firsts, [ROW, "line"], "left_anti")
+    firsts = repeated.groupBy("run").agg(F.min(place).alias("first")).select("run", f"first.{ROW}", "first.line")
+    later = repeated.select(ROW, "run", "lines", first_line).join(firsts, [ROW, "line", "run"], "left_anti")
     gone = later.groupBy(ROW).agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("gone"))
     gone = stored(gone, "later-runs").hint("merge")  # the list grows with the corpus, so it is never broadcast
     out = rows.join(gone, ROW, "left").withColumn("cut", without_lines(F.col("text"), F.col("gone")))
