@@ -118,7 +118,7 @@ def test_later_lines_go(odd, none):
         kept = []
         for line in (text or "").split("\n"):
             known = normal(line) in seen
-            if len(line.split()) >= unit_dedup.MIN_WORDS:
+            if normal(line):
                 seen.add(normal(line))
             if not known:
                 kept.append(line)
@@ -129,6 +129,12 @@ def test_later_lines_go(odd, none):
     assert unit_dedup.deduplicated(none).count() == 0
 
 
+def test_later_short_lines_go(store):
+    docs = store("documents", [(1, "Home\n\n\u4e00\u4e8c\u4e09\na"), (2, "home\n\n\u4e00\u4e8c\u4e09\nRead more\nb"), (3, "read  more")], "doc_id long, text string")
+    left = {r.doc_id: (r.text, r.n_units, r.n_removed) for r in unit_dedup.deduplicated(docs).collect()}
+    assert left == {1: ("Home\n\n\u4e00\u4e8c\u4e09\na", 3, 0), 2: ("\nRead more\nb", 4, 2), 3: ("", 1, 1)}
+
+
 def test_later_runs_of_lines_go(odd, none):
     seen, want = set(), Counter()
     for _, (i, text) in sorted(enumerate(TEXTS), key=rank):
