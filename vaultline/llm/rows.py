@@ -2,7 +2,8 @@
 
 ``numbered`` marks each row by its place in the table, so that repeated rows
 and rows without an id still count one by one. The marks are the same each
-time a *stored* table is read; store a computed DataFrame before passing it.
+time a *stored* table is read, also when executors came or went in between;
+store a computed DataFrame before passing it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from vaultline.workspace import checkpoint_root
 ROW = "__row"
 AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_AT_ONCE = 2000
+SPLITS = "spark.sql.files.minPartitionNum"
+LEAVES = "spark.sql.leafNodeDefaultParallelism"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -26,13 +29,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_splits(spark: SparkSession) -> None:
+    """Fix how the session splits files: row numbers follow the splits, which else follow the cores there at each read."""
+    if spark.conf.get(SPLITS, None) is None:
+        spark.conf.set(SPLITS, spark.conf.get(LEAVES, None) or str(spark.sparkContext.defaultParallelism))
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a unique row number in ``__row``."""
+    keep_splits(df.sparkSession)
     return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def without_rows(df: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of a stored table whose number isn't in ``dropped``; its columns stay as they are, whatever their names."""
+    keep_splits(df.sparkSession)
     rows = df.select(F.struct("*").alias("kept"), F.monotonically_increasing_id().alias(ROW))
     return rows.join(dropped.select(ROW), ROW, "left_anti").select("kept.*")
 
