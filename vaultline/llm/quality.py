@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vaultline.llm.byte_blocks import flat, words
 from vaultline.llm.rows import ROW, as_bytes, numbered, stored, table, without_rows
 
-#: At most about so many labelled documents to learn from, and unlabelled ones to exchange.
+#: About so many labelled documents to learn from (a rare class adds up to half as many), and unlabelled ones to exchange.
 LABELLED_ROWS = 10_000
 POOL_ROWS = 10_000
 ROUNDS = 3
@@ -134,15 +134,19 @@ class Classifier:
         return sigmoid(np.column_stack([logits, self.combined.logit(logits) + self.base]))
 
 
-def sampled(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
-    """Ids and labels (null: none) of about LABELLED_ROWS labelled and POOL_ROWS other documents, chosen by hash."""
+def sampled(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> tuple[DataFrame, float]:
+    """Ids and labels (null: none) of some labelled and other documents, chosen by hash, and the share of good labels.
+
+    Of each class, LABELLED_ROWS / 2 documents are in it, or all if there are fewer.
+    """
     known = labels.where(F.col(f"`{label_col}`").isNotNull()).groupBy(F.col(f"`{id_col}`").alias("id"))
     known = known.agg(F.min(f"`{label_col}`").cast("int").alias("label"))
     ids = docs.select(F.col(f"`{id_col}`").alias("id")).where("id IS NOT NULL").distinct().join(known, "id", "left")
-    n = ids.agg(F.count("label").alias("labelled"), F.count("*").alias("every")).first()
+    n = ids.agg(F.count("label").alias("labelled"), F.count_if(F.col("label") == 1).alias("good"), F.count("*").alias("every")).first()
     pick = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("label").isNull(), POOL_ROWS / max(n.every - n.labelled, 1)).otherwise(LABELLED_ROWS / max(n.labelled, 1))
-    return ids.where(pick < share)
+    good, bad = (LABELLED_ROWS / max(min(n.labelled, 2 * of_class), 1) for of_class in (n.good, n.labelled - n.good))
+    share = F.when(F.col("label").isNull(), POOL_ROWS / max(n.every - n.labelled, 1)).when(F.col("label") == 1, good).otherwise(bad)
+    return ids.where(pick < share), n.good / max(n.labelled, 1)
 
 
 def views_of(text: pa.Array, lang: pa.Array, source: pa.Array):
@@ -157,29 +161,35 @@ def views_of(text: pa.Array, lang: pa.Array, source: pa.Array):
         first = last
 
 
+def held_out(label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows to learn from and which to calibrate with: each class is in both, if need be with its only row."""
+    classes = [np.flatnonzero(label == c) for c in (0, 1)]
+    held = np.concatenate([rows[::HELD_OUT] for rows in classes])
+    learn = np.concatenate([rows[np.arange(len(rows)) % HELD_OUT > 0] if len(rows) > 1 else rows for rows in classes])
+    return np.sort(learn), np.sort(held)
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"):
-    """A ``Classifier`` for good documents (label 1), or None if the labels lack a class."""
+    """A ``Classifier`` for good documents (label 1), or None if the labelled documents lack a class."""
 
     @F.arrow_udf("struct<text:binary,page:binary>")
     def features(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
         rows = [[row.astype("<f2").tobytes() for both in views_of(text, lang, source) for row in both[k]] for k in (0, 1)]
         return pa.StructArray.from_arrays([pa.array(r, pa.binary()) for r in rows], ["text", "page"])
 
-    sample = stored(sampled(docs, labels, id_col, label_col), "quality-sample")
+    sample, good = sampled(docs, labels, id_col, label_col)
+    if not 0 < good < 1:
+        return None
+    sample = stored(sample, "quality-sample")
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), as_bytes(text_col).alias("text"), "lang", "source")
     rows = rows.join(F.broadcast(sample), "id").select("id", "label", features("text", "lang", "source").alias("x"))
     found = rows.select("id", "label", "x.*").toPandas().sort_values("id", kind="stable")
-    views = [np.stack([np.frombuffer(x, "<f2") for x in found[c]]).astype(np.float32) if len(found) else None for c in ("text", "page")]
+    views = [np.stack([np.frombuffer(x, "<f2") for x in found[c]]).astype(np.float32) for c in ("text", "page")]
     label = found["label"].to_numpy(np.float64)
-    labelled = np.flatnonzero(~np.isnan(label))
-    held = labelled[np.arange(len(labelled)) % HELD_OUT == 0]
-    learn = np.setdiff1d(labelled, held)
-    if len(np.unique(label[learn])) < 2 or len(np.unique(label[held])) < 2:
-        return None
+    learn, held = held_out(label)
     pool = np.flatnonzero(np.isnan(label))
     models = co_train([v[learn] for v in views], label[learn], [v[pool] for v in views])
     logits = np.stack([m.logit(v[held]) for m, v in zip(models, views, strict=True)], 1)
-    good = label[held].mean()
     return Classifier(models, fit(logits, label[held], decay=1e-2), float(np.log(good / (1 - good))))
 
 
@@ -189,8 +199,8 @@ def scored(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ``score`` is the calibrated probability that the document is good; those from
     KEEP_FROM on are kept. ``docs`` also has ``lang`` and ``source``; nulls there
     are a value of their own and a null text counts as empty. Labels without an
-    id or a value are ignored; if they lack a class, scores are null and all
-    documents are kept. Repeated rows get equal scores.
+    id or a value are ignored; if the labelled documents lack a class, scores are
+    null and all documents are kept. Repeated rows get equal scores.
     """
     model = train(docs, labels, id_col, text_col, label_col)
     rows = numbered(docs.select(F.col(f"`{id_col}`").alias("id"), as_bytes(text_col).alias("text"), "lang", "source"))
