@@ -64,8 +64,8 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
-def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a block's words in order, and how many words precede each text; A-Z count as a-z."""
+def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block in lower case (A-Z only), and where each of its words starts and ends."""
     data = _LOWER[data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = _IN_WORD[data]
@@ -76,5 +76,10 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(start)
     gaps = np.flatnonzero(~inside)
     ends = gaps[np.searchsorted(gaps, starts)]
-    ends = np.minimum(ends, at[np.searchsorted(at, starts, "right")])
+    return data, starts, np.minimum(ends, at[np.searchsorted(at, starts, "right")])
+
+
+def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a block's words in order, and how many words precede each text; A-Z count as a-z."""
+    data, starts, ends = word_spans(data, at)
     return Slices(data)(starts, ends), np.searchsorted(starts, at)
