@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from vaultline import jobs
+from vaultline.plans.silver import prepare
+from vaultline.sources.landing import to_bronze
+from vaultline.spec import TRANSACTIONS
 
 
 def _plan(df) -> str:
@@ -40,3 +43,14 @@ def test_newest_row_per_key_combines_before_the_shuffle(spark, tiny):
 def test_customer_view_drops_unused_activity_branch(spark, tiny):
     plan = _plan(jobs.kpi_summary(spark, tiny))
     assert "raw_transactions" not in plan
+
+
+def test_validity_is_checked_in_compiled_code(spark, tiny):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else compiled steps are marked only while a query runs
+    try:
+        batch = prepare(to_bronze(jobs.landed(spark, tiny, "transactions"), TRANSACTIONS), TRANSACTIONS)
+        for rows in (batch.valid, batch.rejected):
+            assert "*(1) Filter" in _plan(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

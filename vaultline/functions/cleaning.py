@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # '2025' or '03/04/2025' as a date, padded numbers.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+TIMESTAMP_FRACTION_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
@@ -39,7 +40,8 @@ def strict_cast(c: str | Column, type_name: str) -> Column:
     """Convert raw text to ``type_name``; text that is not plainly of that type becomes NULL.
 
     Dates need ``YYYY-MM-DD`` naming a real day. Timestamps need
-    ``YYYY-MM-DD HH:MM:SS`` or a bare date, read without a zone. Decimals need
+    ``YYYY-MM-DD HH:MM:SS`` or a bare date, read without a zone; as
+    ``timestamp(6)`` they may also have a fraction of a second. Decimals need
     plain digits with an optional leading minus and fraction; they round half
     up to the declared scale and overflow to NULL. Integers need whole-number
     text. Other types fall back to Spark's ``try_cast``.
@@ -55,6 +57,8 @@ def strict_cast(c: str | Column, type_name: str) -> Column:
     if t == "timestamp":
         # Parse the wall-clock text without a zone, then give it the session zone.
         return guarded(c, TIMESTAMP_TEXT, "timestamp_ntz").cast("timestamp")
+    if t == "timestamp(6)":
+        return guarded(c, TIMESTAMP_FRACTION_TEXT, "timestamp_ntz").cast("timestamp")
     if t.startswith("decimal") or t.startswith("numeric"):
         return guarded(c, DECIMAL_TEXT, t)
     if t in _INTEGER_TYPES:

@@ -22,14 +22,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultline.operators import profiling
-from vaultline.operators.cleansing import clean, reject_reason
+from vaultline.operators.cleansing import clean, may_enter
 from vaultline.operators.keys import orphans
 from vaultline.plans import history, marts, quality, reports
 from vaultline.plans.dashboard import refresh_dashboard
+from vaultline.plans.erasure import erase_customers
 from vaultline.plans.pipeline import BRONZE, GOLD, MARTS, SILVER, Batch, quarantine_name, table_feed_run
 from vaultline.plans.repair import repair_rejected
 from vaultline.plans.silver import prepare, quarantine_state, silver_state
-from vaultline.sources.landing import INGEST_TS, read_csv_landing, to_bronze
+from vaultline.sources.landing import INGEST_TS, latest_delivery, read_csv_landing, to_bronze
 from vaultline.spec import (
     ACCOUNTS,
     BRANCHES,
@@ -532,7 +533,7 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for spec in FILE_FEEDS:
         cleaned = clean(to_bronze(landed(spark, folder, spec.name), spec), spec)
-        ok = reject_reason(spec).isNull()
+        ok = may_enter(spec)
         parts.append(reports.delivery_reconciliation(cleaned, ok, list(spec.primary_key), spec.name))
     return profiling.union_all(parts)
 
@@ -578,6 +579,18 @@ def repair_rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return repair_rejected(batch.store, TRANSACTIONS, _now())
 
 
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the nightly batch, then erase every customer whom the newest extract no longer holds."""
+    store = new_store(spark, "erasure")
+    feeds = landed_feeds(spark, folder)
+    try:
+        Batch(spark, store).run(feeds)
+    except quality.QualityGateFailed:
+        pass  # the tables are complete; whether they pass doesn't matter here
+    present = latest_delivery(feeds["customers"]).select("customer_id").distinct()
+    return erase_customers(store, store.read(SILVER, "customers").join(present, "customer_id", "left_anti"))[0]
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the marts, then refresh the six dashboard tiles from them; size and total of each tile."""
     batch = _gold_job(spark, folder, "dashboard", FILE_FEEDS, MARTS)

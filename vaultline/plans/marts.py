@@ -169,13 +169,14 @@ def loans_with_score(loans: DataFrame, credit: DataFrame) -> DataFrame:
 def loan_portfolio_risk(loans: DataFrame, credit: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Per product and delinquency bucket: count, principal, balance, mean rate and mean borrower score."""
     scored = loans_with_score(loans, credit)
+    mean_rate = F.try_divide(F.sum("interest_rate"), F.count("interest_rate"))  # a decimal average is rounded already
     return (
         scored.groupBy(F.col("product"), delinquency_bucket("days_past_due").alias("delinquency_bucket"))
         .agg(
             F.count(F.lit(1)).alias("loans"),
             F.sum("principal").alias("principal"),
             F.sum("outstanding_balance").alias("outstanding_balance"),
-            F.round(F.avg("interest_rate"), 2).alias("avg_interest_rate"),
+            F.round(mean_rate, 2).cast("decimal(6,2)").alias("avg_interest_rate"),
             F.round(F.avg("credit_score"), 0).alias("avg_credit_score"),
         )
         .withColumn("_gold_updated_ts", run_time(run_ts))

@@ -4,9 +4,9 @@ A run takes a set of *pending deliveries* per feed (landed frames, see
 ``vaultline.sources.landing``) and leaves every table as if the deliveries
 had been applied one by one in ``landed_at`` order:
 
-* bronze of a full-load feed holds its newest delivery (each full load
-  replaces the table, so only the newest is written); bronze of an
-  incremental feed gets every delivery appended in one commit;
+* each pending delivery of a full-load feed replaces its bronze table in
+  turn, so bronze ends with the newest; bronze of an incremental feed gets
+  every delivery appended in one commit;
 * silver upserts one batch holding, per key, the valid row of the newest
   delivery; an incremental feed's silver run reads all of bronze;
 * each quarantine holds the rejects of the newest silver run;
@@ -14,7 +14,7 @@ had been applied one by one in ``landed_at`` order:
 * the six checks are written to ``quality.dq_report`` before the gate
   raises on failure.
 
-Applying a backlog of deliveries as one batch rewrites each table once
+Applying a backlog of deliveries as one batch rewrites each silver table once
 instead of once per delivery. A full-load feed records the newest extract
 silver has applied (in ``_meta``), and later runs read only newer extracts;
 with none, its bronze, silver and quarantine stay as they are. Every write is a new commit in the
@@ -31,17 +31,25 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.operators.cleansing import split_valid, standardize
-from vaultline.operators.keys import latest_per_key, upsert
+from vaultline.operators.keys import upsert
 from vaultline.plans import marts, quality
 from vaultline.plans.incremental import partition_of
 from vaultline.plans.silver import prepare, stamp, summarize_run
-from vaultline.sources.landing import DELIVERY, LANDED_AT, deliveries, latest_delivery, to_bronze
+from vaultline.sources.landing import (
+    DELIVERY,
+    FILE_NAME,
+    INGEST_TS,
+    LANDED_AT,
+    SOURCE_FILE,
+    latest_delivery,
+    to_bronze,
+)
 from vaultline.spec import FILE_FEEDS, SourceSpec, SpecError
 from vaultline.storage import TableStore
 
 BRONZE, SILVER, GOLD, QUALITY, META = "bronze", "silver", "gold", "quality", "_meta"
 MARTS = ("customer_360", "daily_transactions", "loan_portfolio_risk")
+LINEAGE_COLUMNS = f"{SOURCE_FILE} string, {INGEST_TS} timestamp_ntz"
 
 
 def quarantine_name(name: str) -> str:
@@ -109,28 +117,31 @@ class Batch:
 
     # -- bronze ----------------------------------------------------------------------------
     def bronze(self, landed: Mapping[str, DataFrame]) -> DataFrame:
-        """Land every pending delivery; one report row per delivery (source, file, time, load type, rows)."""
+        """Land every pending delivery; one report row for each with the rows that its files hold."""
         reports = []
         for spec in self.specs:
             if spec.name not in landed:
                 continue
             rows = landed[spec.name]
             todo = self.pending(spec, rows)
+            written = []
             if spec.is_incremental:
-                self.store.append(to_bronze(rows, spec), BRONZE, spec.name)
+                written = [self.store.append(to_bronze(rows, spec), BRONZE, spec.name)]
             elif todo is not None:
-                self.store.replace(to_bronze(latest_delivery(todo), spec), BRONZE, spec.name)
+                # One row per extract, of which a run has a few at most.
+                for (at,) in todo.select(LANDED_AT).distinct().orderBy(LANDED_AT).collect():
+                    extract = todo.where(F.col(LANDED_AT) == F.lit(str(at)).cast("timestamp_ntz"))
+                    written.append(self.store.replace(to_bronze(extract, spec), BRONZE, spec.name))
             elif not self.store.exists(BRONZE, spec.name):
-                self.store.replace(to_bronze(rows, spec), BRONZE, spec.name)  # an empty feed still has its table
+                written = [self.store.replace(to_bronze(rows, spec), BRONZE, spec.name)]  # an empty feed still has its table
             self.log.add(BRONZE, spec.name)
-            reports.append(
-                deliveries(rows).select(
-                    F.lit(spec.name).alias("source"),
-                    *DELIVERY,
-                    F.lit(spec.load_type).alias("load_type"),
-                    F.col("rows"),
+            if written:
+                landed_rows = self.spark.read.schema(LINEAGE_COLUMNS).parquet(*written)
+                reports.append(
+                    landed_rows.groupBy(F.col(SOURCE_FILE).alias(FILE_NAME), F.col(INGEST_TS).alias(LANDED_AT))
+                    .agg(F.count(F.lit(1)).alias("rows"))
+                    .select(F.lit(spec.name).alias("source"), *DELIVERY, F.lit(spec.load_type).alias("load_type"), "rows")
                 )
-            )
         return _union(reports, "source string, file_name string, landed_at timestamp_ntz, load_type string, rows bigint")
 
     # -- silver ----------------------------------------------------------------------------
@@ -198,8 +209,7 @@ class Batch:
         for name in names:
             self.store.replace(self.build_mart(name), GOLD, name)
             self.log.add(GOLD, name)
-        rows = [(name, self.store.count(GOLD, name)) for name in names]
-        return self.spark.createDataFrame(rows, "mart string, rows bigint")
+        return row_counts(self.store, [(GOLD, name) for name in names]).select(F.col("table_name").alias("mart"), "rows")
 
     # -- quality ---------------------------------------------------------------------------
     def quality_report(self) -> DataFrame:
@@ -230,9 +240,18 @@ class Batch:
         return self.table_counts()
 
     def table_counts(self) -> DataFrame:
-        """Row count of every table this run wrote (Parquet counts come from file footers)."""
-        rows = [(layer, name, self.store.count(layer, name)) for layer, name in self.log.written]
-        return self.spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
+        """Row count of every table this run wrote."""
+        return row_counts(self.store, self.log.written)
+
+
+def row_counts(store: TableStore, tables: Sequence[tuple[str, str]]) -> DataFrame:
+    """Layer, name and rows of each table as it is now, counted in one job from file footers."""
+    counts = [
+        store.read(layer, name).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows")
+        for layer, name in tables
+    ]
+    return _union(counts, "layer string, table_name string, rows bigint")
 
 
 def _union(frames: list[DataFrame], schema: str) -> DataFrame:
@@ -273,11 +292,13 @@ def table_feed_run(
         return None
     spec.validate()
     store.replace(land_table(read_table(), spec, run_ts), BRONZE, spec.name)
-    bronze = store.read(BRONZE, spec.name)
-    cleaned = standardize(bronze, spec)
-    good, bad = split_valid(cleaned, spec)
-    batch = stamp(latest_per_key(good, spec.primary_key), run_ts)
-    merged = upsert(store.read_or_none(SILVER, spec.name), batch, spec.primary_key)
-    store.replace(merged, SILVER, spec.name)
-    store.replace(bad, SILVER, quarantine_name(spec.name))
+    return bronze_to_silver(store, spec, run_ts)
+
+
+def bronze_to_silver(store: TableStore, spec: SourceSpec, run_ts: dt.datetime) -> DataFrame:
+    """Upsert the valid rows of a source's bronze table into silver and replace its quarantine; returns silver."""
+    batch = prepare(store.read(BRONZE, spec.name), spec)
+    merged = upsert(store.read_or_none(SILVER, spec.name), stamp(batch.valid, run_ts), spec.primary_key)
+    store.replace(merged, SILVER, spec.name, partition_of(spec))
+    store.replace(batch.rejected, SILVER, quarantine_name(spec.name))
     return store.read(SILVER, spec.name)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.operators.cleansing import REJECT_REASON, clean, reject_reason, split_valid
+from vaultline.operators.cleansing import REJECT_REASON, clean, may_enter, split_valid
 from vaultline.operators.keys import latest_per_key
 from vaultline.plans.marts import run_time
 from vaultline.sources.landing import latest_delivery, to_bronze
@@ -67,7 +67,7 @@ def summarize_run(bronze_rows: DataFrame, spec: SourceSpec) -> DataFrame:
     for the distinct count.
     """
     cleaned = clean(bronze_rows, spec)
-    ok = reject_reason(spec).isNull()
+    ok = may_enter(spec)
     keys = spec.primary_key
     key_col = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
     per_key = cleaned.groupBy(F.when(ok, key_col).alias("_key")).agg(

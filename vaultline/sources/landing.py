@@ -10,6 +10,7 @@ from a table that already keeps landed rows with those two columns.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vaultline.spec import SourceSpec
 
+HEADERS_AT_ONCE = 32
 FILE_NAME = "file_name"
 LANDED_AT = "landed_at"
 DELIVERY = (FILE_NAME, LANDED_AT)
@@ -34,8 +36,12 @@ def read_csv_landing(spark: SparkSession, path: str, **options: str) -> DataFram
     it landed. Files are read by their own headers and meet by column name; a
     column that a file lacks is NULL there. Empty fields read as NULL, short rows
     are padded with NULL and surplus fields dropped, as Spark's CSV reader does.
+    With the option ``multiLine="true"``, quoted text keeps its commas, doubled
+    quotes and line breaks, and each file is read by one task.
     """
     reader = spark.read.option("header", True).option("inferSchema", False)
+    if options.get("multiLine") == "true":
+        options = {"escape": '"'} | options
     for k, v in options.items():
         reader = reader.option(k, v)
     folder, same_header = _folder(spark, path), defaultdict(list)
@@ -53,17 +59,24 @@ def _folder(spark: SparkSession, path: str) -> str:
 
 
 def headers(spark: SparkSession, path: str) -> dict[str, str]:
-    """The first line of every file below ``path`` whose name isn't hidden."""
+    """The first line of every file below ``path`` whose name isn't hidden, read from many files at once."""
     jvm, root = spark._jvm, spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    files, found = fs.listFiles(root, True), {}
-    while files.hasNext():
-        file = files.next().getPath()
+    listed, files = fs.listFiles(root, True), []
+    while listed.hasNext():
+        file = listed.next().getPath()
         if file.getName()[0] not in "._":
-            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
-            found[file.toString()] = lines.readLine() or ""
+            files.append(file)
+
+    def first_line(file) -> str:
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+        try:
+            return lines.readLine() or ""
+        finally:
             lines.close()
-    return found
+
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as readers:
+        return dict(zip([file.toString() for file in files], readers.map(first_line, files), strict=True))
 
 
 def _tagged(df: DataFrame) -> DataFrame:

@@ -107,11 +107,9 @@ class SourceSpec:
         )
 
 
-def load_specs(path: str) -> list[SourceSpec]:
-    """Read a pipeline config file holding a ``sources`` list."""
-    with open(path) as fh:
-        cfg = json.load(fh)
-    return [SourceSpec.from_dict(s) for s in cfg["sources"]]
+def parse_specs(text: str) -> list[SourceSpec]:
+    """The sources of a pipeline config, JSON with a ``sources`` list."""
+    return [SourceSpec.from_dict(s) for s in json.loads(text)["sources"]]
 
 
 def enabled(specs: list[SourceSpec]) -> list[SourceSpec]:

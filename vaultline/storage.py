@@ -2,16 +2,17 @@
 
 Each table lives at ``<root>/<layer>/<name>/`` as a series of commit
 directories ``c000001-replace``, ``c000002-append`` and so on. The last thing
-a commit writes is ``_LIVE``, a small list of the folders that make up the
-table from then on. A commit without it doesn't count, so a write that dies
-midway is never read and the previous version stays in place until its
-replacement is complete. Schemas of appended commits are merged, so a column
-added by a later append reads as NULL in earlier rows.
+a commit writes is ``_LIVE``, a small file with the folders that make up the
+table from then on and the table's columns. A commit without it doesn't count,
+so a write that dies midway is never read and the previous version stays in
+place until its replacement is complete. A column added by a later append reads
+as NULL in earlier rows; reads take the columns from ``_LIVE`` and open no file
+to find them.
 
 A table may be partitioned: its commits then hold one ``_part=<value>``
 folder per partition, and a *partial* commit replaces only the partitions that
-a batch touches. A read lists the table's commit names once and opens one
-small file, however many commits a long-running stream has added.
+a batch touches. Before such a write, rows of one partition are brought
+together, so that the number of files follows the size of the data.
 
 Paths may be on any Hadoop-compatible file system; listing goes through
 Hadoop's ``FileSystem`` so the same code works on a cluster's shared storage.
@@ -22,11 +23,10 @@ from __future__ import annotations
 import json
 import re
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _COMMIT = re.compile(r"^c(\d{6})-(?:replace|append|partial)(?:-([A-Za-z0-9_]+))?$")
-ROWS = "_ROWS"
 PART = "_part"
 LIVE = "_LIVE"
 
@@ -38,6 +38,7 @@ class TableStore:
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
+        self._made: set[str] = set()
 
     # -- file system helpers -------------------------------------------------
     def _fs(self, path: str):
@@ -72,26 +73,23 @@ class TableStore:
             return None
         stream = fs.open(p)
         try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream))
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
             return reader.readLine()
         finally:
             stream.close()
 
     def _write(self, df: DataFrame, path: str, partition: Column | None = None) -> None:
-        """Write one commit and record its row count, observed during the write itself.
+        """Write one commit's data files.
 
         With ``partition``, rows go to ``_part=<value>`` folders; the data
         files keep every column, the folder name only routes the read.
         """
-        obs = Observation()
-        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if partition is not None:
-            df.withColumn(PART, partition.cast("string")).write.mode("errorifexists").partitionBy(PART).parquet(path)
-            if not obs.get["rows"]:
-                df.limit(0).write.mode("append").parquet(path)  # a file that holds the columns
-        else:
+        self._made.add(path)
+        if partition is None:
             df.write.mode("errorifexists").parquet(path)
-        self.write_text(f"{path}/{ROWS}", str(obs.get["rows"]))
+        else:
+            parts = df.withColumn(PART, partition.cast("string")).hint("rebalance", PART)
+            parts.write.mode("errorifexists").partitionBy(PART).parquet(path)
 
     # -- tables ----------------------------------------------------------------
     def table_path(self, layer: str, name: str) -> str:
@@ -107,43 +105,37 @@ class TableStore:
         prefix = f"{PART}="
         return {c[len(prefix):]: f"{path}/{c}" for c in self._children(path) if c.startswith(prefix)}
 
-    def _live(self, layer: str, name: str) -> dict:
-        """What a read sees: partition value (or commit) -> folder, as the newest complete commit lists it."""
+    def _live(self, layer: str, name: str) -> tuple[T.StructType | None, dict[str, str]]:
+        """What a read sees, as the newest complete commit lists it: the columns, and partition (or commit) -> folder."""
         for _, _, path in reversed(self._entries(layer, name)):
             text = self.read_text(f"{path}/{LIVE}")
             if text is not None:
-                return {(tuple(k) if isinstance(k, list) else k): v for k, v in json.loads(text)}
-        return {}
+                found = json.loads(text)
+                return T.StructType.fromJson(found["columns"]), found["folders"]
+        return None, {}
 
-    def _publish(self, path: str, live: dict) -> str:
-        """Complete the commit at ``path``: from now on a read sees the folders in ``live``."""
-        self.write_text(f"{path}/{LIVE}", json.dumps([[list(k) if isinstance(k, tuple) else k, v] for k, v in live.items()]))
+    def _publish(self, path: str, columns: T.StructType, folders: dict[str, str]) -> str:
+        """Complete the commit at ``path``: from now on a read sees these columns of the rows in ``folders``."""
+        self.write_text(f"{path}/{LIVE}", json.dumps({"columns": columns.jsonValue(), "folders": folders}))
         return path
 
-    def live_paths(self, layer: str, name: str) -> list[str]:
-        return list(self._live(layer, name).values())
-
     def partitions(self, layer: str, name: str) -> list[str]:
-        return sorted(k for k in self._live(layer, name) if isinstance(k, str))
+        return sorted(self._live(layer, name)[1])
 
     def read_partitions(self, layer: str, name: str, values: list[str]) -> DataFrame | None:
         """Only the named partitions of a partitioned table, or None if none of them exist."""
-        live = self._live(layer, name)
+        columns, live = self._live(layer, name)
         paths = [live[v] for v in values if v in live]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.schema(columns).parquet(*paths) if paths else None
 
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self.live_paths(layer, name))
+        return self._live(layer, name)[0] is not None
 
     def read(self, layer: str, name: str) -> DataFrame:
-        paths = self.live_paths(layer, name)
-        if not paths:
+        columns, live = self._live(layer, name)
+        if columns is None:
             raise FileNotFoundError(f"table {layer}.{name} has no committed data under {self.root}")
-        reader = self.spark.read
-        if len(paths) > 1:
-            # Appended commits may add columns; merging schemas reads every footer, so only then.
-            reader = reader.option("mergeSchema", "true")
-        return reader.parquet(*paths)
+        return self.spark.read.schema(columns).parquet(*live.values()) if live else self.spark.createDataFrame([], columns)
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
@@ -158,22 +150,25 @@ class TableStore:
         """Write ``df`` as the table's new content; readers see it only once it is complete."""
         path = self._next_path(layer, name, "replace")
         self._write(df, path, partition)
-        return self._publish(path, self._partition_dirs(path) or {("commit", path): path})
+        return self._publish(path, _nullable(df.schema), {path: path} if partition is None else self._partition_dirs(path))
 
     def replace_partitions(
         self, df: DataFrame, layer: str, name: str, partition: Column, touched: list[str]
     ) -> str:
         """Replace the ``touched`` partitions with ``df``'s rows; a touched partition left empty is dropped."""
+        columns, live = self._live(layer, name)
+        columns = _widened(columns, df.schema)
         path = self._next_path(layer, name, "partial")
         self._write(df, path, partition)
-        kept = {k: v for k, v in self._live(layer, name).items() if k not in touched}
-        return self._publish(path, kept | self._partition_dirs(path))
+        return self._publish(path, columns, {k: v for k, v in live.items() if k not in touched} | self._partition_dirs(path))
 
     def append(self, df: DataFrame, layer: str, name: str, token: str | None = None) -> str:
-        """Add ``df``'s rows to the table as one commit; new columns widen the table."""
+        """Add ``df``'s rows to the table as one commit; new columns widen the table, one of another type is refused."""
+        columns, live = self._live(layer, name)
+        columns = _widened(columns, df.schema)
         path = self._next_path(layer, name, "append", token)
         self._write(df, path)
-        return self._publish(path, self._live(layer, name) | {("commit", path): path})
+        return self._publish(path, columns, live | {path: path})
 
     def commit_path(self, layer: str, name: str, token: str) -> str | None:
         """Folder of the complete commit that carries ``token``."""
@@ -184,19 +179,42 @@ class TableStore:
         """Append ``df`` unless a complete append with the same ``token`` exists; replays become no-ops."""
         return None if self.commit_path(layer, name, token) else self.append(df, layer, name, token)
 
-    def rows_written(self, path: str) -> int:
-        """Rows of the commit at ``path``, as counted while it was written."""
-        return int(self.read_text(f"{path}/{ROWS}") or 0)
-
     def count(self, layer: str, name: str) -> int:
-        """Rows in the table: the sum of its live commits' recorded counts, or a Spark count if one is missing."""
-        live = self._live(layer, name)
-        if any(isinstance(k, str) for k in live):
-            return self.read(layer, name).count()
-        total = 0
-        for path in live.values():
-            text = self.read_text(f"{path}/{ROWS}")
-            if text is None:
-                return self.read(layer, name).count()
-            total += int(text)
-        return total
+        return self.read(layer, name).count()
+
+    def drop(self, layer: str, name: str) -> list[str]:
+        """Empty a table and delete its data; folders that another run wrote are returned instead."""
+        self.replace(self.read(layer, name).limit(0), layer, name)
+        return self.remove_old_versions(layer, name)
+
+    def remove_old_versions(self, layer: str, name: str) -> list[str]:
+        """Delete the data of earlier versions that this object wrote and no read sees any more.
+
+        Versions that another run wrote aren't this run's to delete; their
+        folders are returned.
+        """
+        live, left = set(self._live(layer, name)[1].values()), []
+        newest = max((path for *_, path in self._entries(layer, name) if self._exists(f"{path}/{LIVE}")), default=None)
+        for *_, path in self._entries(layer, name):
+            parts = [f"{path}/{child}" for child in self._children(path)]
+            used = path in live or bool(live.intersection(parts)) or path == newest
+            for old in [part for part in parts if part not in live] if used else [path]:
+                if path in self._made:
+                    fs, p = self._fs(old)
+                    fs.delete(p, True)
+                else:
+                    left.append(old)
+        return left
+
+
+def _nullable(columns: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in columns])
+
+
+def _widened(columns: T.StructType | None, more: T.StructType) -> T.StructType:
+    """The table's columns followed by the new ones of ``more``."""
+    known = {f.name: f.dataType.simpleString() for f in columns or []}
+    for f in more:
+        if known.get(f.name, f.dataType.simpleString()) != f.dataType.simpleString():
+            raise ValueError(f"column {f.name} is {known[f.name]}, not {f.dataType.simpleString()}")
+    return T.StructType([*(columns or []), *_nullable([f for f in more if f.name not in known])])

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.operators.cleansing import clean, reject_reason, split_valid
+from vaultline.operators.cleansing import clean, may_enter, split_valid
 from vaultline.operators.keys import latest_per_key, upsert
 from vaultline.plans.incremental import merge_partitions, partition_of
 from vaultline.plans.silver import prepare, stamp
@@ -124,7 +124,7 @@ def watermark_load(
     )
     valid, rejected = split_valid(cleaned, spec)
     # Deliveries without a valid row are logged too, so that no later load reads them again.
-    timed = cleaned.withColumn("txn_ts", F.when(reject_reason(spec).isNull(), F.col("txn_ts")))
+    timed = cleaned.withColumn("txn_ts", F.when(may_enter(spec), F.col("txn_ts")))
     marks = delivery_marks(timed, prior_mark)
     seconds = int(lookback.total_seconds())
     floor = F.col("mark") - F.make_dt_interval(secs=F.lit(seconds))
