@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from vaultline import jobs
 from vaultline.plans import quality
+from vaultline.plans.incremental import month_of
 from vaultline.plans.pipeline import BRONZE, GOLD, SILVER, Batch
 from vaultline.sources.landing import read_csv_landing
 from vaultline.spec import CUSTOMERS, FILE_FEEDS, TRANSACTIONS
@@ -238,3 +240,34 @@ def test_feed_that_was_empty_once_loads_later(spark, scratch, tiny):
         batch.bronze({"customers": rows})
         batch.silver({"customers": rows})
     assert store.count(SILVER, "customers") == jobs.silver(spark, tiny, "customers").count()
+
+
+def test_each_full_extract_is_landed_and_counted(spark, tiny, scratch):
+    store = TableStore(spark, scratch)
+    landed = jobs.landed(spark, tiny, "customers")
+    report = Batch(spark, store, [CUSTOMERS]).bronze({"customers": landed})
+    got = {(r["file_name"], r["landed_at"]): r["rows"] for r in report.collect()}
+    assert got == {(r["file_name"], r["landed_at"]): r["count"] for r in landed.groupBy("file_name", "landed_at").count().collect()}
+    versions = [spark.read.parquet(str(p)) for p in sorted(Path(scratch, "bronze/customers").iterdir())]
+    times = [{r[0] for r in v.select("_ingest_ts").distinct().collect()} for v in versions]
+    assert times == [{at} for _, at in sorted(got, key=lambda d: d[1])]
+
+
+def test_files_follow_the_size_of_the_data(spark, tiny, scratch):
+    """Rows of one month come from many tasks, yet share a file."""
+    store = TableStore(spark, scratch)
+    rows = jobs.silver(spark, tiny, "transactions").repartition(40)
+    store.replace(rows, SILVER, "transactions", month_of("txn_ts"))
+    months = len(store.partitions(SILVER, "transactions"))
+    assert months == rows.select(month_of("txn_ts")).distinct().count()
+    assert len(list(Path(scratch).rglob("*.parquet"))) == months
+
+
+def test_columns_are_kept_with_the_table(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.append(spark.createDataFrame([(1, "a")], "n int, t string"), SILVER, "t")
+    store.append(spark.createDataFrame([("b", 2.5)], "t string, x double"), SILVER, "t")
+    assert store.read(SILVER, "t").schema.simpleString() == "struct<n:int,t:string,x:double>"
+    assert sorted(map(tuple, store.read(SILVER, "t").collect()), key=str) == [(1, "a", None), (None, "b", 2.5)]
+    with pytest.raises(ValueError, match="column n is int, not string"):
+        store.append(spark.createDataFrame([("1",)], "n string"), SILVER, "t")

@@ -171,3 +171,18 @@ def test_replay_stores_rejects_once_after_a_stop_and_a_new_delivery(spark, scrat
     assert replay_deliveries(store, landed, TRANSACTIONS, deliveries_per_step=2) == 1
     assert sorted(r["txn_id"] for r in store.read("silver", "transactions_quarantine").collect()) == ["T1", "T3"]
     assert sorted(r["txn_id"] for r in store.read("silver", "transactions").collect()) == ["T2", "T4"]
+
+
+def test_a_micro_batch_is_held_while_it_is_handled(spark, tiny, scratch):
+    """So its landing files are read once, however often its rows are used."""
+    landed = jobs.landed(spark, tiny, "transactions").limit(50)
+    landed.write.parquet(f"{scratch}/landing")
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.append((batch.count(), batch.storageLevel.useMemory, batch))
+
+    stream = streams.read_landing_stream(spark, f"{scratch}/landing", landed.schema)
+    streams._run(stream, handle, f"{scratch}/checkpoint").awaitTermination()
+    assert sum(n for n, _, _ in seen) == 50 and all(held for _, held, _ in seen)
+    assert not any(batch.storageLevel.useMemory for _, _, batch in seen)

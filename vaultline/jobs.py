@@ -20,6 +20,7 @@ import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultline.operators import profiling
 from vaultline.operators.cleansing import clean, may_enter
@@ -619,8 +620,15 @@ def synthetic_feeds(
 
 
 def synthetic_feeds_at_scale(spark: SparkSession, folder: str) -> DataFrame:
-    """Generated transaction feed (the largest) at the given feeds' size; the other four come with it."""
-    return synthetic_feeds(spark, folder)["transactions"]
+    """Write the five generated feeds as landed tables at the given feeds' size; name, folder and rows of each."""
+    root = new_store(spark, "synthetic").root
+    written = []
+    for name, feed in synthetic_feeds(spark, folder).items():
+        path = f"{root}/{LANDED_TABLES[name]}.parquet"
+        feed.write.parquet(path)
+        rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        written.append(rows.select(F.lit(name).alias("feed"), F.lit(path).alias("folder"), "rows"))
+    return profiling.union_all(written)
 
 
 def dirty_landing_copy(spark: SparkSession, folder: str) -> DataFrame:

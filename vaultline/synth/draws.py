@@ -8,8 +8,6 @@ slice of a generated table can be regenerated on its own.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,14 +31,3 @@ def integer_between(u: Column, low: int, high: int) -> Column:
     """Integer in [low, high] from a uniform draw."""
     return (F.lit(low) + F.floor(u * F.lit(high - low + 1))).cast("int")
 
-
-def choice(u: Column, values: Sequence[str], weights: Sequence[float]) -> Column:
-    """Categorical pick by cumulative weight."""
-    total = float(sum(weights)) or 1.0
-    expr = None
-    acc = 0.0
-    for v, w in zip(values[:-1], weights[:-1]):
-        acc += w / total
-        expr = F.when(u < F.lit(acc), F.lit(v)) if expr is None else expr.when(u < F.lit(acc), F.lit(v))
-    last = F.lit(values[-1])
-    return last if expr is None else expr.otherwise(last)

@@ -1,14 +1,15 @@
 """Synthetic landing feeds at any size, shaped after real ones.
 
-``profile_feeds`` measures a handful of shares and sizes from landed feeds
-(category mixes, accounts per customer, transactions per account, the
-busiest account's share, loan and bureau coverage, the delivery calendar).
-It aggregates in Spark and brings back only those few numbers and the
-category tables. ``generate_feeds`` then builds the five landed feeds at
-``scale`` times the profiled size entirely in Spark: ids are derived from a
-parent id and a position, every value is a hash-seeded draw (see
-``draws``), and the busiest account's rows are generated in bounded chunks
-spread over tasks, so no task holds a hot account alone.
+``profile_feeds`` measures landed feeds in Spark: how often each category
+occurs, how principals are spread per product, and a few sizes (accounts per
+customer, transactions per account, the busiest account's share, loan and
+bureau coverage, the delivery calendar). Categories and spreads stay small
+tables, which generated rows join, so none is too rare to occur.
+``generate_feeds`` then builds the five landed feeds at ``scale`` times the
+profiled size entirely in Spark: ids are derived from a parent id and a
+position, every value is a hash-seeded draw (see ``draws``), and the busiest
+account's rows are generated in bounded chunks spread over tasks, so no task
+holds a hot account alone.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from vaultline.synth.draws import choice, integer_between, normal, uniform
+from vaultline.synth.draws import integer_between, normal, uniform
 
 CHUNK_ROWS = 20_000
-MIN_SHARE = 0.001
+#: Slots that the range from 0 to 1 is cut into, to join draws with shares by an equal slot.
+SLOTS = 1024
 
 # Syllables that names are built from: every consonant followed by every vowel.
 _CONSONANTS = "bdfghklmnprstvxz"
@@ -38,82 +39,82 @@ class FeedProfile:
     txns_per_account: float
     busiest_account_share: float
     borrower_share: float
-    loans_per_borrower: float
+    most_loans: int
     reported_share: float
-    segment: list[tuple[str, float]]
-    state: list[tuple[str, float]]
-    account_status: list[tuple[str, float]]
-    txn_type: list[tuple[str, float]]
-    debit_channel: list[tuple[str, float]]
-    merchant_category: list[tuple[str, float]]
-    txn_status: list[tuple[str, float]]
-    product: list[tuple[str, float]]
+    shares: DataFrame  # per category of a column: the part of 0 to 1 that stands for it, and the slots it touches
+    principals: DataFrame  # per product: the thousandths of its principals, from a quantile sketch
     extracts: list[tuple[str, dt.datetime]]
     start: dt.date
     end: dt.date
 
 
-def _shares(df: DataFrame, column: str) -> list[tuple[str, float]]:
-    """Share of each value of ``column`` among non-NULL rows; values under 0.1% are left out as noise."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    total = counts.agg(F.sum("count")).scalar()
-    picked = counts.where(F.col("count") >= F.lit(MIN_SHARE) * total).orderBy(F.col("count").desc(), column)
-    rows = picked.collect()
-    n = sum(r["count"] for r in rows) or 1
-    return [(r[column], r["count"] / n) for r in rows]
+def category_counts(df: DataFrame, **columns: Column) -> DataFrame:
+    """How often each non-null value of the named columns occurs, in one pass over ``df``."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("column"), c.cast("string").alias("value")) for name, c in columns.items()])
+    return df.select(F.explode(pairs).alias("p")).where("p.value IS NOT NULL").groupBy("p.column", "p.value").count()
 
 
-def profile_feeds(silver: dict[str, DataFrame], landed_customers: DataFrame) -> FeedProfile:
-    """Measure shares and sizes from silver feeds; the customers' deliveries give the extract calendar."""
-    kept = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in silver.items()}
-    try:
-        return _profile(kept, landed_customers)
-    finally:
-        for v in kept.values():
-            v.unpersist()
+def shares_of(counts: DataFrame) -> DataFrame:
+    """Each column's categories side by side from 0 to 1, as wide as they are frequent, once per slot they touch."""
+    column = Window.partitionBy("column")
+    so_far = F.sum("count").over(column.orderBy(F.desc("count"), "value").rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("count").over(column)
+    placed = counts.select("column", "value", ((so_far - F.col("count")) / total).alias("low"), (so_far / total).alias("high"))
+    last = F.least(F.ceil(F.col("high") * SLOTS) - 1, F.lit(SLOTS - 1))
+    return placed.withColumn("slot", F.explode(F.sequence(F.floor(F.col("low") * SLOTS), F.greatest(last, F.floor(F.col("low") * SLOTS)))))
+
 
+def profile_feeds(silver: dict[str, DataFrame], landed_customers: DataFrame) -> FeedProfile:
+    """Measure silver feeds; the customers' deliveries give the extract calendar.
 
-def _profile(silver: dict[str, DataFrame], landed_customers: DataFrame) -> FeedProfile:
+    Small results are checkpointed, so that generating rows doesn't read the feeds again.
+    """
     cust, acct, txn = silver["customers"], silver["accounts"], silver["transactions"]
     loans, credit = silver["loans"], silver["credit_bureau"]
-    n_cust = cust.count()
-    n_acct = acct.count()
-    per_account = txn.groupBy("account_id").count()
-    n_txn = txn.count()
-    busiest = per_account.agg(F.max("count")).first()[0] or 0
-    borrowers = loans.select("customer_id").distinct().count()
-    reported = credit.select("customer_id").distinct().count()
-    span = txn.agg(F.min("txn_ts"), F.max("txn_ts")).first()
-    extracts = [
-        (r["file_name"], r["landed_at"])
-        for r in landed_customers.select("file_name", "landed_at").distinct().orderBy("landed_at").collect()
-    ]
+    debit = F.col("txn_type") == "debit"
+    per_borrower = loans.groupBy("customer_id").count()
+    counts = (
+        category_counts(cust, segment=F.col("segment"), state=F.col("state"))
+        .union(category_counts(acct, account_status=F.col("status")))
+        .union(category_counts(
+            txn, txn_type=F.col("txn_type"), debit_channel=F.when(debit, F.col("channel")),
+            merchant_category=F.col("merchant_category"), txn_status=F.col("status"),
+        ))
+        .union(category_counts(loans, product=F.col("product")))
+        .union(category_counts(per_borrower, loans_per_borrower=F.col("count")))
+    )
+    per_account = txn.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.min("txn_ts").alias("first"), F.max("txn_ts").alias("last"))
+    activity = per_account.agg(F.sum("n").alias("n"), F.max("n").alias("busiest"), F.min("first").alias("first"), F.max("last").alias("last")).first()
+    borrowers = per_borrower.agg(F.count(F.lit(1)).alias("n"), F.max("count").alias("most")).first()
+    extracts = landed_customers.select("file_name", "landed_at").distinct().orderBy("landed_at").collect()
+    n_cust, n_acct, n_txn, busiest = cust.count(), acct.count(), activity["n"] or 0, activity["busiest"] or 0
+    sketch, ranks = F.kll_sketch_agg_double(F.col("principal").cast("double")), [i / 1000 for i in range(1001)]
+    priced = loans.where("product IS NOT NULL AND principal IS NOT NULL").groupBy("product")
     return FeedProfile(
         customers=n_cust,
         accounts_per_customer=n_acct / max(n_cust, 1),
         txns_per_account=(n_txn - busiest) / max(n_acct - 1, 1),
         busiest_account_share=busiest / max(n_txn, 1),
-        borrower_share=borrowers / max(n_cust, 1),
-        loans_per_borrower=loans.count() / max(borrowers, 1),
-        reported_share=reported / max(n_cust, 1),
-        segment=_shares(cust, "segment"),
-        state=_shares(cust, "state"),
-        account_status=_shares(acct, "status"),
-        txn_type=_shares(txn, "txn_type"),
-        debit_channel=_shares(txn.where(F.col("txn_type") == "debit"), "channel"),
-        merchant_category=_shares(txn, "merchant_category"),
-        txn_status=_shares(txn, "status"),
-        product=_shares(loans, "product"),
-        extracts=extracts,
-        start=span[0].date() if span[0] else dt.date(2024, 1, 1),
-        end=span[1].date() if span[1] else dt.date(2025, 12, 31),
+        borrower_share=borrowers["n"] / max(n_cust, 1),
+        most_loans=borrowers["most"] or 1,
+        reported_share=credit.select("customer_id").distinct().count() / max(n_cust, 1),
+        shares=shares_of(counts).checkpoint(),
+        principals=priced.agg(F.kll_sketch_get_quantile_double(sketch, F.lit(ranks)).alias("spread")).checkpoint(),
+        extracts=[(r["file_name"], r["landed_at"]) for r in extracts],
+        start=activity["first"].date() if activity["first"] else dt.date(2024, 1, 1),
+        end=activity["last"].date() if activity["last"] else dt.date(2025, 12, 31),
     )
 
 
-def _pick(u: Column, shares: list[tuple[str, float]], default: str) -> Column:
-    if not shares:
-        return F.lit(default)
-    return choice(u, [v for v, _ in shares], [w for _, w in shares])
+def _with_category(df: DataFrame, profile: FeedProfile, column: str, name: str, u: Column, default: str) -> DataFrame:
+    """``df`` with ``name``: the category of ``column`` whose part of 0 to 1 holds the draw ``u``."""
+    mine = profile.shares.where(F.col("column") == column).select(
+        F.col("slot").alias("_slot"), F.col("low").alias("_low"), F.col("high").alias("_high"), F.col("value").alias("_value")
+    )
+    drawn = df.withColumn("_u", u).withColumn("_at", F.floor(F.col("_u") * SLOTS))
+    fits = (F.col("_at") == F.col("_slot")) & (F.col("_u") >= F.col("_low")) & (F.col("_u") < F.col("_high"))
+    found = drawn.join(mine, fits, "left").withColumn(name, F.coalesce("_value", F.lit(default)))
+    return found.drop("_u", "_at", "_slot", "_low", "_high", "_value")
 
 
 def _name(seed: int, stream: str, key: Column) -> Column:
@@ -160,10 +161,10 @@ def generate_feeds(spark: SparkSession, profile: FeedProfile, scale: float = 1.0
         F.format_string("C%09d", cid + 1).alias("customer_id"),
         _name(seed, "first", cid).alias("first_name"),
         _name(seed, "last", cid).alias("last_name"),
-        _pick(uniform(seed, "state", cid), profile.state, "CA").alias("state"),
         F.date_add(start, integer_between(uniform(seed, "signup", cid), 0, span_days)).alias("signup"),
-        _pick(uniform(seed, "segment", cid), profile.segment, "Retail").alias("segment"),
     )
+    customers = _with_category(customers, profile, "state", "state", uniform(seed, "state", cid), "CA")
+    customers = _with_category(customers, profile, "segment", "segment", uniform(seed, "segment", cid), "Retail")
     customers = customers.withColumn(
         "email",
         F.lower(F.concat_ws("", "first_name", F.lit("."), "last_name", (cid + 1).cast("string"), F.lit("@example.com"))),
@@ -188,9 +189,10 @@ def generate_feeds(spark: SparkSession, profile: FeedProfile, scale: float = 1.0
         .otherwise(F.when(first_type == "Checking", "Savings").otherwise("Checking"))
         .alias("account_type"),
         F.date_add("signup", integer_between(uniform(seed, "acct.open", aid), 0, 60)).alias("opened"),
-        _pick(uniform(seed, "acct.status", aid), profile.account_status, "Active").alias("status"),
         F.round(F.exp(F.lit(7.5) + F.lit(1.2) * normal(seed, "acct.bal", aid)), 2).alias("bal"),
     ).where(F.col("opened") <= end)
+    status = uniform(seed, "acct.status", F.col("acct_idx"))
+    accounts = _with_category(accounts, profile, "account_status", "status", status, "Active")
     acct_rows = _extract_rows(accounts, profile, "opened").select(
         "account_id", "customer_id", "account_type", F.date_format("opened", "yyyy-MM-dd").alias("open_date"),
         "status", _money(F.col("bal")).alias("balance"), "file_name", "landed_at",
@@ -227,8 +229,13 @@ def generate_feeds(spark: SparkSession, profile: FeedProfile, scale: float = 1.0
         F.unix_seconds(F.to_timestamp(F.col("opened")))
         + F.floor(uniform(seed, "txn.ts", tid) * (days_open + 1) * F.lit(86400) / F.lit(60)) * F.lit(60)
     )
-    txn_type = _pick(uniform(seed, "txn.type", tid), profile.txn_type, "debit")
-    debit = txn_type == "debit"
+    rows = rows.withColumn("tid", tid)
+    for column, name, default in (
+        ("txn_type", "txn_type", "debit"), ("debit_channel", "debit_channel", "card"),
+        ("merchant_category", "category", "grocery"), ("txn_status", "status", "posted"),
+    ):
+        rows = _with_category(rows, profile, column, name, uniform(seed, f"txn.{column}", tid), default)
+    debit = F.col("txn_type") == "debit"
     late = uniform(seed, "txn.late", tid)
     lag_days = F.when(late < 0.002, integer_between(uniform(seed, "txn.lag2", tid), 60, 200)).when(
         late < 0.022, integer_between(uniform(seed, "txn.lag", tid), 2, 30)
@@ -239,10 +246,10 @@ def generate_feeds(spark: SparkSession, profile: FeedProfile, scale: float = 1.0
         "account_id",
         F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("txn_ts"),
         _money(F.round(F.exp(F.lit(3.6) + F.lit(1.1) * normal(seed, "txn.amt", tid)), 2)).alias("amount"),
-        txn_type.alias("txn_type"),
-        F.when(debit, _pick(uniform(seed, "txn.channel", tid), profile.debit_channel, "card")).otherwise("ach").alias("channel"),
-        F.when(debit, _pick(uniform(seed, "txn.mcc", tid), profile.merchant_category, "grocery")).alias("merchant_category"),
-        _pick(uniform(seed, "txn.status", tid), profile.txn_status, "posted").alias("status"),
+        "txn_type",
+        F.when(debit, F.col("debit_channel")).otherwise("ach").alias("channel"),
+        F.when(debit, F.col("category")).alias("merchant_category"),
+        "status",
         F.when(F.to_date(ts) >= F.lit(dt.date(2025, 7, 1)), F.lit("USD")).alias("currency"),
         F.concat(F.lit("transactions_"), F.date_format(file_day, "yyyyMMdd"), F.lit(".csv")).alias("file_name"),
         (
@@ -253,19 +260,21 @@ def generate_feeds(spark: SparkSession, profile: FeedProfile, scale: float = 1.0
 
     lid_base = F.col("id")
     borrower = uniform(seed, "loan.has", lid_base) < F.lit(profile.borrower_share)
-    more, drawn = max(0.0, profile.loans_per_borrower - 1.0), uniform(seed, "loan.n", lid_base)
-    n_loans = F.when(drawn < F.lit(0.2 * more), 3).when(drawn < F.lit(0.8 * more), 2).otherwise(1)
-    loans = customers.where(borrower).select(
+    borrowers = _with_category(customers.where(borrower), profile, "loans_per_borrower", "n", uniform(seed, "loan.n", lid_base), "1")
+    loans = borrowers.select(
         F.col("id").alias("cust_idx"), "customer_id", "signup",
-        F.explode(F.sequence(F.lit(1), n_loans)).alias("k"),
+        F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("k"),
     )
-    lid = F.col("cust_idx") * 3 + F.col("k")
-    principal = integer_between(uniform(seed, "loan.principal", lid), 2, 40) * 1000
+    lid = F.col("cust_idx") * profile.most_loans + F.col("k")
+    loans = _with_category(loans, profile, "product", "product", uniform(seed, "loan.product", lid), "Personal")
+    loans = loans.join(profile.principals, "product", "left")
+    drawn = F.element_at("spread", integer_between(uniform(seed, "loan.principal", lid), 1, 1001))
+    principal = F.round(F.coalesce(drawn, F.lit(10_000.0))).cast("long")
     dpd_u = uniform(seed, "loan.dpd", lid)
     loans = loans.select(
         F.format_string("L%09d", lid).alias("loan_id"),
         "customer_id",
-        _pick(uniform(seed, "loan.product", lid), profile.product, "Personal").alias("product"),
+        "product",
         principal.cast("string").alias("principal"),
         F.format_number(F.lit(5.5) + uniform(seed, "loan.rate", lid) * F.lit(19.4), 2).alias("interest_rate"),
         F.date_add("signup", integer_between(uniform(seed, "loan.orig", lid), 0, 90)).alias("orig"),
