@@ -112,18 +112,19 @@ def normal(line):
     return " ".join(line.lower().split())
 
 
-def test_later_lines_go(odd, none):
+@pytest.mark.parametrize("least", [0, 20])
+def test_later_lines_go(odd, none, least):
     seen, want = set(), Counter()
     for _, (i, text) in sorted(enumerate(TEXTS), key=rank):
         kept = []
         for line in (text or "").split("\n"):
             known = normal(line) in seen
-            if normal(line):
+            if normal(line) and len(normal(line)) >= least:
                 seen.add(normal(line))
             if not known:
                 kept.append(line)
         want[i, "\n".join(kept)] += 1
-    rows = unit_dedup.deduplicated(odd).collect()
+    rows = unit_dedup.deduplicated(odd, least_chars=least).collect()
     assert Counter((r.doc_id, r.text or "") for r in rows) == want
     assert {r.doc_id: r.removed for r in rows}[9] == [(4, 4 + len(TEXTS[10][1].split("\n")[1]))]
     assert unit_dedup.deduplicated(none).count() == 0
@@ -131,7 +132,7 @@ def test_later_lines_go(odd, none):
 
 def test_later_short_lines_go(store):
     docs = store("documents", [(1, "Home\n\n\u4e00\u4e8c\u4e09\na"), (2, "home\n\n\u4e00\u4e8c\u4e09\nRead more\nb"), (3, "read  more")], "doc_id long, text string")
-    left = {r.doc_id: (r.text, r.n_units, r.n_removed) for r in unit_dedup.deduplicated(docs).collect()}
+    left = {r.doc_id: (r.text, r.n_units, r.n_removed) for r in unit_dedup.deduplicated(docs, least_chars=0).collect()}
     assert left == {1: ("Home\n\n\u4e00\u4e8c\u4e09\na", 3, 0), 2: ("\nRead more\nb", 4, 2), 3: ("", 1, 1)}
 
 

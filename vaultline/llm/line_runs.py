@@ -1,15 +1,18 @@
 """Line dedup by winnowing: repeated runs of lines are found through sparse fingerprints and deleted.
 
 A run is a few lines, or fewer if they are long: one long line is a run of its
-own. Every run holds a window of short line sequences, and the least hash in
-that window is its fingerprint; equal runs have equal fingerprints. Fingerprints that occur once are dropped. From the places of the
-others, matches extend both ways: each run around such a place is compared
-whole, its earliest occurrence in the corpus stays, and the lines of later ones
+own. Of the short line sequences in a run, the one with the least hash is its
+fingerprint, so equal runs have equal fingerprints and neighbouring runs mostly
+share theirs. Only these minima are stored and joined. Around the places of
+those that occur again, matches extend both ways over the runs that hold the
+place: the earliest occurrence of each run stays, and the lines of later ones
 are deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +26,26 @@ SEQUENCE = 2
 ENOUGH = 300
 #: A word counts as so many characters at least, the space after it included.
 WORD = 6
-_RUNS = pa.list_(pa.struct([("mark", pa.binary()), ("at", pa.int32()), ("lines", pa.list_(pa.int32())), ("run", pa.binary())]))
+LINES = "array<struct<line:int,size:int,digest:binary>>"
+_LINES = pa.list_(pa.struct([("line", pa.int32()), ("size", pa.int32()), ("digest", pa.binary())]))
+_MARKS = pa.list_(pa.struct([("mark", pa.binary()), ("at", pa.int32())]))
+_RUNS = pa.list_(pa.struct([("lines", pa.list_(pa.int32())), ("run", pa.binary())]))
+
+
+def measured(text: str | None) -> list[dict]:
+    """Number, size and digest of each non-blank line."""
+    lines = [(n, line) for n, line in enumerate(map(normal, (text or "").split("\n"))) if line]
+    return [{"line": n, "size": max(len(x) + 1, WORD * (x.count(" ") + 1)), "digest": digest(x.encode())} for n, x in lines]
 
 
-def runs(text: str | None, run: int, sequence: int, enough: int) -> list[dict]:
-    """Each run of non-blank lines: its fingerprint and that one's place, its line numbers and its digest.
+def fingerprints(lines: list[dict], run: int, sequence: int, enough: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Each run as its first and last line (exclusive), with place and hash of its fingerprint.
 
     Runs have ``run`` lines, or fewer of ``enough`` characters together. Those
     that shorter runs inside them cover are left out, as they add nothing.
     """
-    lines = [(n, line) for n, line in enumerate(map(normal, (text or "").split("\n"))) if line]
-    digests = [digest(line.encode()) for _, line in lines]
-    sizes = [max(len(line) + 1, WORD * (line.count(" ") + 1)) for _, line in lines]
+    sizes, digests = [x["size"] for x in lines], [x["digest"] for x in lines]
     marks = [[digest(b"".join(digests[i : i + n])) for i in range(len(lines) - n + 1)] for n in range(1, sequence + 1)]
-    found = []
     for i in range(len(lines)):
         for end in range(i + 1, min(i + run, len(lines)) + 1):
             size = sum(sizes[i:end])
@@ -44,9 +53,7 @@ def runs(text: str | None, run: int, sequence: int, enough: int) -> list[dict]:
                 continue
             wide = min(sequence, end - i)
             least = min(range(i, end - wide + 1), key=lambda k: (marks[wide - 1][k], -k))
-            whole = digest(b"".join(digests[i:end]))
-            found.append({"mark": marks[wide - 1][least], "at": least, "lines": [n for n, _ in lines[i:end]], "run": whole})
-    return found
+            yield i, end, least, marks[wide - 1][least]
 
 
 def deduplicated(
@@ -62,21 +69,38 @@ def deduplicated(
     empty table gives an empty result.
     """
 
-    @F.arrow_udf("array<struct<mark:binary,at:int,lines:array<int>,run:binary>>")
-    def found(texts: pa.Array) -> pa.Array:
-        return pa.array([runs(t.as_py(), run, sequence, enough) for t in texts], _RUNS)
+    @F.arrow_udf(LINES)
+    def lines_of(texts: pa.Array) -> pa.Array:
+        return pa.array([measured(t.as_py()) for t in texts], _LINES)
+
+    @F.arrow_udf("array<struct<mark:binary,at:int>>")
+    def minima(lines: pa.Array) -> pa.Array:
+        found = [{(mark, at) for *_, at, mark in fingerprints(x.as_py(), run, sequence, enough)} for x in lines]
+        return pa.array([[{"mark": mark, "at": at} for mark, at in some] for some in found], _MARKS)
+
+    @F.arrow_udf("array<struct<lines:array<int>,run:binary>>")
+    def around(lines: pa.Array, marks: pa.Array) -> pa.Array:
+        """The runs whose fingerprint is one of the given places."""
+        out = []
+        for some, again in zip(lines, marks, strict=True):
+            some, places = some.as_py(), {(m["mark"], m["at"]) for m in again.as_py()}
+            runs = [some[i:end] for i, end, at, mark in fingerprints(some, run, sequence, enough) if (mark, at) in places]
+            out.append([{"lines": [x["line"] for x in r], "run": digest(b"".join(x["digest"] for x in r))} for r in runs])
+        return pa.array(out, _RUNS)
 
     rows = numbered(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")))
-    each = stored(rows.select(ROW, "id", F.explode(found("text")).alias("r")).select(ROW, "id", "r.*"), "line-runs")
-
-    marks = each.select(ROW, "at", "mark").distinct()
+    lines = stored(rows.select(ROW, "id", lines_of("text").alias("l")), "line-digests")
+    marks = stored(lines.select(ROW, F.explode(minima("l")).alias("m")).select(ROW, "m.*"), "line-minima")
     once = marks.groupBy("mark").agg(F.count("*").alias("n"), F.min(ROW).alias(ROW), F.min("at").alias("at")).where("n = 1")
-    repeated = each.join(once.select(ROW, "at", "mark"), [ROW, "at", "mark"], "left_anti")
+    repeated = marks.join(once.select(ROW, "at", "mark"), [ROW, "at", "mark"], "left_anti")
+    places = repeated.groupBy(ROW).agg(F.collect_list(F.struct("mark", "at")).alias("marks")).hint("merge")
+    extended = lines.join(places, ROW).select(ROW, "id", F.explode(around("l", "marks")).alias("r")).select(ROW, "id", "r.*")
+    runs = stored(extended, "repeated-runs")
 
     first_line = F.element_at("lines", 1).alias("line")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", ROW, first_line)
-    firsts = repeated.groupBy("run").agg(F.min(place).alias("first")).select("run", f"first.{ROW}", "first.line")
-    later = repeated.select(ROW, "run", "lines", first_line).join(firsts, [ROW, "line", "run"], "left_anti")
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first")).select("run", f"first.{ROW}", "first.line")
+    later = runs.select(ROW, "run", "lines", first_line).join(firsts, [ROW, "line", "run"], "left_anti")
     gone = later.groupBy(ROW).agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("gone"))
     gone = stored(gone, "later-runs").hint("merge")  # the list grows with the corpus, so it is never broadcast
     out = rows.join(gone, ROW, "left").withColumn("cut", without_lines(F.col("text"), F.col("gone")))

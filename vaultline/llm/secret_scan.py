@@ -2,8 +2,8 @@
 
 A blob is a text under the SHA-256 of its bytes, however many paths or versions
 hold it. The ledger remembers which blobs were scanned with which version of
-the rules; a run scans only pairs it lacks and then joins findings back to all
-paths. New texts are scanned where they are read; what is joined to tell them
+the rules; a run scans one copy of each blob it lacks and then joins findings
+back to all paths. New texts are scanned where they are read; what is joined to tell them
 from known ones is the shorter list of the two.
 """
 
@@ -65,24 +65,26 @@ class Ledger:
 
         Null counts as an empty text, in which nothing is found. A run that stops
         before its write ends leaves the ledger as it was, and the next one scans
-        the same blobs. Ids may repeat or be null; other columns are ignored.
+        the same blobs. Ids may repeat or be null; other columns are ignored, and an
+        empty table gives an empty result.
         """
         rows = numbered(docs.select(F.col(f"`{id_col}`").alias("id"), as_bytes(text_col).alias("text")))
         rows = rows.withColumn("blob", F.unhex(F.sha2("text", 256)))
         paths = stored(rows.select(ROW, "id", "blob"), "blob-paths")
         seen = self.read().where(F.col("version") == version).select("blob")
-        known = stored(paths.join(seen, "blob", "left_semi").select(ROW), "known-blobs")
-        if 2 * known.count() > paths.count():
-            new = rows.join(paths.join(seen, "blob", "left_anti").select(ROW), ROW, "left_semi")
+        firsts = paths.join(seen, "blob", "left_anti").groupBy("blob").agg(F.min(ROW).alias(ROW))
+        unseen = stored(firsts.select(ROW), "unseen-blobs")
+        if 2 * unseen.count() < paths.count():
+            new = rows.join(unseen, ROW, "left_semi")
         else:
-            new = rows.join(known, ROW, "left_anti")
+            new = rows.join(paths.select(ROW).join(unseen, ROW, "left_anti"), ROW, "left_anti")
 
         @F.arrow_udf(SPANS)
         def spans(texts: pa.Array) -> pa.Array:
             return pa.array([secrets_in(t.as_py()) for t in texts], _SPANS)
 
         scanned = new.select("blob", F.lit(version).alias("version"), spans("text").alias("spans"))
-        scanned.dropDuplicates(["blob"]).write.mode("append").parquet(self.path)
+        scanned.write.mode("append").parquet(self.path)
         found = self.read().where((F.col("version") == version) & (F.size("spans") > 0)).select("blob", "spans")
         return paths.join(found, "blob", "left").select(
             F.col("id").alias(id_col), F.coalesce("spans", F.array().cast(SPANS)).alias("spans")

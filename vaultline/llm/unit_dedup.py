@@ -14,28 +14,32 @@ from pyspark.sql import functions as F
 from vaultline.llm.lines import digest, normal, without_lines
 from vaultline.llm.rows import ROW, numbered, stored, table
 
+#: Shorter lines, such as headings and stock phrases, repeat in texts that share nothing else; 0 compares all.
+LEAST_CHARS = 100
 _UNIT = pa.list_(pa.struct([("line", pa.int32()), ("digest", pa.binary())]))
 
 
-def units(text: str | None) -> list[dict]:
-    """Number and digest of each non-blank line."""
+def units(text: str | None, least_chars: int) -> list[dict]:
+    """Number and digest of each non-blank line with enough characters."""
     normals = enumerate(map(normal, (text or "").split("\n")))
-    return [{"line": n, "digest": digest(line.encode())} for n, line in normals if line]
+    return [{"line": n, "digest": digest(line.encode())} for n, line in normals if line and len(line) >= least_chars]
 
 
-def deduplicated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deduplicated(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS
+) -> DataFrame:
     """Per row of ``docs``: id, ``text`` without repeated lines, ``n_units``, ``n_removed`` and ``removed`` spans.
 
     Lines count as equal in any case and spacing. Occurrences rank by id, then by
     place in the document, rows without an id last; repeated rows keep the first.
-    Short lines such as headings count like any other; only blank ones always
-    stay. Spans are characters of the original text. A null text stays null; an
+    Lines of fewer than ``least_chars`` characters, single spaces counted, always
+    stay and are no units; blank ones never are. Spans are characters of the original text. A null text stays null; an
     empty table gives an empty result.
     """
 
     @F.arrow_udf("array<struct<line:int,digest:binary>>")
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([units(t.as_py()) for t in texts], _UNIT)
+        return pa.array([units(t.as_py(), least_chars) for t in texts], _UNIT)
 
     rows = numbered(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")))
     lines = stored(rows.select(ROW, "id", found("text").alias("units")), "line-units")
