@@ -2,15 +2,14 @@
 
 Each task builds a suffix array of its shard's words, down to the depth of a
 window, and binary-searches the windows that start at every word of every
-benchmark item. Overlapping hits along the same diagonal join into the longest
-verbatim matches, with their place in the document and in the item. Words that
+benchmark item. Hits at consecutive words of both join into the longest verbatim
+matches, with their place in the document and in the item. Words that
 no benchmark item has end a suffix, so only text that could match is sorted.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,36 +18,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm.byte_blocks import blocks, flat, words
-from vaultline.llm.rows import ROW, as_bytes, numbered, table, without_rows
+from vaultline.llm.rows import ROW, as_bytes, numbered, stored, table, without_rows
 
 WINDOW = 10
-ITEMS_AT_ONCE = 50_000
+ITEM_BYTES = 1 << 24
 MATCH = "array<struct<item:string, doc_word:int, item_word:int, words:int>>"
 
 
 class TestSuffixes:
-    """The distinct windows of a set of items, as sorted-key queries, and where each occurs."""
+    """The distinct windows of a set of items, as sorted-key queries, and where each item has them."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         hashes, at = words(*flat(pa.array([(text or "").encode() for _, text in items], pa.binary())))
         self.names, self.window = [name for name, _ in items], window
         self.vocabulary = np.unique(hashes)
         ids = np.searchsorted(self.vocabulary, hashes).astype(np.int64) + 1
-        places: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
+        known: dict[tuple[int, ...], int] = {}
+        #: Each item's windows in order, and per window its first place in each item that has it.
+        self.of_item: list[list[int]] = []
+        self.first: list[dict[int, int]] = []
         for item, (s, e) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)):
             text = ids[s:e].tolist()
-            for i in range(max(1, len(text) - window + 1) if text else 0):
-                places[tuple(text[i : i + window])].append((item, i))
-        self.sizes = np.array([len(w) for w in places], np.int64)
+            starts = range(max(1, len(text) - window + 1) if text else 0)
+            self.of_item.append([known.setdefault(tuple(text[i : i + window]), len(known)) for i in starts])
+            self.first += [{} for _ in range(len(known) - len(self.first))]
+            for i, w in enumerate(self.of_item[-1]):
+                self.first[w].setdefault(item, i)
+        self.sizes = np.array([len(w) for w in known], np.int64)
         self.least, self.most = (
-            suffix_keys(np.array([(*w, *[pad] * (window - len(w))) for w in places], np.int64).reshape(-1, window))
+            suffix_keys(np.array([(*w, *[pad] * (window - len(w))) for w in known], np.int64).reshape(-1, window))
             for pad in (0, (1 << 32) - 1)
         )
-        self.first = np.cumsum([0, *map(len, places.values())])
-        self.places = np.array([p for found in places.values() for p in found], np.int64).reshape(-1, 2)
+
+    def chained(self, windows: np.ndarray, where: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Hits by place in the shard, joined per item: (place, item, item's word, words) of each match.
+
+        A match goes on while the next word starts the item's next window. Hits that
+        share an item are followed one by one, not in pairs with all its places.
+        """
+        going: dict[int, list[int]] = {}
+
+        def match(item: int) -> tuple[int, int, int, int]:
+            last, at, start = going[item]
+            begun = at - (last - start)
+            return start, item, begun, last - start + int(self.sizes[self.of_item[item][at]])
+
+        for w, place in zip(windows.tolist(), where.tolist(), strict=True):
+            for item, first in self.first[w].items():
+                if item in going:
+                    last, at, start = going[item]
+                    if place == last + 1 and self.of_item[item][at + 1 : at + 2] == [w]:
+                        going[item] = [place, at + 1, start]
+                        continue
+                    yield match(item)
+                going[item] = [place, first, place]
+        yield from map(match, going)
 
     def matches(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word counts of a shard's texts, and (text, word, item, item's word, words) of each maximal match."""
+        """Word counts of a shard's texts, and (text, word, item, item's word, words) of each match."""
         hashes, first_word = words(data, at)
         counts = np.diff(first_word)
         none = np.empty((0, 5), np.int64)
@@ -71,20 +98,11 @@ class TestSuffixes:
         if not len(hits):
             return counts, none
         where = suffixes[np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(hits))]
-        uses = np.diff(self.first)[hits]
-        which = np.repeat(self.first[hits] - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())
-        where, size = np.repeat(where, uses), np.repeat(self.sizes[hits], uses)
-        item, item_word = self.places[which].T
-        text = text_of[np.searchsorted(at_word, where)]
-        order = np.lexsort((where, where - item_word, item))
-        where, size, item, item_word, text = (x[order] for x in (where, size, item, item_word, text))
-        new = np.ones(len(where), bool)  # a match goes on while the next word of both also starts a hit
-        new[1:] = (item[1:] != item[:-1]) | (where[1:] != where[:-1] + 1) | (item_word[1:] != item_word[:-1] + 1)
-        starts = np.flatnonzero(new)
-        length = np.diff(np.append(starts, len(where))) + size[starts] - 1
-        doc_word = where - text - first_word[text]
-        found = np.stack([text[starts], doc_word[starts], item[starts], item_word[starts], length], 1)
-        return counts, found[np.argsort(found[:, 0], kind="stable")]
+        order = np.argsort(where, kind="stable")
+        found = np.array(list(self.chained(hits[order], where[order])), np.int64)
+        place, item, item_word, length = found[np.argsort(found[:, 0], kind="stable")].T
+        text = text_of[np.searchsorted(at_word, place)]
+        return counts, np.stack([text, place - text - first_word[text], item, item_word, length], 1)
 
 
 def suffix_keys(ids: np.ndarray) -> np.ndarray:
@@ -92,17 +110,6 @@ def suffix_keys(ids: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(ids.astype(">u4")).view(f"S{4 * ids.shape[1]}").ravel()
 
 
-def _batches(rows: Iterable, size: int) -> Iterator[list]:
-    some: list = []
-    for row in rows:
-        some.append(row)
-        if len(some) == size:
-            yield some
-            some = []
-    if some:
-        yield some
-
-
 def matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -116,14 +123,20 @@ def matches(
 
     A match has at least ``window`` words, or all words of a shorter item. Null
     and empty texts have no words and match nothing; an item without an id is
-    matched and named null. The benchmark is searched in blocks of items, so its
-    size doesn't matter to a task's memory. Empty tables give no matches or rows.
+    matched and named null. Items go out in blocks of about ITEM_BYTES, one after
+    another, so that neither the driver nor a task holds the whole benchmark. Where
+    an item repeats itself, a match may come in parts. Empty tables give no matches
+    or rows.
     """
     rows = numbered(docs.select(F.col(f"`{id_col}`").alias("id"), as_bytes(text_col).alias("text")))
-    items = benchmark.select(F.col(f"`{item_col}`").cast("string"), F.col(f"`{item_text_col}`"))
+    items = benchmark.select(F.col(f"`{item_col}`").cast("string").alias("item"), F.col(f"`{item_text_col}`").alias("text"))
+
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = max(1, -(-size // ITEM_BYTES))
 
-    def scanned(some: list) -> DataFrame:
-        block = docs.sparkSession.sparkContext.broadcast(TestSuffixes([tuple(x) for x in some], window))
+    def scanned(number: int) -> DataFrame:
+        mine = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == number)
+        block = docs.sparkSession.sparkContext.broadcast(TestSuffixes([tuple(x) for x in mine.collect()], window))
 
         @F.arrow_udf(f"n_words long, matches {MATCH}")
         def search(texts: pa.Array) -> pa.Array:
@@ -136,9 +149,13 @@ def matches(
                 found += [named[s:e] for s, e in zip(by_text[:-1], by_text[1:], strict=True)]
             return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(found, _MATCHES)], ["n_words", "matches"])
 
-        return rows.select(ROW, "id", search("text").alias("x")).select(ROW, "id", "x.n_words", "x.matches")
+        found = rows.select(ROW, "id", search("text").alias("x")).select(ROW, "id", "x.n_words", "x.matches")
+        if n_blocks > 1:
+            found = stored(found, "benchmark-matches")
+            block.destroy()
+        return found
 
-    found = [scanned(some) for some in _batches(items.toLocalIterator(), ITEMS_AT_ONCE)] or [scanned([])]
+    found = [scanned(number) for number in range(n_blocks)]
     if len(found) > 1:
         every = reduce(DataFrame.union, found).groupBy(ROW, "id")
         found = [every.agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))]

@@ -2,30 +2,31 @@
 
 One classifier reads the text: frequencies of letter groups and repeated words.
 The other reads what is known of the page beside its words: language, source,
-length and layout. Starting from labelled documents, each labels the unlabelled
-ones that it is surest of for the other to learn from, over a few rounds. Held
-out labels then calibrate both scores into one probability for every document.
+length and layout. Starting from labelled documents, each scores the whole corpus
+and labels unlabelled documents that it is sure of for the other to learn from,
+over a few rounds. Held out labels then calibrate both scores into one
+probability for every document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.llm.byte_blocks import flat, words
 from vaultline.llm.rows import ROW, as_bytes, numbered, stored, table, without_rows
 
-#: About so many labelled documents to learn from (a rare class adds up to half as many), and unlabelled ones to exchange.
+#: About so many labelled documents to learn from (a rare class adds up to half as many).
 LABELLED_ROWS = 10_000
-POOL_ROWS = 10_000
 ROUNDS = 3
-#: Share of the pool that each view labels in a round, its surest cases first.
-EXCHANGED = 0.1
+#: In each round, every document is scored; so many of those that a view is surer of than SURE teach the other.
+TAUGHT_ROWS = 1_000
 SURE = 0.95
 HELD_OUT = 5
 KEEP_FROM = 0.5
@@ -103,20 +104,17 @@ def page_view(data: np.ndarray, at: np.ndarray, lang: list, source: list) -> np.
     return np.hstack([np.stack(layout, 1), kinds]).astype(np.float32)
 
 
-def co_train(views: list[np.ndarray], label: np.ndarray, pool: list[np.ndarray]) -> list[Linear]:
-    """A classifier for each of two views; each round, what one is sure of in the pool becomes a label for the other."""
-    given: list[dict[int, int]] = [{}, {}]
-    for _ in range(ROUNDS + 1):
-        models = []
-        for view, extra in enumerate(given):
-            rows = list(extra)
-            x = np.vstack([views[view], pool[view][rows]])
-            models.append(fit(x, np.concatenate([label, np.array([extra[r] for r in rows], label.dtype)])))
-        for view, model in enumerate(models):
-            p = sigmoid(model.logit(pool[view]))
-            sure = np.maximum(p, 1 - p)
-            best = np.argsort(-sure, kind="stable")[: int(len(p) * EXCHANGED)]
-            given[1 - view].update({int(r): int(p[r] > 0.5) for r in best if sure[r] >= SURE})
+def co_train(views: list[np.ndarray], label: np.ndarray, sure_cases: Callable[[list[Linear], int], list]) -> list[Linear]:
+    """A classifier for each of two views; each round, what one is sure of becomes labels for the other.
+
+    ``sure_cases`` gives, for both models and a round, each view's new rows and labels.
+    """
+    views, labels = list(views), [label, label]
+    for number in range(ROUNDS + 1):
+        models = [fit(x, y) for x, y in zip(views, labels, strict=True)]
+        if number < ROUNDS:
+            for view, (x, y) in enumerate(sure_cases(models, number)):
+                views[view], labels[view] = np.vstack([views[view], x]), np.concatenate([labels[view], y])
     return models
 
 
@@ -135,18 +133,17 @@ class Classifier:
 
 
 def sampled(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> tuple[DataFrame, float]:
-    """Ids and labels (null: none) of some labelled and other documents, chosen by hash, and the share of good labels.
+    """Ids and labels of some labelled documents, chosen by hash, and the share of good labels.
 
     Of each class, LABELLED_ROWS / 2 documents are in it, or all if there are fewer.
     """
     known = labels.where(F.col(f"`{label_col}`").isNotNull()).groupBy(F.col(f"`{id_col}`").alias("id"))
     known = known.agg(F.min(f"`{label_col}`").cast("int").alias("label"))
-    ids = docs.select(F.col(f"`{id_col}`").alias("id")).where("id IS NOT NULL").distinct().join(known, "id", "left")
-    n = ids.agg(F.count("label").alias("labelled"), F.count_if(F.col("label") == 1).alias("good"), F.count("*").alias("every")).first()
+    ids = docs.select(F.col(f"`{id_col}`").alias("id")).distinct().join(known, "id")
+    n = ids.agg(F.count("*").alias("labelled"), F.count_if(F.col("label") == 1).alias("good")).first()
     pick = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     good, bad = (LABELLED_ROWS / max(min(n.labelled, 2 * of_class), 1) for of_class in (n.good, n.labelled - n.good))
-    share = F.when(F.col("label").isNull(), POOL_ROWS / max(n.every - n.labelled, 1)).when(F.col("label") == 1, good).otherwise(bad)
-    return ids.where(pick < share), n.good / max(n.labelled, 1)
+    return ids.where(pick < F.when(F.col("label") == 1, good).otherwise(bad)), n.good / max(n.labelled, 1)
 
 
 def views_of(text: pa.Array, lang: pa.Array, source: pa.Array):
@@ -181,18 +178,47 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     if not 0 < good < 1:
         return None
     sample = stored(sample, "quality-sample")
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), as_bytes(text_col).alias("text"), "lang", "source")
-    rows = rows.join(F.broadcast(sample), "id").select("id", "label", features("text", "lang", "source").alias("x"))
+    every = docs.select(F.col(f"`{id_col}`").alias("id"), as_bytes(text_col).alias("text"), "lang", "source")
+    rows = every.join(F.broadcast(sample), "id").select("id", "label", features("text", "lang", "source").alias("x"))
     found = rows.select("id", "label", "x.*").toPandas().sort_values("id", kind="stable")
-    views = [np.stack([np.frombuffer(x, "<f2") for x in found[c]]).astype(np.float32) for c in ("text", "page")]
+    views = [unpacked(found[c]) for c in ("text", "page")]
     label = found["label"].to_numpy(np.float64)
     learn, held = held_out(label)
-    pool = np.flatnonzero(np.isnan(label))
-    models = co_train([v[learn] for v in views], label[learn], [v[pool] for v in views])
+    labelled = labels.where(F.col(f"`{label_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"))
+
+    def sure_cases(models: list[Linear], number: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Unlabelled documents from the whole corpus that one view is sure of, as rows of the other view."""
+
+        @F.arrow_udf("array<struct<view:int,label:double,x:binary>>")
+        def taught(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
+            out = []
+            for both in views_of(text, lang, source):
+                p = [sigmoid(m.logit(v)) for m, v in zip(models, both, strict=True)]
+                out += [
+                    [{"view": 1 - k, "label": float(p[k][i] > 0.5), "x": both[1 - k][i].astype("<f2").tobytes()}
+                     for k in (0, 1) if max(p[k][i], 1 - p[k][i]) >= SURE]
+                    for i in range(len(both[0]))
+                ]
+            return pa.array(out, pa.list_(pa.struct([("view", pa.int32()), ("label", pa.float64()), ("x", pa.binary())])))
+
+        new = every.select("id", F.explode(taught("text", "lang", "source")).alias("t")).select("id", "t.*")
+        drawn = Window.partitionBy("view", "label").orderBy(F.xxhash64("id", F.lit(number)), "x")
+        new = new.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= TAUGHT_ROWS // 2)
+        new = new.join(labelled, "id", "left_anti").toPandas().sort_values(["view", "label", "n"])
+        each = [new[new["view"] == view] for view in (0, 1)]
+        return [(unpacked(some["x"], views[view].shape[1]), some["label"].to_numpy(np.float64)) for view, some in enumerate(each)]
+
+    models = co_train([v[learn] for v in views], label[learn], sure_cases)
     logits = np.stack([m.logit(v[held]) for m, v in zip(models, views, strict=True)], 1)
     return Classifier(models, fit(logits, label[held], decay=1e-2), float(np.log(good / (1 - good))))
 
 
+def unpacked(rows: Iterable[bytes], width: int = 0) -> np.ndarray:
+    """Feature rows from half-precision bytes."""
+    found = [np.frombuffer(x, "<f2") for x in rows]
+    return np.stack(found).astype(np.float32) if found else np.empty((0, width), np.float32)
+
+
 def scored(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
     """Per row of ``docs``: row number, id, ``text_score``, ``page_score``, ``score`` and ``kept``.
 
