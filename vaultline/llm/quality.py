@@ -28,6 +28,8 @@ ROUNDS = 3
 #: In each round, every document is scored; so many of those that a view is surer of than SURE teach the other.
 TAUGHT_ROWS = 1_000
 SURE = 0.95
+#: They are drawn in so many groups, by a hash of the id, which spreads the draw over tasks.
+DRAWS = 100
 HELD_OUT = 5
 KEEP_FROM = 0.5
 TRIGRAMS = 512
@@ -202,9 +204,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             return pa.array(out, pa.list_(pa.struct([("view", pa.int32()), ("label", pa.float64()), ("x", pa.binary())])))
 
         new = every.select("id", F.explode(taught("text", "lang", "source")).alias("t")).select("id", "t.*")
-        drawn = Window.partitionBy("view", "label").orderBy(F.xxhash64("id", F.lit(number)), "x")
-        new = new.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= TAUGHT_ROWS // 2)
-        new = new.join(labelled, "id", "left_anti").toPandas().sort_values(["view", "label", "n"])
+        new = new.withColumn("h", F.xxhash64("id", F.lit(number)))
+        drawn = Window.partitionBy("view", "label", F.pmod("h", F.lit(DRAWS))).orderBy("h", "x")
+        new = new.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= TAUGHT_ROWS // 2 // DRAWS)
+        new = new.join(labelled, "id", "left_anti").toPandas().sort_values(["view", "label", "h", "x"])
         each = [new[new["view"] == view] for view in (0, 1)]
         return [(unpacked(some["x"], views[view].shape[1]), some["label"].to_numpy(np.float64)) for view, some in enumerate(each)]
 

@@ -72,12 +72,13 @@ class Ledger:
         rows = rows.withColumn("blob", F.unhex(F.sha2("text", 256)))
         paths = stored(rows.select(ROW, "id", "blob"), "blob-paths")
         seen = self.read().where(F.col("version") == version).select("blob")
-        firsts = paths.join(seen, "blob", "left_anti").groupBy("blob").agg(F.min(ROW).alias(ROW))
+        firsts = paths.groupBy("blob").agg(F.min(ROW).alias(ROW)).join(seen, "blob", "left_anti")
         unseen = stored(firsts.select(ROW), "unseen-blobs")
         if 2 * unseen.count() < paths.count():
             new = rows.join(unseen, ROW, "left_semi")
         else:
-            new = rows.join(paths.select(ROW).join(unseen, ROW, "left_anti"), ROW, "left_anti")
+            others = stored(paths.select(ROW).join(unseen, ROW, "left_anti"), "other-copies")
+            new = rows.join(others, ROW, "left_anti")
 
         @F.arrow_udf(SPANS)
         def spans(texts: pa.Array) -> pa.Array:
