@@ -30,8 +30,10 @@ from vaultline.plans.dashboard import refresh_dashboard
 from vaultline.plans.erasure import erase_customers
 from vaultline.plans.pipeline import BRONZE, GOLD, MARTS, SILVER, Batch, quarantine_name, table_feed_run
 from vaultline.plans.repair import repair_rejected
+from vaultline.plans.sharing import SHARED, share
 from vaultline.plans.silver import prepare, quarantine_state, silver_state
-from vaultline.sources.landing import INGEST_TS, latest_delivery, read_csv_landing, to_bronze
+from vaultline.plans.withdrawal import withdraw
+from vaultline.sources.landing import INGEST_TS, SOURCE_FILE, latest_delivery, read_csv_landing, to_bronze
 from vaultline.spec import (
     ACCOUNTS,
     BRANCHES,
@@ -69,6 +71,10 @@ LATE_HOURS = 48
 # look-back behind the high-water mark of the watermark load.
 REPLAY_STEP = 32
 WATERMARK_LOOKBACK = dt.timedelta(days=30)
+# Deliveries of so many days before the newest landing date are withdrawn, and
+# the stand-in for the secret that a caller gives to the shareable copy.
+WITHDRAWN_DAYS = 7
+EXAMPLE_SECRET = "example-secret"
 # Synthetic feeds: size relative to the profiled feeds, and the seed.
 SYNTH_SCALE = 1.0
 SYNTH_SEED = 42
@@ -592,6 +598,25 @@ def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
     return erase_customers(store, store.read(SILVER, "customers").join(present, "customer_id", "left_anti"))[0]
 
 
+def withdraw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load transactions, then take the week before the newest landing date out again; every transaction changed."""
+    batch = Batch(spark, new_store(spark, "withdrawal"), [TRANSACTIONS])
+    feeds = landed_feeds(spark, folder, [TRANSACTIONS])
+    batch.bronze(feeds)
+    batch.silver(feeds)
+    bronze = batch.store.read(BRONZE, "transactions")
+    last = bronze.agg(F.max(F.to_date(INGEST_TS))).scalar()
+    week = F.to_date(INGEST_TS).between(F.date_sub(last, WITHDRAWN_DAYS), F.date_sub(last, 1))
+    return withdraw(batch.store, TRANSACTIONS, bronze.where(week).select(SOURCE_FILE, INGEST_TS).distinct(), _now())
+
+
+def shareable_copy(spark: SparkSession, folder: str, secret: str = EXAMPLE_SECRET) -> DataFrame:
+    """Write the silver tables without names, emails and original ids; returns the copy of transactions."""
+    store = new_store(spark, "shareable")
+    share(store, {s.name: silver(spark, folder, s.name) for s in FILE_FEEDS}, secret)
+    return store.read(SHARED, "transactions")
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the marts, then refresh the six dashboard tiles from them; size and total of each tile."""
     batch = _gold_job(spark, folder, "dashboard", FILE_FEEDS, MARTS)
