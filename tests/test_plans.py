@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vaultline import jobs
+from vaultline.plans import marts
 from vaultline.plans.silver import prepare
 from vaultline.sources.landing import to_bronze
 from vaultline.spec import TRANSACTIONS
@@ -54,3 +55,9 @@ def test_validity_is_checked_in_compiled_code(spark, tiny):
             assert "*(1) Filter" in _plan(rows)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_repeated_accounts_are_never_sent_whole_to_every_task(spark, tiny):
+    accounts, transactions = (jobs.silver(spark, tiny, name) for name in ("accounts", "transactions"))
+    plan = _plan(marts.transactions_with_owner(transactions, accounts))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

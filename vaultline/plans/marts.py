@@ -187,11 +187,13 @@ def transactions_with_owner(transactions: DataFrame, accounts: DataFrame) -> Dat
     """Every transaction of a known account with the account's owning customer_id.
 
     Accounts are few beside transactions, so each is repeated once per slice
-    and a busy account's transactions spread over that many tasks.
+    and a busy account's transactions spread over that many tasks. The two are
+    merged: Spark sizes the accounts before they are repeated, and would send
+    all the repeats through the driver.
     """
     owners = accounts.select("account_id", "customer_id", F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_SLICES - 1))).alias("slice"))
     sliced = transactions.withColumn("slice", F.pmod(F.hash("txn_id"), F.lit(ACCOUNT_SLICES)))
-    return sliced.join(owners, ["account_id", "slice"], "inner").select(
+    return sliced.join(owners.hint("merge"), ["account_id", "slice"], "inner").select(
         "txn_id", "account_id", "customer_id", "txn_ts", "amount", "txn_type", "channel",
         "merchant_category", "status",
     )
