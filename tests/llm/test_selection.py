@@ -111,6 +111,23 @@ def test_unlabelled_junk_is_told_from_prose(store):
     assert sum(not kept for kept, good in unseen if not good) >= 0.9 * sum(not good for _, good in unseen)
 
 
+def test_documents_without_a_label_count_in_the_forest(store):
+    """Texts made up for this test: signs are rare among labelled documents, but not among all of them."""
+
+    def text(i, word):
+        return " ".join(f"{word * (1 + (i + n) % 3)}{n}" for n in range(30 + i % 7))
+
+    labelled = [(i, text(i, "#%&" if i % 20 == 0 else "plain")) for i in range(200)]
+    others = [(i, text(i, "#%&")) for i in range(200, 1000)]
+    labels = store("labels", [(i, int(i % 20 > 0)) for i, _ in labelled], "doc_id long, quality int")
+    mean = []
+    for rows in (labelled, labelled + others):
+        docs = store("documents", rows, "doc_id long, text string")
+        odd_ones = [r.anomaly for r in rule_outliers.judged(docs, labels).collect() if r.doc_id < 200 and r.doc_id % 20 == 0]
+        mean.append(sum(odd_ones) / len(odd_ones))
+    assert mean[1] < mean[0] - 0.05
+
+
 VECTORS = "vec_id long, embedding array<float>, label int, id long, vector string"
 
 

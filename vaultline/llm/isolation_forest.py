@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -25,29 +26,45 @@ class Forest:
 
     feature: np.ndarray  # trees x inner nodes
     cut: np.ndarray
-    depth: np.ndarray  # trees x lowest nodes: path length of the rows that end there
+    level: np.ndarray  # trees x lowest nodes: splits on the way there
+    depth: np.ndarray  # the same, with the splits that the rows that end there would still need
     usual: float
 
     def anomaly(self, x: np.ndarray) -> np.ndarray:
         """From 0 to 1 per row; about 0.5 is ordinary, close to 1 is isolated at once."""
         return np.concatenate([np.empty(0), *(self._scored(x[i : i + _ROWS_AT_ONCE]) for i in range(0, len(x), _ROWS_AT_ONCE))])
 
-    def _scored(self, x: np.ndarray) -> np.ndarray:
-        total, row = np.zeros(len(x)), np.arange(len(x))
-        for feature, cut, depth in zip(self.feature, self.cut, self.depth, strict=True):
+    def _ends(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the lowest node that each row ends in."""
+        row = np.arange(len(x))
+        for feature, cut in zip(self.feature, self.cut, strict=True):
             node = np.zeros(len(x), np.int64)
             for _ in range(DEPTH):
                 node = 2 * node + 1 + (x[row, feature[node]] >= cut[node])
-            total += depth[node - len(cut)]
+            yield node - len(cut)
+
+    def _scored(self, x: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(x))
+        for depth, end in zip(self.depth, self._ends(x), strict=True):
+            total += depth[end]
         return 2 ** (-total / len(self.depth) / self.usual)
 
+    def counts(self, x: np.ndarray) -> np.ndarray:
+        """How many rows end in each lowest node, trees x lowest nodes."""
+        return np.stack([np.bincount(end, minlength=self.level.shape[1]) for end in self._ends(x)])
+
+    def weighed(self, counts: np.ndarray) -> Forest:
+        """The same splits, with path lengths for so many rows in each lowest node instead of the drawn ones."""
+        usual = max(float(expected_depth(int(counts[0].sum()))), 1.0)
+        return replace(self, depth=self.level + expected_depth(counts), usual=usual)
+
 
 def grow(x: np.ndarray, seed: int = 0) -> Forest:
     """A forest over the rows of ``x``; each tree draws its own sample, features and cuts."""
     draw = np.random.default_rng(seed)
     inner = 2**DEPTH - 1
     feature, cut = np.zeros((TREES, inner), np.int64), np.full((TREES, inner), np.inf)
-    depth = np.zeros((TREES, inner + 1))
+    level_of, depth = np.zeros((TREES, inner + 1)), np.zeros((TREES, inner + 1))
     size = min(SAMPLE, len(x))
 
     def split(tree: int, node: int, level: int, rows: np.ndarray) -> None:
@@ -55,6 +72,7 @@ def grow(x: np.ndarray, seed: int = 0) -> Forest:
         apart = np.flatnonzero(low < high)
         if level == DEPTH or not len(apart):
             first = (node + 1) * 2 ** (DEPTH - level) - 1 - inner  # the leaf's rows go left to the lowest level
+            level_of[tree, first] = level
             depth[tree, first] = level + expected_depth(len(rows))
             return
         feature[tree, node] = f = draw.choice(apart)
@@ -65,4 +83,4 @@ def grow(x: np.ndarray, seed: int = 0) -> Forest:
 
     for tree in range(TREES):
         split(tree, 0, 0, x[draw.choice(len(x), size, replace=False)])
-    return Forest(feature, cut, depth, max(float(expected_depth(size)), 1.0))
+    return Forest(feature, cut, level_of, depth, max(float(expected_depth(size)), 1.0))
