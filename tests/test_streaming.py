@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultline import jobs
 from vaultline.plans import marts
+from vaultline.plans.silver import prepare
 from vaultline.sources.landing import to_bronze
 from vaultline.spec import TRANSACTIONS
 from vaultline.storage import TableStore
@@ -186,3 +187,24 @@ def test_a_micro_batch_is_held_while_it_is_handled(spark, tiny, scratch):
     streams._run(stream, handle, f"{scratch}/checkpoint").awaitTermination()
     assert sum(n for n, _, _ in seen) == 50 and all(held for _, held, _ in seen)
     assert not any(batch.storageLevel.useMemory for _, _, batch in seen)
+
+
+def test_a_micro_batch_is_prepared_once(spark, scratch):
+    """The lookup of touched months, the days and the merge read one kept result, which goes when they are done."""
+    columns = (
+        "txn_id string, account_id string, txn_ts string, amount string, txn_type string, channel string, "
+        "merchant_category string, status string, file_name string, landed_at timestamp_ntz"
+    )
+    row = ("T1", "A1", "2025-01-01 10:00:00", "5.00", "debit", "card", None, "posted", "a.csv", dt.datetime(2025, 1, 2))
+    batch, seen = spark.createDataFrame([row], columns), []
+
+    class Watched(TableStore):
+        def replace(self, df, layer, *rest):
+            if layer == "silver":
+                seen.append("InMemoryTableScan" in df._jdf.queryExecution().executedPlan().toString())
+            return super().replace(df, layer, *rest)
+
+    streams.daily_micro_batch(Watched(spark, scratch), batch, 0, TRANSACTIONS, None)
+    assert seen == [True]
+    valid = prepare(to_bronze(batch, TRANSACTIONS), TRANSACTIONS).valid
+    assert "InMemoryTableScan" not in valid._jdf.queryExecution().executedPlan().toString()

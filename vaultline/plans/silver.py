@@ -12,10 +12,13 @@ table rewrite per delivery.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from vaultline.operators.cleansing import REJECT_REASON, clean, may_enter, split_valid
 from vaultline.operators.keys import latest_per_key
@@ -39,6 +42,16 @@ def prepare(bronze: DataFrame, spec: SourceSpec) -> SilverBatch:
     return SilverBatch(latest_per_key(good, spec.primary_key), bad)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while several steps read them, so that they are computed once."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def stamp(df: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
     return df.withColumn(SILVER_UPDATED_TS, run_time(run_ts))
 
@@ -86,6 +99,6 @@ def run_summary(landed: DataFrame, spec: SourceSpec) -> DataFrame:
 
 
 __all__ = [
-    "REJECT_REASON", "SILVER_UPDATED_TS", "SilverBatch", "prepare", "stamp", "silver_state",
+    "REJECT_REASON", "SILVER_UPDATED_TS", "SilverBatch", "held", "prepare", "stamp", "silver_state",
     "latest_run_bronze", "quarantine_state", "run_summary", "summarize_run",
 ]

@@ -26,12 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 
 from vaultline.operators.keys import newest_wins_merge
 from vaultline.plans import marts
 from vaultline.plans.incremental import merge_partitions, month_of, partition_of
-from vaultline.plans.silver import prepare, stamp
+from vaultline.plans.silver import SilverBatch, held, prepare, stamp
 from vaultline.sources.landing import to_bronze
 from vaultline.spec import TRANSACTIONS, SourceSpec
 from vaultline.storage import TableStore
@@ -55,14 +54,11 @@ def read_landing_stream(
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream; a micro-batch is held while ``handler`` works on it, so its files are read once."""
 
-    def held(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with held(batch):
             handler(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(held).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -97,6 +93,14 @@ def upsert_micro_batch(
     A feed with a time partition rewrites only the partitions the batch touches.
     """
     prepared = prepare(to_bronze(batch, spec), spec)
+    with held(prepared.valid):
+        upsert_prepared(store, prepared, batch_id, spec, run_ts)
+
+
+def upsert_prepared(
+    store: TableStore, prepared: SilverBatch, batch_id: int, spec: SourceSpec, run_ts: dt.datetime | None
+) -> None:
+    """Merge a micro-batch's valid rows, one per key, into silver and append its rejects once."""
     valid = stamp(prepared.valid, run_ts)
     partition = partition_of(spec)
     if partition is not None:
@@ -159,10 +163,11 @@ def daily_micro_batch(
     longer finds in silver the rows that it replaced.
     """
     token = _batch_token(batch_id)
-    valid = prepare(to_bronze(batch, spec), spec).valid
-    days = affected_days(store.read_or_none(SILVER, spec.name), valid, list(spec.primary_key))
-    store.append_once(days, META, CHANGED_DAYS, token)
-    upsert_micro_batch(store, batch, batch_id, spec, run_ts)
+    prepared = prepare(to_bronze(batch, spec), spec)
+    with held(prepared.valid) as valid:
+        days = affected_days(store.read_or_none(SILVER, spec.name), valid, list(spec.primary_key))
+        store.append_once(days, META, CHANGED_DAYS, token)
+        upsert_prepared(store, prepared, batch_id, spec, run_ts)
     days = store.spark.read.parquet(store.commit_path(META, CHANGED_DAYS, token))
     silver = None
     if spec.time_partition:
