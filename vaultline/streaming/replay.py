@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from vaultline.operators.cleansing import clean, may_enter, split_valid
 from vaultline.operators.keys import latest_per_key, upsert
 from vaultline.plans.incremental import merge_partitions, partition_of
-from vaultline.plans.silver import prepare, stamp
+from vaultline.plans.silver import held, prepare, stamp
 from vaultline.sources.landing import DELIVERY, FILE_NAME, INGEST_TS, LANDED_AT, SOURCE_FILE, deliveries, to_bronze
 from vaultline.spec import SourceSpec
 from vaultline.storage import TableStore
@@ -78,15 +78,17 @@ def replay_deliveries(
         keys = spark.createDataFrame(step, "file_name string, landed_at timestamp_ntz")
         first, last = (F.lit(str(at)).cast("timestamp_ntz") for at in (step[0][1], step[-1][1]))
         rows = landed.where(F.col(LANDED_AT).between(first, last))  # lets the scan skip other deliveries
-        batch = prepare(to_bronze(rows.join(F.broadcast(keys), list(DELIVERY), "left_semi"), spec), spec)
-        rejected = batch.rejected
-        if stopped is not None:
-            # A load that stopped inside a step has stored the rejects of that step's deliveries.
-            held = stopped.select(SOURCE_FILE, INGEST_TS).distinct()
-            rejected = rejected.join(held, [SOURCE_FILE, INGEST_TS], "left_anti").select(rejected.columns)
-            stopped = None
-        store.append(rejected, SILVER, quarantine)
-        _upsert(store, stamp(batch.valid, run_ts), spec)
+        with held(rows.join(F.broadcast(keys), list(DELIVERY), "left_semi")) as rows:
+            batch = prepare(to_bronze(rows, spec), spec)
+            rejected = batch.rejected
+            if stopped is not None:
+                # A load that stopped inside a step has stored the rejects of that step's deliveries.
+                known = stopped.select(SOURCE_FILE, INGEST_TS).distinct()
+                rejected = rejected.join(known, [SOURCE_FILE, INGEST_TS], "left_anti").select(rejected.columns)
+                stopped = None
+            store.append(rejected, SILVER, quarantine)
+            with held(batch.valid):
+                _upsert(store, stamp(batch.valid, run_ts), spec)
         # The log entry is the step's commit point: written last, read first.
         store.append(keys.withColumn("applied_at", F.lit(run_ts).cast("timestamp")), META, APPLIED_LOG)
     return len(steps[:max_steps])
