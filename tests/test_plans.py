@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vaultline import jobs
+from vaultline.operators import profiling
 from vaultline.plans import marts
 from vaultline.plans.silver import prepare
 from vaultline.sources.landing import to_bronze
@@ -61,3 +62,8 @@ def test_repeated_accounts_are_never_sent_whole_to_every_task(spark, tiny):
     accounts, transactions = (jobs.silver(spark, tiny, name) for name in ("accounts", "transactions"))
     plan = _plan(marts.transactions_with_owner(transactions, accounts))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_duplicate_keys_are_counted_in_one_pass_over_the_feed(spark, tiny):
+    plan = _plan(profiling.duplicate_keys(jobs.landed(spark, tiny, "transactions"), TRANSACTIONS))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
