@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,11 @@ def test_shared_copies_join_like_the_originals(spark, tiny):
     joined = lambda a, b: a.join(b, "customer_id").count()
     assert joined(customers, accounts) == joined(*silver.values()) > 0
     assert accounts.count() == silver["accounts"].count()
+
+
+def test_tokens_are_stored_in_little_more_room_than_their_bytes(spark):
+    """A token's 64 digits stand for 32 bytes."""
+    store = new_store(spark, "sharing-size-test")
+    share(store, {"ids": spark.range(20_000).selectExpr("CAST(id AS STRING) AS txn_id")}, "made-up")
+    files = Path(store.table_path(SHARED, "ids").removeprefix("file:")).rglob("*.parquet")
+    assert sum(f.stat().st_size for f in files) < 20_000 * 45

@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 _COMMIT = re.compile(r"^c(\d{6})-(?:replace|append|partial)(?:-([A-Za-z0-9_]+))?$")
 PART = "_part"
 LIVE = "_LIVE"
+#: Ids and digests, which barely repeat, take up to half less room than in Spark's default codec.
+CODEC = "zstd"
 
 
 class TableStore:
@@ -86,10 +88,10 @@ class TableStore:
         """
         self._made.add(path)
         if partition is None:
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").option("compression", CODEC).parquet(path)
         else:
             parts = df.withColumn(PART, partition.cast("string")).hint("rebalance", PART)
-            parts.write.mode("errorifexists").partitionBy(PART).parquet(path)
+            parts.write.mode("errorifexists").option("compression", CODEC).partitionBy(PART).parquet(path)
 
     # -- tables ----------------------------------------------------------------
     def table_path(self, layer: str, name: str) -> str:
