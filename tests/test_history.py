@@ -15,8 +15,11 @@ import pytest
 from tests.conftest import canon
 from vaultline import jobs
 from vaultline.functions.business import delinquency_bucket
-from vaultline.plans import history
-from vaultline.spec import ACCOUNTS, CUSTOMERS, LOANS
+from vaultline.plans import history, incremental
+from vaultline.plans.pipeline import SILVER, Batch
+from vaultline.plans.repair import repair_rejected
+from vaultline.spec import ACCOUNTS, CUSTOMERS, LOANS, TRANSACTIONS
+from vaultline.workspace import new_store
 
 CENT = Decimal("0.01")
 
@@ -143,6 +146,31 @@ def test_repair_rejected_transactions(spark, folder):
     assert want and canon(got.select("txn_id", "txn_ts", "amount", "repaired_columns").collect()) == canon(want)
 
 
+@pytest.mark.parametrize("few_rows", [incremental.FEW_ROWS, 0])
+def test_repair_leaves_months_without_repaired_rows_alone(spark, monkeypatch, few_rows):
+    """The transactions are made up for the test; T2's amount is written in another format."""
+    monkeypatch.setattr(incremental, "FEW_ROWS", few_rows)
+    landed_at = dt.datetime(2025, 3, 1)
+    rows = [
+        (key, "A1", f"2025-0{month}-03 10:00:00", amount, "debit", "card", "fuel", "posted", None, "f.csv", landed_at)
+        for key, month, amount in (("T1", 1, "1.00"), ("T2", 2, "$2.50"), ("T3", 2, "3.00"))
+    ]
+    text = "txn_id account_id txn_ts amount txn_type channel merchant_category status currency file_name".split()
+    feeds = {"transactions": spark.createDataFrame(rows, ", ".join(f"{c} string" for c in text) + ", landed_at timestamp_ntz")}
+    batch = Batch(spark, new_store(spark, "repair-test"), [TRANSACTIONS])
+    batch.bronze(feeds)
+    batch.silver(feeds)
+
+    def files():
+        return set(batch.store.read_partitions(SILVER, "transactions", ["2025-01"]).inputFiles())
+
+    before = files()
+    assert [r["txn_id"] for r in repair_rejected(batch.store, TRANSACTIONS).collect()] == ["T2"]
+    amounts = {r["txn_id"]: str(r["amount"]) for r in batch.store.read(SILVER, "transactions").collect()}
+    assert amounts == {"T1": "1.00", "T2": "2.50", "T3": "3.00"}
+    assert files() == before
+
+
 def test_dashboard_refresh(spark, tiny):
     got = {r["tile"]: (r["rows"], r["total"]) for r in jobs.dashboard_refresh(spark, tiny).collect()}
     kpi = jobs.kpi_summary(spark, tiny).first()

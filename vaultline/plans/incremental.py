@@ -16,10 +16,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.operators.keys import newest_wins_merge
+from vaultline.operators.keys import newest_wins_merge, upsert
 from vaultline.spec import SourceSpec
 from vaultline.storage import TableStore
 
+#: So many keys are sent to every task; more are joined by a shuffle.
+FEW_ROWS = 1_000_000
+
 Merge = Callable[[DataFrame | None, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -72,3 +75,24 @@ def merge_partitions(
     old = store.read_partitions(layer, name, touched)
     store.replace_partitions(merge(old, batch, keys), layer, name, partition, touched)
     return touched, old
+
+
+def upsert_few(
+    store: TableStore, layer: str, name: str, batch: DataFrame, keys: Sequence[str], partition: Column
+) -> None:
+    """Upsert a stored ``batch``, one row per key, that is small beside its partitioned table.
+
+    The table's other rows are written by the tasks that read them, so only
+    the batch is shuffled. A batch of over ``FEW_ROWS`` rows is merged as usual.
+    """
+    if batch.count() > FEW_ROWS:
+        merge_partitions(store, layer, name, batch, keys, partition, upsert)
+        return
+    mine = F.broadcast(batch.select(*keys))
+    current = store.read(layer, name)
+    months = batch.select(partition.alias("p")).union(current.join(mine, list(keys), "left_semi").select(partition.alias("p")))
+    touched = sorted(r["p"] for r in months.distinct().collect())
+    if touched:
+        old = store.read_partitions(layer, name, touched)
+        others = None if old is None else old.join(mine, list(keys), "left_anti")
+        store.replace_partitions(batch, layer, name, partition, touched, others)

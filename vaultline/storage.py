@@ -29,8 +29,10 @@ from pyspark.sql import types as T
 _COMMIT = re.compile(r"^c(\d{6})-(?:replace|append|partial)(?:-([A-Za-z0-9_]+))?$")
 PART = "_part"
 LIVE = "_LIVE"
-#: Ids and digests, which barely repeat, take up to half less room than in Spark's default codec.
+#: Ids and digests, which barely repeat, take up to half less room than with snappy.
 CODEC = "zstd"
+#: Appended rows are read whole by the next step; in smaller files a task would get more of them to sort.
+APPEND_CODEC = "snappy"
 
 
 class TableStore:
@@ -80,18 +82,24 @@ class TableStore:
         finally:
             stream.close()
 
-    def _write(self, df: DataFrame, path: str, partition: Column | None = None) -> None:
+    def _write(
+        self, df: DataFrame, path: str, partition: Column | None = None, in_place: DataFrame | None = None, codec: str = CODEC
+    ) -> None:
         """Write one commit's data files.
 
         With ``partition``, rows go to ``_part=<value>`` folders; the data
-        files keep every column, the folder name only routes the read.
+        files keep every column, the folder name only routes the read. Rows
+        of ``in_place`` come from such folders and are written by the tasks
+        that read them.
         """
         self._made.add(path)
         if partition is None:
-            df.write.mode("errorifexists").option("compression", CODEC).parquet(path)
+            df.write.mode("errorifexists").option("compression", codec).parquet(path)
         else:
             parts = df.withColumn(PART, partition.cast("string")).hint("rebalance", PART)
-            parts.write.mode("errorifexists").option("compression", CODEC).partitionBy(PART).parquet(path)
+            if in_place is not None:
+                parts = parts.unionByName(in_place.withColumn(PART, partition.cast("string")), allowMissingColumns=True)
+            parts.write.mode("errorifexists").option("compression", codec).partitionBy(PART).parquet(path)
 
     # -- tables ----------------------------------------------------------------
     def table_path(self, layer: str, name: str) -> str:
@@ -155,13 +163,16 @@ class TableStore:
         return self._publish(path, _nullable(df.schema), {path: path} if partition is None else self._partition_dirs(path))
 
     def replace_partitions(
-        self, df: DataFrame, layer: str, name: str, partition: Column, touched: list[str]
+        self, df: DataFrame, layer: str, name: str, partition: Column, touched: list[str], in_place: DataFrame | None = None
     ) -> str:
-        """Replace the ``touched`` partitions with ``df``'s rows; a touched partition left empty is dropped."""
+        """Replace the ``touched`` partitions with ``df``'s rows; a touched partition left empty is dropped.
+
+        ``in_place`` holds further rows for them: those read from these partitions that stay as they are.
+        """
         columns, live = self._live(layer, name)
         columns = _widened(columns, df.schema)
         path = self._next_path(layer, name, "partial")
-        self._write(df, path, partition)
+        self._write(df, path, partition, in_place)
         return self._publish(path, columns, {k: v for k, v in live.items() if k not in touched} | self._partition_dirs(path))
 
     def append(self, df: DataFrame, layer: str, name: str, token: str | None = None) -> str:
@@ -169,7 +180,7 @@ class TableStore:
         columns, live = self._live(layer, name)
         columns = _widened(columns, df.schema)
         path = self._next_path(layer, name, "append", token)
-        self._write(df, path)
+        self._write(df, path, codec=APPEND_CODEC)
         return self._publish(path, columns, live | {path: path})
 
     def commit_path(self, layer: str, name: str, token: str) -> str | None:
