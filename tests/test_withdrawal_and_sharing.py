@@ -15,6 +15,7 @@ from vaultline.plans.sharing import SHARED, share
 from vaultline.plans.silver import quarantine_state, silver_state
 from vaultline.plans.withdrawal import withdraw
 from vaultline.spec import TRANSACTIONS
+from vaultline.storage import TableStore
 from vaultline.workspace import new_store
 
 NOW = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
@@ -47,6 +48,19 @@ def test_withdrawn_deliveries_leave_no_trace(spark, data_root, scale):
     assert store.read(SILVER, "transactions").count() == len(left)
 
 
+def test_withdrawal_moves_only_restored_rows(spark, tiny, monkeypatch):
+    """Rows handed over as ``in_place`` are written by the tasks that read them."""
+    moved, write = [], TableStore.replace_partitions
+
+    def watched(store, df, *args):
+        moved.append(df.count())
+        return write(store, df, *args)
+
+    monkeypatch.setattr(TableStore, "replace_partitions", watched)
+    changed = jobs.withdraw_deliveries(spark, tiny)
+    assert moved == [changed.where("action = 'restored'").count()]
+
+
 def test_shared_copies_join_like_the_originals(spark, tiny):
     """The secret is made up for the test."""
     silver = {name: jobs.silver(spark, tiny, name) for name in ("customers", "accounts")}

@@ -2,7 +2,7 @@
 
 A key whose silver row came from a withdrawn delivery gets back the newest valid
 row that the other deliveries hold, or goes if there is none. Only the months of
-these rows are written anew. Bronze comes last: a withdrawal that stops before
+these rows are written anew, and their other rows aren't shuffled for it. Bronze comes last: a withdrawal that stops before
 finds there all it needs to be done again.
 """
 
@@ -48,8 +48,8 @@ def withdraw(store: TableStore, spec: SourceSpec, deliveries: DataFrame, run_ts:
     touched = [r["m"] for r in months.collect()]
     if touched:
         current = store.read_partitions(SILVER, spec.name, touched)
-        kept = current.join(changed.select(*keys), keys, "left_anti")
-        store.replace_partitions(kept.unionByName(stamp(restored, run_ts)), SILVER, spec.name, month, touched)
+        kept = current.join(gone, DELIVERY, "left_anti").select(current.columns)
+        store.replace_partitions(stamp(restored, run_ts), SILVER, spec.name, month, touched, kept)
     rejects = store.read(SILVER, quarantine_name(spec.name))
     store.replace(rejects.join(gone, DELIVERY, "left_anti").select(rejects.columns), SILVER, quarantine_name(spec.name))
     store.replace(stays.select(bronze.columns), BRONZE, spec.name)
