@@ -180,6 +180,52 @@ def test_partition_merge_rewrites_only_touched_months(spark, scratch):
     assert store.count(SILVER, "t") == 4
 
 
+@pytest.mark.parametrize("few", [1_000_000, 0])
+def test_history_upsert_keeps_the_newest_row_of_each_key(spark, scratch, monkeypatch, few):
+    """Also of keys that change their month or that only the table holds, however many these are."""
+    from vaultline.plans import incremental
+
+    monkeypatch.setattr(incremental, "FEW_ROWS", few)
+    store = TableStore(spark, scratch)
+
+    def upserted(*rows):
+        schema = "txn_id string, txn_ts timestamp, v string, _ingest_ts timestamp_ntz"
+        made = [(k, dt.datetime(2025, month, 5), v, dt.datetime(2025, 6, day)) for k, month, v, day in rows]
+        incremental.upsert_history(store, SILVER, TRANSACTIONS, spark.createDataFrame(made, schema), dt.datetime(2026, 1, 1))
+        table = store.read(SILVER, "transactions").select("txn_id", F.month("txn_ts"), "v", F.year("_silver_updated_ts"))
+        return sorted(map(tuple, table.collect()))
+
+    first = upserted(("a", 1, "old", 1), ("a", 1, "new", 2), ("b", 1, "old", 1), ("b", 2, "new", 2), ("c", 3, "x", 1))
+    assert first == [("a", 1, "new", 2026), ("b", 2, "new", 2026), ("c", 3, "x", 2026)]
+    second = upserted(("a", 4, "moved", 3), ("d", 3, "y", 3))
+    assert second == [("a", 4, "moved", 2026), ("b", 2, "new", 2026), ("c", 3, "x", 2026), ("d", 3, "y", 2026)]
+    assert store.partitions(SILVER, "transactions") == ["2025-02", "2025-03", "2025-04"]
+
+
+def test_a_rerun_shuffles_each_transaction_once(spark, scratch):
+    columns = (
+        "txn_id string, account_id string, txn_ts string, amount string, txn_type string, channel string, "
+        "merchant_category string, status string, file_name string, landed_at timestamp_ntz"
+    )
+    row = ("T1", "A1", "2025-01-01 10:00:00", "5.00", "debit", "card", None, "posted", "a.csv", dt.datetime(2025, 1, 2))
+    landed, shuffles = {"transactions": spark.createDataFrame([row], columns)}, []
+
+    class Watched(TableStore):
+        def _write(self, df, path, partition=None, in_place=None):
+            if "/silver/transactions/" in path:
+                plans = [x._jdf.queryExecution().executedPlan().toString() for x in (df, in_place) if x is not None]
+                by_month = int(df is not None)  # the store brings these rows together by month
+                shuffles.append(by_month + sum(plan.count("Exchange ") for plan in plans))
+            super()._write(df, path, partition, in_place)
+
+    for _ in range(2):
+        batch = Batch(spark, Watched(spark, scratch), [TRANSACTIONS])
+        batch.bronze(landed)
+        batch.silver(landed)
+    assert shuffles == [1, 1]
+    assert batch.store.count(BRONZE, "transactions") == 2 and batch.store.count(SILVER, "transactions") == 1
+
+
 def test_stable_partitions_skip_the_key_lookup(spark, scratch):
     import datetime as dt2
 

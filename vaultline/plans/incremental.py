@@ -11,14 +11,16 @@ than the whole history.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.operators.keys import newest_wins_merge, upsert
+from vaultline.operators.keys import latest_per_key, newest_wins_merge, upsert
+from vaultline.plans.silver import held, stamp
 from vaultline.spec import SourceSpec
-from vaultline.storage import TableStore
+from vaultline.storage import PART, TableStore
 
 #: So many keys are sent to every task; more are joined by a shuffle.
 FEW_ROWS = 1_000_000
@@ -96,3 +98,34 @@ def upsert_few(
         old = store.read_partitions(layer, name, touched)
         others = None if old is None else old.join(mine, list(keys), "left_anti")
         store.replace_partitions(batch, layer, name, partition, touched, others)
+
+
+def upsert_history(store: TableStore, layer: str, spec: SourceSpec, rows: DataFrame, run_ts: dt.datetime | None) -> None:
+    """Upsert the newest of ``rows`` per key into a monthly table that they replace for the most part.
+
+    ``rows`` may hold a key many times. They are dealt out by month and key, which
+    both brings a key's rows together and fills few files, so each row is
+    shuffled once. This can't settle keys with rows in several months or with
+    none but the table's; a look at keys and months alone finds them. If there are
+    over ``FEW_ROWS``, everything is merged by key and then dealt to its month.
+    """
+    keys, month, time = list(spec.primary_key), partition_of(spec), spec.time_partition
+    current = store.read_or_none(layer, spec.name)
+    months = rows.select(*keys, (F.year(time) * 12 + F.month(time)).alias("month"))
+    if current is not None:
+        months = months.union(current.select(*keys, F.lit(None).cast("int")))
+    span = months.groupBy(*keys).agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    with held(span.where("first IS NULL OR first < last").select(*keys)) as others:
+        n = others.count()
+        if n > FEW_ROWS:
+            store.replace(upsert(current, stamp(latest_per_key(rows, keys), run_ts), keys), layer, spec.name, month)
+            return
+        mine, rest = rows, None
+        if n:
+            few = F.broadcast(others)
+            mine = rows.join(few, keys, "left_anti")
+            old = None if current is None else current.join(few, keys, "left_semi")
+            rest = upsert(old, stamp(latest_per_key(rows.join(few, keys, "left_semi"), keys), run_ts), keys)
+        by_month = mine.withColumn(PART, month).repartitionByRange(PART, *keys)
+        newest = stamp(latest_per_key(by_month, [PART, *keys]).drop(PART), run_ts)
+        store.replace(rest, layer, spec.name, month, newest)

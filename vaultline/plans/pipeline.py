@@ -31,10 +31,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.operators.cleansing import clean, split_valid
 from vaultline.operators.keys import upsert
 from vaultline.plans import marts, quality
-from vaultline.plans.incremental import partition_of
-from vaultline.plans.silver import prepare, stamp, summarize_run
+from vaultline.plans.incremental import partition_of, upsert_history
+from vaultline.plans.silver import held, prepare, stamp, summarize_run
 from vaultline.sources.landing import (
     DELIVERY,
     FILE_NAME,
@@ -167,6 +168,10 @@ class Batch:
                 summaries.append(summarize_run(to_bronze(latest_delivery(landed[spec.name]), spec), spec))
                 continue
             batch_rows = self.silver_input(spec, todo)
+            if spec.is_incremental and spec.time_partition in spec.required:
+                self.silver_history(spec, batch_rows)
+                summaries.append(summarize_run(batch_rows, spec))
+                continue
             batch = prepare(batch_rows, spec)
             target = self.store.read_or_none(SILVER, spec.name)
             merged = upsert(target, stamp(batch.valid, self.run_ts), spec.primary_key)
@@ -188,6 +193,15 @@ class Batch:
             summaries.append(summarize_run(run_rows, spec))
         return _union(summaries, "source string, bronze_rows bigint, silver_rows bigint, quarantined bigint")
 
+    def silver_history(self, spec: SourceSpec, rows: DataFrame) -> None:
+        """Upsert all of an incremental feed's bronze ``rows``, cleaned once, into monthly silver and replace its quarantine."""
+        with held(clean(rows, spec)) as cleaned:
+            good, bad = split_valid(cleaned, spec)
+            upsert_history(self.store, SILVER, spec, good, self.run_ts)
+            self.log.add(SILVER, spec.name)
+            self.store.replace(bad, SILVER, quarantine_name(spec.name))
+            self.log.add(SILVER, quarantine_name(spec.name))
+
     # -- gold ------------------------------------------------------------------------------
     def silver_table(self, name: str) -> DataFrame:
         return self.store.read(SILVER, name)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,8 +32,6 @@ PART = "_part"
 LIVE = "_LIVE"
 #: Ids and digests, which barely repeat, take up to half less room than with snappy.
 CODEC = "zstd"
-#: Appended rows are read whole by the next step; in smaller files a task would get more of them to sort.
-APPEND_CODEC = "snappy"
 
 
 class TableStore:
@@ -83,23 +82,23 @@ class TableStore:
             stream.close()
 
     def _write(
-        self, df: DataFrame, path: str, partition: Column | None = None, in_place: DataFrame | None = None, codec: str = CODEC
+        self, df: DataFrame | None, path: str, partition: Column | None = None, in_place: DataFrame | None = None
     ) -> None:
         """Write one commit's data files.
 
         With ``partition``, rows go to ``_part=<value>`` folders; the data
         files keep every column, the folder name only routes the read. Rows
-        of ``in_place`` come from such folders and are written by the tasks
-        that read them.
+        of ``in_place`` already lie together by partition and are written by
+        the tasks that hold them.
         """
         self._made.add(path)
         if partition is None:
-            df.write.mode("errorifexists").option("compression", codec).parquet(path)
+            df.write.mode("errorifexists").option("compression", CODEC).parquet(path)
         else:
-            parts = df.withColumn(PART, partition.cast("string")).hint("rebalance", PART)
-            if in_place is not None:
-                parts = parts.unionByName(in_place.withColumn(PART, partition.cast("string")), allowMissingColumns=True)
-            parts.write.mode("errorifexists").option("compression", codec).partitionBy(PART).parquet(path)
+            dealt = [] if df is None else [df.withColumn(PART, partition.cast("string")).hint("rebalance", PART)]
+            placed = [] if in_place is None else [in_place.withColumn(PART, partition.cast("string"))]
+            parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dealt + placed)
+            parts.write.mode("errorifexists").option("compression", CODEC).partitionBy(PART).parquet(path)
 
     # -- tables ----------------------------------------------------------------
     def table_path(self, layer: str, name: str) -> str:
@@ -156,11 +155,17 @@ class TableStore:
         suffix = f"-{token}" if token else ""
         return f"{self.table_path(layer, name)}/c{n:06d}-{kind}{suffix}"
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition: Column | None = None) -> str:
-        """Write ``df`` as the table's new content; readers see it only once it is complete."""
+    def replace(
+        self, df: DataFrame | None, layer: str, name: str, partition: Column | None = None, in_place: DataFrame | None = None
+    ) -> str:
+        """Write ``df`` as the table's new content; readers see it only once it is complete.
+
+        ``in_place`` holds further rows, or all, that already lie together by partition.
+        """
         path = self._next_path(layer, name, "replace")
-        self._write(df, path, partition)
-        return self._publish(path, _nullable(df.schema), {path: path} if partition is None else self._partition_dirs(path))
+        self._write(df, path, partition, in_place)
+        columns = reduce(_widened, [part.schema for part in (df, in_place) if part is not None], None)
+        return self._publish(path, columns, {path: path} if partition is None else self._partition_dirs(path))
 
     def replace_partitions(
         self, df: DataFrame, layer: str, name: str, partition: Column, touched: list[str], in_place: DataFrame | None = None
@@ -180,7 +185,7 @@ class TableStore:
         columns, live = self._live(layer, name)
         columns = _widened(columns, df.schema)
         path = self._next_path(layer, name, "append", token)
-        self._write(df, path, codec=APPEND_CODEC)
+        self._write(df, path)
         return self._publish(path, columns, live | {path: path})
 
     def commit_path(self, layer: str, name: str, token: str) -> str | None:
