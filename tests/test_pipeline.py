@@ -180,6 +180,32 @@ def test_partition_merge_rewrites_only_touched_months(spark, scratch):
     assert store.count(SILVER, "t") == 4
 
 
+def test_new_rows_are_added_to_their_month_without_rewriting_it(spark, scratch, monkeypatch):
+    from vaultline import storage
+    from vaultline.plans.incremental import merge_partitions, month_of
+
+    monkeypatch.setattr(storage, "MOST_FOLDERS", 3)
+    store = TableStore(spark, scratch)
+
+    def merged(*rows):
+        schema = "k string, ts timestamp, v string, _ingest_ts timestamp_ntz"
+        made = [(k, dt.datetime(2025, month, 5), v, dt.datetime(2025, 6, day)) for k, month, v, day in rows]
+        merge_partitions(store, SILVER, "t", spark.createDataFrame(made, schema), ["k"], month_of("ts"))
+        return sorted((r["k"], r["v"]) for r in store.read(SILVER, "t").collect())
+
+    def files(month):
+        return set(store.read_partitions(SILVER, "t", [month]).inputFiles())
+
+    merged(("a", 1, "x", 1), ("b", 2, "y", 1), ("c", 2, "z", 1))
+    january, february = files("2025-01"), files("2025-02")
+    assert merged(("d", 1, "late", 2), ("b", 2, "y2", 2)) == [("a", "x"), ("b", "y2"), ("c", "z"), ("d", "late")]
+    assert january < files("2025-01") and not february & files("2025-02")
+    merged(("e", 1, "late", 3))
+    assert january < files("2025-01")
+    assert len(merged(("f", 1, "late", 4))) == 6
+    assert not january & files("2025-01"), "a month with many folders is written anew"
+
+
 @pytest.mark.parametrize("few", [1_000_000, 0])
 def test_history_upsert_keeps_the_newest_row_of_each_key(spark, scratch, monkeypatch, few):
     """Also of keys that change their month or that only the table holds, however many these are."""

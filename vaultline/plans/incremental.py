@@ -1,12 +1,10 @@
-"""Upserts that rewrite only the partitions a batch touches.
+"""Upserts that rewrite only the partitions whose rows a batch replaces.
 
 A feed with a time partition (transactions: the month of ``txn_ts``) keeps
-its silver table in monthly partitions. Merging a batch then reads and
-rewrites only the months it touches: the months of its own rows and the
+its silver table in monthly partitions. Merging a batch rewrites only the
 months holding current rows for its keys (found from a scan of the key and
-time columns alone). Every other month is left as it is, so a daily load or
-a stream micro-batch costs about the size of the months it lands in rather
-than the whole history.
+time columns alone). Its new rows are added to their months, and every other
+month is left as it is, so a late row doesn't cost a rewrite of its month.
 """
 
 from __future__ import annotations
@@ -37,6 +35,11 @@ def partition_of(spec: SourceSpec) -> Column | None:
     return month_of(spec.time_partition) if spec.time_partition else None
 
 
+def rows_with_keys(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``current`` whose key ``batch`` holds too."""
+    return current.join(batch.select(*keys), list(keys), "left_semi")
+
+
 def touched_partitions(
     current: DataFrame, batch: DataFrame, keys: Sequence[str], partition: Column, stable: bool = False
 ) -> list[str]:
@@ -64,8 +67,14 @@ def merge_partitions(
     partition: Column,
     merge: Merge = newest_wins_merge,
     stable: bool = False,
+    replaced: DataFrame | None = None,
 ) -> tuple[list[str], DataFrame | None]:
-    """Merge ``batch`` into a partitioned table, rewriting only touched partitions.
+    """Merge ``batch`` into a partitioned table, rewriting only partitions whose rows it replaces.
+
+    ``replaced`` holds the keys and partition columns of the table's rows with the
+    batch's keys, if the caller has looked them up. If they are few, only they meet
+    the batch; the other rows of their partitions are written by the tasks that
+    read them. Over ``FEW_ROWS`` are merged with all rows of the touched partitions.
 
     Returns the touched partitions and their rows before the merge (commit
     folders are immutable, so that frame still reads the old rows afterwards).
@@ -73,10 +82,32 @@ def merge_partitions(
     if not store.exists(layer, name):
         store.replace(merge(None, batch, keys), layer, name, partition)
         return store.partitions(layer, name), None
-    touched = touched_partitions(store.read(layer, name), batch, keys, partition, stable)
-    old = store.read_partitions(layer, name, touched)
-    store.replace_partitions(merge(old, batch, keys), layer, name, partition, touched)
-    return touched, old
+    gaining = {r["p"] for r in batch.select(partition.alias("p")).distinct().collect()}
+    if replaced is None:
+        current = store.read_partitions(layer, name, sorted(gaining)) if stable else store.read(layer, name)
+        replaced = None if current is None else rows_with_keys(current.select(*keys, partition.alias(PART)), batch, keys)
+        month = F.col(PART)
+    else:
+        month = partition
+    if replaced is None:
+        store.replace_partitions(merge(None, batch, keys), layer, name, partition, [])
+        return sorted(gaining), None
+    with held(replaced.select(*keys, month.alias(PART))) as found:
+        counts = {r[PART]: r["count"] for r in found.groupBy(PART).count().collect()}
+        touched = sorted(gaining | set(counts))
+        before = store.read_partitions(layer, name, touched)
+        if sum(counts.values()) > FEW_ROWS:
+            store.replace_partitions(merge(before, batch, keys), layer, name, partition, touched)
+            return touched, before
+        changed = sorted(set(counts) | gaining.intersection(store.scattered_partitions(layer, name)))
+        few, old = F.broadcast(found.select(*keys)), store.read_partitions(layer, name, changed)
+        merged, others = merge(None, batch.join(few, list(keys), "left_anti"), keys), None
+        if old is not None:
+            again = merge(old.join(few, list(keys), "left_semi"), batch.join(few, list(keys), "left_semi"), keys)
+            merged = merged.unionByName(again, allowMissingColumns=True)
+            others = old.join(few, list(keys), "left_anti")
+        store.replace_partitions(merged, layer, name, partition, changed, others)
+    return touched, before
 
 
 def upsert_few(

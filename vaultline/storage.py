@@ -10,9 +10,10 @@ as NULL in earlier rows; reads take the columns from ``_LIVE`` and open no file
 to find them.
 
 A table may be partitioned: its commits then hold one ``_part=<value>``
-folder per partition, and a *partial* commit replaces only the partitions that
-a batch touches. Before such a write, rows of one partition are brought
-together, so that the number of files follows the size of the data.
+folder per partition, and a *partial* commit replaces only the partitions whose
+rows a batch changes; partitions that only gain rows get one more folder.
+Before such a write, rows of one partition are brought together, so that the
+number of files follows the size of the data.
 
 Paths may be on any Hadoop-compatible file system; listing goes through
 Hadoop's ``FileSystem`` so the same code works on a cluster's shared storage.
@@ -32,6 +33,8 @@ PART = "_part"
 LIVE = "_LIVE"
 #: Ids and digests, which barely repeat, take up to half less room than with snappy.
 CODEC = "zstd"
+#: A partition with so many folders is written anew at its next change, so that its files stay few.
+MOST_FOLDERS = 32
 
 
 class TableStore:
@@ -110,20 +113,22 @@ class TableStore:
         found = [(_COMMIT.match(child), child) for child in self._children(base)]
         return sorted(((int(m.group(1)), m.group(2), f"{base}/{child}") for m, child in found if m), key=lambda e: e[0])
 
-    def _partition_dirs(self, path: str) -> dict[str, str]:
+    def _partition_dirs(self, path: str) -> dict[str, list[str]]:
         prefix = f"{PART}="
-        return {c[len(prefix):]: f"{path}/{c}" for c in self._children(path) if c.startswith(prefix)}
+        return {c[len(prefix):]: [f"{path}/{c}"] for c in self._children(path) if c.startswith(prefix)}
 
-    def _live(self, layer: str, name: str) -> tuple[T.StructType | None, dict[str, str]]:
-        """What a read sees, as the newest complete commit lists it: the columns, and partition (or commit) -> folder."""
+    def _live(self, layer: str, name: str) -> tuple[T.StructType | None, dict[str, list[str]]]:
+        """What a read sees, as the newest complete commit lists it: the columns, and partition (or commit) -> folders."""
         for _, _, path in reversed(self._entries(layer, name)):
             text = self.read_text(f"{path}/{LIVE}")
             if text is not None:
                 found = json.loads(text)
-                return T.StructType.fromJson(found["columns"]), found["folders"]
+                # Tables written before partitions could gain folders name a single one.
+                folders = {k: [v] if isinstance(v, str) else v for k, v in found["folders"].items()}
+                return T.StructType.fromJson(found["columns"]), folders
         return None, {}
 
-    def _publish(self, path: str, columns: T.StructType, folders: dict[str, str]) -> str:
+    def _publish(self, path: str, columns: T.StructType, folders: dict[str, list[str]]) -> str:
         """Complete the commit at ``path``: from now on a read sees these columns of the rows in ``folders``."""
         self.write_text(f"{path}/{LIVE}", json.dumps({"columns": columns.jsonValue(), "folders": folders}))
         return path
@@ -131,10 +136,14 @@ class TableStore:
     def partitions(self, layer: str, name: str) -> list[str]:
         return sorted(self._live(layer, name)[1])
 
+    def scattered_partitions(self, layer: str, name: str) -> list[str]:
+        """Partitions that have gained rows so often that they should be written anew."""
+        return [k for k, folders in self._live(layer, name)[1].items() if len(folders) >= MOST_FOLDERS]
+
     def read_partitions(self, layer: str, name: str, values: list[str]) -> DataFrame | None:
         """Only the named partitions of a partitioned table, or None if none of them exist."""
         columns, live = self._live(layer, name)
-        paths = [live[v] for v in values if v in live]
+        paths = [folder for v in values for folder in live.get(v, [])]
         return self.spark.read.schema(columns).parquet(*paths) if paths else None
 
     def exists(self, layer: str, name: str) -> bool:
@@ -144,7 +153,8 @@ class TableStore:
         columns, live = self._live(layer, name)
         if columns is None:
             raise FileNotFoundError(f"table {layer}.{name} has no committed data under {self.root}")
-        return self.spark.read.schema(columns).parquet(*live.values()) if live else self.spark.createDataFrame([], columns)
+        paths = [folder for folders in live.values() for folder in folders]
+        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
@@ -165,20 +175,23 @@ class TableStore:
         path = self._next_path(layer, name, "replace")
         self._write(df, path, partition, in_place)
         columns = reduce(_widened, [part.schema for part in (df, in_place) if part is not None], None)
-        return self._publish(path, columns, {path: path} if partition is None else self._partition_dirs(path))
+        return self._publish(path, columns, {path: [path]} if partition is None else self._partition_dirs(path))
 
     def replace_partitions(
         self, df: DataFrame, layer: str, name: str, partition: Column, touched: list[str], in_place: DataFrame | None = None
     ) -> str:
         """Replace the ``touched`` partitions with ``df``'s rows; a touched partition left empty is dropped.
 
-        ``in_place`` holds further rows for them: those read from these partitions that stay as they are.
+        Rows of ``df`` for other partitions are added to them. ``in_place`` holds further rows
+        for the touched ones: those read from these partitions that stay as they are.
         """
         columns, live = self._live(layer, name)
         columns = _widened(columns, df.schema)
         path = self._next_path(layer, name, "partial")
         self._write(df, path, partition, in_place)
-        return self._publish(path, columns, {k: v for k, v in live.items() if k not in touched} | self._partition_dirs(path))
+        kept = {k: folders for k, folders in live.items() if k not in touched}
+        added = {k: kept.get(k, []) + folders for k, folders in self._partition_dirs(path).items()}
+        return self._publish(path, columns, kept | added)
 
     def append(self, df: DataFrame, layer: str, name: str, token: str | None = None) -> str:
         """Add ``df``'s rows to the table as one commit; new columns widen the table, one of another type is refused."""
@@ -186,7 +199,7 @@ class TableStore:
         columns = _widened(columns, df.schema)
         path = self._next_path(layer, name, "append", token)
         self._write(df, path)
-        return self._publish(path, columns, live | {path: path})
+        return self._publish(path, columns, live | {path: [path]})
 
     def commit_path(self, layer: str, name: str, token: str) -> str | None:
         """Folder of the complete commit that carries ``token``."""
@@ -211,7 +224,7 @@ class TableStore:
         Versions that another run wrote aren't this run's to delete; their
         folders are returned.
         """
-        live, left = set(self._live(layer, name)[1].values()), []
+        live, left = {folder for folders in self._live(layer, name)[1].values() for folder in folders}, []
         newest = max((path for *_, path in self._entries(layer, name) if self._exists(f"{path}/{LIVE}")), default=None)
         for *_, path in self._entries(layer, name):
             parts = [f"{path}/{child}" for child in self._children(path)]

@@ -21,6 +21,7 @@ replayed after a crash changes nothing:
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.operators.keys import newest_wins_merge
 from vaultline.plans import marts
-from vaultline.plans.incremental import merge_partitions, month_of, partition_of
+from vaultline.plans.incremental import merge_partitions, month_of, partition_of, rows_with_keys
 from vaultline.plans.silver import SilverBatch, held, prepare, stamp
 from vaultline.sources.landing import to_bronze
 from vaultline.spec import TRANSACTIONS, SourceSpec
@@ -98,14 +99,22 @@ def upsert_micro_batch(
 
 
 def upsert_prepared(
-    store: TableStore, prepared: SilverBatch, batch_id: int, spec: SourceSpec, run_ts: dt.datetime | None
+    store: TableStore,
+    prepared: SilverBatch,
+    batch_id: int,
+    spec: SourceSpec,
+    run_ts: dt.datetime | None,
+    replaced: DataFrame | None = None,
 ) -> None:
-    """Merge a micro-batch's valid rows, one per key, into silver and append its rejects once."""
+    """Merge a micro-batch's valid rows, one per key, into silver and append its rejects once.
+
+    ``replaced`` holds the keys and times of the silver rows with these keys, if they are known.
+    """
     valid = stamp(prepared.valid, run_ts)
     partition = partition_of(spec)
     if partition is not None:
         merge_partitions(
-            store, SILVER, spec.name, valid, spec.primary_key, partition, newest_wins_merge, spec.partition_stable
+            store, SILVER, spec.name, valid, spec.primary_key, partition, newest_wins_merge, spec.partition_stable, replaced
         )
     else:
         current = store.read_or_none(SILVER, spec.name)
@@ -132,11 +141,10 @@ def silver_stream(
     return _run(read_landing_stream(spark, folder, schema, max_files_per_trigger), handle, checkpoint, available_now)
 
 
-def affected_days(before: DataFrame | None, batch_valid: DataFrame, keys: list[str]) -> DataFrame:
+def affected_days(replaced: DataFrame | None, batch_valid: DataFrame) -> DataFrame:
     """Days whose mart groups a micro-batch can change: its rows' days and the days of rows it may replace."""
     days = batch_valid.select(F.to_date("txn_ts").alias("txn_date"))
-    if before is not None:
-        replaced = before.join(batch_valid.select(*keys), keys, "left_semi")
+    if replaced is not None:
         days = days.unionByName(replaced.select(F.to_date("txn_ts").alias("txn_date")))
     return days.distinct()
 
@@ -164,10 +172,15 @@ def daily_micro_batch(
     """
     token = _batch_token(batch_id)
     prepared = prepare(to_bronze(batch, spec), spec)
-    with held(prepared.valid) as valid:
-        days = affected_days(store.read_or_none(SILVER, spec.name), valid, list(spec.primary_key))
-        store.append_once(days, META, CHANGED_DAYS, token)
-        upsert_prepared(store, prepared, batch_id, spec, run_ts)
+    with ExitStack() as stack:
+        valid = stack.enter_context(held(prepared.valid))
+        current, replaced = store.read_or_none(SILVER, spec.name), None
+        if current is not None:
+            keys = spec.primary_key
+            times = current.select(*dict.fromkeys([*keys, "txn_ts", spec.time_partition or "txn_ts"]))
+            replaced = stack.enter_context(held(rows_with_keys(times, valid, keys)))
+        store.append_once(affected_days(replaced, valid), META, CHANGED_DAYS, token)
+        upsert_prepared(store, prepared, batch_id, spec, run_ts, replaced)
     days = store.spark.read.parquet(store.commit_path(META, CHANGED_DAYS, token))
     silver = None
     if spec.time_partition:
