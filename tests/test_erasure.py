@@ -78,3 +78,21 @@ def test_versions_of_another_run_are_named_not_deleted(spark, batch_store):
     who = spark.createDataFrame(who.collect(), "customer_id string")
     _, remaining = erasure.erase_customers(later, who)
     assert remaining and all(Path(folder.removeprefix("file:")).exists() for folder in remaining)
+
+
+@pytest.mark.parametrize("few", [1_000_000, 0])
+def test_months_are_rewritten_without_a_shuffle_for_few_ids(spark, batch_store, monkeypatch, few):
+    moved, write = [], type(batch_store)._write
+
+    def watched(self, df, path, partition=None, in_place=None):
+        if "/silver/transactions/" in path:
+            moved.append(df is not None or "Exchange hashpartitioning" in in_place._jdf.queryExecution().executedPlan().toString())
+        write(self, df, path, partition, in_place)
+
+    monkeypatch.setattr(erasure, "FEW_ROWS", few)
+    monkeypatch.setattr(type(batch_store), "_write", watched)
+    rows = batch_store.read(SILVER, "transactions").join(batch_store.read(SILVER, "accounts"), "account_id")
+    who = spark.createDataFrame([(rows.first()["customer_id"],)], "customer_id string")
+    left = batch_store.count(SILVER, "transactions") - rows.join(who, "customer_id").count()
+    erasure.erase_customers(batch_store, who)
+    assert moved == [few == 0] and batch_store.count(SILVER, "transactions") == left

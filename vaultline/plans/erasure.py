@@ -5,7 +5,8 @@ accounts or loans. Which accounts and loans those are is read from silver and
 stored before the first row goes: an erasure that stops midway finds them there
 when it is started again, although silver may have lost them by then. Tables
 lose their rows by anti-joins, and only months that hold such rows are written
-anew. Earlier versions of the tables are deleted as well.
+anew, by the tasks that read them unless very many ids are erased at once.
+Earlier versions of the tables are deleted as well.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.plans.incremental import partition_of
+from vaultline.plans.incremental import FEW_ROWS, partition_of
 from vaultline.plans.pipeline import BRONZE, GOLD, META, SILVER, quarantine_name, row_counts
 from vaultline.spec import FILE_FEEDS
 from vaultline.storage import TableStore
@@ -65,7 +66,9 @@ def erase_from(store: TableStore, layer: str, name: str, keys: DataFrame) -> Non
     if concerned and month is None:
         store.replace(without(rows, keys), layer, name)
     elif concerned:
-        store.replace_partitions(without(store.read_partitions(layer, name, concerned), keys), layer, name, month, concerned)
+        kept = without(store.read_partitions(layer, name, concerned), keys)
+        dealt, in_place = (None, kept) if keys.count() <= FEW_ROWS else (kept, None)
+        store.replace_partitions(dealt, layer, name, month, concerned, in_place)
 
 
 def erase_customers(store: TableStore, customer_ids: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -77,6 +80,8 @@ def erase_customers(store: TableStore, customer_ids: DataFrame) -> tuple[DataFra
     nothing. After a stop, the next call also finishes what was asked for before.
     """
     keys = request(store, customer_ids)
+    if keys.count() <= FEW_ROWS:
+        keys = F.broadcast(keys)  # so no row of the tables is shuffled
     for layer, name in TABLES:
         erase_from(store, layer, name, keys)
     before = {(r["layer"], r["table_name"]): r["rows"] for r in store.read(META, BEFORE).collect()}

@@ -178,7 +178,13 @@ class TableStore:
         return self._publish(path, columns, {path: [path]} if partition is None else self._partition_dirs(path))
 
     def replace_partitions(
-        self, df: DataFrame, layer: str, name: str, partition: Column, touched: list[str], in_place: DataFrame | None = None
+        self,
+        df: DataFrame | None,
+        layer: str,
+        name: str,
+        partition: Column,
+        touched: list[str],
+        in_place: DataFrame | None = None,
     ) -> str:
         """Replace the ``touched`` partitions with ``df``'s rows; a touched partition left empty is dropped.
 
@@ -186,7 +192,7 @@ class TableStore:
         for the touched ones: those read from these partitions that stay as they are.
         """
         columns, live = self._live(layer, name)
-        columns = _widened(columns, df.schema)
+        columns = columns if df is None else _widened(columns, df.schema)
         path = self._next_path(layer, name, "partial")
         self._write(df, path, partition, in_place)
         kept = {k: folders for k, folders in live.items() if k not in touched}
